@@ -45,10 +45,16 @@ STABLE_DEP = r"(?U)Stable-dep-of:\s*([a-f0-9]+)"
 STABLE_UPSTREAM = r"^(?:commit ([0-9a-f]{40}) upstream\.|\[ Upstream commit ([0-9a-f]{40}) \])"
 
 
-def extract(col: Column | str, pattern: str, group: int = 1) -> Column:
-    """``regexp_extract`` that gives NULL instead of '' when the line does not match."""
+def extract(col: Column | str, pattern: str, group: int = 1, optional: bool = False) -> Column:
+    """``regexp_extract`` that gives NULL instead of '' when the line does not match.
+
+    With ``optional``, an empty capture (an optional group that did not take part)
+    is NULL too."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(pattern), F.regexp_extract(c, pattern, group))
+    value = F.regexp_extract(c, pattern, group)
+    if optional:
+        value = F.nullif(value, F.lit(""))
+    return F.when(c.rlike(pattern), value)
 
 
 def answer_code(col: Column | str) -> Column:

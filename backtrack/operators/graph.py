@@ -128,15 +128,22 @@ def transitive_closure(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFr
     ``edges(src, dst)``, with the fewest edges. Breadth first, one level per round;
     pairs already found are never extended again, so cycles end."""
     e = _persist(edges.select("src", "dst").distinct())
-    found = _persist(e.withColumn("depth", F.lit(1)))
+    found = _persist(e.select("src", "dst", F.lit(1).alias("depth")))
     frontier = found
     for depth in range(2, max_rounds + 2):
-        step = frontier.alias("f").join(e.alias("e"), F.col("f.dst") == F.col("e.src")).select(
-            F.col("f.src").alias("src"), F.col("e.dst").alias("dst")
-        ).distinct()
-        new = _persist(step.join(found, ["src", "dst"], "left_anti").withColumn("depth", F.lit(depth)))
+        step = frontier.select(F.col("src").alias("start"), F.col("dst").alias("mid")).join(
+            e.select(F.col("src").alias("mid"), F.col("dst").alias("end")), "mid"
+        ).select(F.col("start").alias("src"), F.col("end").alias("dst")).distinct()
+        new = _persist(
+            step.join(found.select("src", "dst"), ["src", "dst"], "left_anti").select(
+                "src", "dst", F.lit(depth).alias("depth")
+            )
+        )
         if new.isEmpty():
             return found
-        found = _persist(found.unionByName(new))
+        found = _persist(
+            found.select(F.col("src").alias("src"), F.col("dst").alias("dst"), F.col("depth").alias("depth"))
+            .unionByName(new.select(F.col("src").alias("src"), F.col("dst").alias("dst"), F.col("depth").alias("depth")))
+        )
         frontier = new
     raise RoundLimitReached(f"closure did not converge in {max_rounds} rounds")

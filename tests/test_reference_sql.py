@@ -1,0 +1,24 @@
+"""Every job that has a DuckDB statement returns the same rows as that statement."""
+
+import importlib
+
+import pytest
+
+from backtrack.plans.reference_sql import reference_sql
+from tests.compare import assert_same, duckdb_rows
+
+MODULES = ["backlog", "cve", "cycle", "history", "imports", "reconcile", "review", "triage"]
+
+
+def job(name):
+    for m in MODULES:
+        mod = importlib.import_module(f"backtrack.plans.{m}")
+        if hasattr(mod, name):
+            return getattr(mod, name)
+    raise LookupError(name)
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql()))
+def test_matches_reference_sql(spark, sf01, name):
+    rows = job(name)(spark, sf01).collect()
+    assert_same(rows, duckdb_rows(sf01, reference_sql()[name]))
