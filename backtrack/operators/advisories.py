@@ -33,23 +33,23 @@ def report_last_refs(lines: DataFrame) -> DataFrame:
     )
 
 
-def advisory_lines_with_ref(lines: DataFrame) -> DataFrame:
+def advisory_lines_with_ref(lines: DataFrame, carry_in: str | None = None) -> DataFrame:
     """Every line with ``ref`` (the advisory current at it) and ``header`` (its own ref
-    when it is a header line)."""
+    when it is a header line). ``carry_in`` is the advisory current before the first
+    line, for a stream that continues an earlier one."""
     clean = distinct_lines(lines)
     header = extract("line", ADVISORY_HEADER)
     running = Window.partitionBy("doc_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     within = clean.withColumn("header", header).withColumn("_in", F.last("header", True).over(running))
     carry = report_last_refs(clean).select("doc_id", "carry_in")
-    return within.join(carry, "doc_id", "left").withColumn("ref", F.coalesce("_in", "carry_in")).drop(
-        "_in", "carry_in"
-    )
+    ref = F.coalesce("_in", "carry_in", F.lit(carry_in).cast("string"))
+    return within.join(carry, "doc_id", "left").withColumn("ref", ref).drop("_in", "carry_in")
 
 
-def backport_requests(lines: DataFrame) -> DataFrame:
+def backport_requests(lines: DataFrame, carry_in: str | None = None) -> DataFrame:
     """``(doc_id, doc_seq, line_no, branch, sha, potential, ref)`` per request line; ref
     is NULL when no header precedes it anywhere in the stream."""
-    t = advisory_lines_with_ref(lines).filter(F.col("header").isNull() & F.col("line").rlike(BACKPORT_REQUEST))
+    t = advisory_lines_with_ref(lines, carry_in).filter(F.col("header").isNull() & F.col("line").rlike(BACKPORT_REQUEST))
     return t.select(
         "doc_id",
         "doc_seq",
@@ -67,3 +67,10 @@ def advisory_refs(lines: DataFrame) -> DataFrame:
     return t.groupBy(F.col("header").alias("ref")).agg(F.min(F.struct("doc_seq", "line_no")).alias("_f")).select(
         "ref", F.col("_f.doc_seq").alias("doc_seq"), F.col("_f.line_no").alias("line_no")
     )
+
+
+def last_advisory(lines: DataFrame) -> str | None:
+    """The advisory current after the last line (one value to the driver)."""
+    ref = extract("line", ADVISORY_HEADER)
+    row = lines.filter(ref.isNotNull()).agg(F.max(F.struct("doc_seq", "doc_id", "line_no", ref.alias("r"))).alias("m")).first()
+    return None if row is None or row.m is None else row.m.r

@@ -8,7 +8,7 @@ changed in a round push in the next one. A chain of length d is covered in at mo
 popcount(d) rounds, and a round in which nothing changes is a true fixpoint because the
 plain parent edges are among those checked.
 
-Every round's result is checkpointed into the session's checkpoint folder, so lineage
+Every round's result is written below the session's checkpoint folder, so lineage
 stays short and a lost executor recomputes one round, not the whole walk. A walk that hits
 its round limit raises instead of returning partial labels.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backtrack.operators.commits import distinct_commits
-from backtrack.sources.store import work_root
+from backtrack.sources.store import materialize
 
 MAX_ROUNDS = 1000
 
@@ -29,8 +29,7 @@ class RoundLimitReached(RuntimeError):
 
 
 def _persist(df: DataFrame) -> DataFrame:
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df, "graph-round")
 
 
 def parent_edges(commits: DataFrame) -> DataFrame:

@@ -42,6 +42,17 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/runs/{label}-{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet below the work root and return it read back.
+
+    This cuts the lineage (a lost executor recomputes from the written files, not from
+    the source tables) and, unlike an RDD checkpoint, computes the input only once.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -76,16 +87,31 @@ class LedgerStore:
         versions = self.committed_versions()
         return versions[-1] if versions else None
 
-    def write(self, tables: dict[str, DataFrame]) -> int:
-        """Write all tables as the next version and commit it; returns the version."""
+    def write(self, tables: dict[str, DataFrame], batch_id: int | None = None) -> int:
+        """Write all tables as the next version and commit it; returns the version.
+
+        ``batch_id`` records which streaming micro-batch produced the version, so a batch
+        replayed after a restart can see that it was already committed.
+        """
         n = (self.latest() or 0) + 1
         vdir = self._version_dir(n)
         for name, df in tables.items():
             df.write.mode("overwrite").parquet(f"{vdir}/{name}")
-        self.spark.createDataFrame([(n, sorted(tables))], "version INT, tables ARRAY<STRING>") \
-            .coalesce(1).write.mode("overwrite").json(f"{vdir}/{MARKER}")
+        self.spark.createDataFrame(
+            [(n, sorted(tables), batch_id)], "version INT, tables ARRAY<STRING>, batch_id BIGINT"
+        ).coalesce(1).write.mode("overwrite").json(f"{vdir}/{MARKER}")
         return n
 
+    def last_batch_id(self) -> int | None:
+        """The streaming batch that wrote the newest version, if any."""
+        n = self.latest()
+        if n is None:
+            return None
+        row = self.spark.read.schema("version INT, tables ARRAY<STRING>, batch_id BIGINT").json(
+            f"{self._version_dir(n)}/{MARKER}"
+        ).first()
+        return None if row is None else row.batch_id
+
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """Read one table of a committed version (the newest by default)."""
         n = self.latest() if version is None else version

@@ -1,0 +1,9 @@
+"""Structured Streaming versions of the ledger jobs.
+
+Each job reads its input table as a file stream (one micro-batch per file at most, so a
+batch always holds whole reports), keeps its progress in a streaming checkpoint, and
+commits every batch's ledger as one new version of a :class:`LedgerStore`. A version
+records the batch id that wrote it, so a batch replayed after a crash is skipped instead
+of applied twice. Runs use ``availableNow`` triggers: they process what has arrived and
+stop, and the next run resumes from the checkpoint.
+"""

@@ -7,12 +7,13 @@ import pytest
 from backtrack.plans.reference_sql import reference_sql
 from tests.compare import assert_same, duckdb_rows
 
-MODULES = ["backlog", "cve", "cycle", "history", "imports", "reconcile", "review", "triage"]
+MODULES = ["plans.backlog", "plans.cve", "plans.cycle", "plans.history", "plans.imports", "plans.reconcile",
+           "plans.review", "plans.triage", "streaming.imports", "streaming.review"]
 
 
 def job(name):
     for m in MODULES:
-        mod = importlib.import_module(f"backtrack.plans.{m}")
+        mod = importlib.import_module(f"backtrack.{m}")
         if hasattr(mod, name):
             return getattr(mod, name)
     raise LookupError(name)
