@@ -4,7 +4,7 @@ import importlib
 
 import pytest
 
-from backtrack.plans.reference_sql import reference_sql
+from backtrack.plans.expected_sql import expected_sql
 from tests.compare import assert_same, duckdb_rows
 
 MODULES = ["plans.backlog", "plans.cve", "plans.cycle", "plans.history", "plans.imports", "plans.reconcile",
@@ -19,7 +19,7 @@ def job(name):
     raise LookupError(name)
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_matches_reference_sql(spark, sf01, name):
+@pytest.mark.parametrize("name", sorted(expected_sql()))
+def test_matches_expected_sql(spark, sf01, name):
     rows = job(name)(spark, sf01).collect()
-    assert_same(rows, duckdb_rows(sf01, reference_sql()[name]))
+    assert_same(rows, duckdb_rows(sf01, expected_sql()[name]))
