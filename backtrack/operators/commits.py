@@ -12,14 +12,19 @@ from backtrack.functions.patterns import FIX_TRAILER, extract
 PREFIX_LEN = 6
 
 
-def distinct_commits(commits: DataFrame) -> DataFrame:
-    """One row per sha; a commit exported twice is an identical copy."""
-    return commits.dropDuplicates(["sha"])
+def distinct_commits(commits: DataFrame, *cols: str) -> DataFrame:
+    """One row per sha; a commit exported twice is an identical copy.
+
+    Name the columns a job needs, so that the wide ones (``patch``, ``body``) are not
+    read and shuffled when only hashes and parents are used.
+    """
+    keep = ["sha", *[c for c in cols if c != "sha"]] if cols else commits.columns
+    return commits.select(*keep).dropDuplicates(["sha"])
 
 
 def changed_files(commits: DataFrame) -> DataFrame:
     """``(sha, file_no, dir, file)`` per entry of ``files``; dir is '.' at top level."""
-    c = distinct_commits(commits).select("sha", F.posexplode("files").alias("pos", "entry"))
+    c = distinct_commits(commits, "files").select("sha", F.posexplode("files").alias("pos", "entry"))
     has_dir = F.col("entry").contains("/")
     return c.select(
         "sha",
@@ -67,7 +72,7 @@ def resolve_prefixes(df: DataFrame, commits: DataFrame, col: str, out: str = "fu
 
 def fix_trailers(commits: DataFrame) -> DataFrame:
     """``(sha, line_no, abbrev)``: at most one 'Fixes:'-style hash per body line."""
-    lines = distinct_commits(commits).select("sha", F.posexplode(F.split("body", "\n")).alias("pos", "line"))
+    lines = distinct_commits(commits, "body").select("sha", F.posexplode(F.split("body", "\n")).alias("pos", "line"))
     return lines.select(
         "sha", (F.col("pos") + 1).cast("int").alias("line_no"), extract("line", FIX_TRAILER).alias("abbrev")
     ).filter(F.col("abbrev").isNotNull())

@@ -15,7 +15,7 @@ its round limit raises instead of returning partial labels.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backtrack.operators.commits import distinct_commits
@@ -23,6 +23,9 @@ from backtrack.sources.store import materialize
 
 MAX_ROUNDS = 1000
 
+# Rounds of improvements kept as separate tables before they are compacted into one.
+COMPACT_AFTER = 8
+
 
 class RoundLimitReached(RuntimeError):
     """A graph walk did not converge within its round limit."""
@@ -32,9 +35,16 @@ def _persist(df: DataFrame) -> DataFrame:
     return materialize(df, "graph-round")
 
 
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def parent_edges(commits: DataFrame) -> DataFrame:
     """``(child, parent, pos)`` for parents present in the history."""
-    c = distinct_commits(commits)
+    c = distinct_commits(commits, "parents")
     shas = c.select(F.col("sha").alias("parent"))
     e = c.select(F.col("sha").alias("child"), F.posexplode("parents").alias("pos", "parent"))
     return e.join(shas, "parent", "left_semi").select("child", "parent", "pos")
@@ -60,10 +70,7 @@ def jump_edges(commits: DataFrame, max_levels: int = 64) -> DataFrame:
         cur = nxt
     else:
         raise RoundLimitReached("first-parent chain deeper than 2^64")
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return _persist(out)
+    return _persist(_union(levels))
 
 
 def propagate(
@@ -80,9 +87,14 @@ def propagate(
     """
     agg = F.min if best == "min" else F.max
     better = (lambda a, b: a < b) if best == "min" else (lambda a, b: a > b)
-    labels = _persist(init.groupBy("node").agg(agg("v").alias("v")))
-    delta = labels
-    for _ in range(max_rounds):
+    first = _persist(init.groupBy("node").agg(agg("v").alias("v")))
+    # The labels are the best value per node over every round's improvements. Each
+    # round writes only its improvements; the union of those written tables grows by
+    # one scan per round and is compacted into one table every few rounds.
+    parts = [first]
+    delta = first
+    for r in range(max_rounds):
+        labels = parts[0] if len(parts) == 1 else _union(parts).groupBy("node").agg(agg("v").alias("v"))
         moved = delta.join(edges, delta["node"] == edges["src"]).select(
             F.col("dst").alias("node"), (step(F.col("v"), F.col("w")) if step else F.col("v")).alias("v")
         )
@@ -93,8 +105,10 @@ def propagate(
             .select("node", F.col("nv").alias("v"))
         )
         if improved.isEmpty():
-            return labels
-        labels = _persist(labels.join(improved.select("node"), "node", "left_anti").unionByName(improved))
+            return labels if len(parts) == 1 else _persist(labels)
+        parts.append(improved)
+        if len(parts) > COMPACT_AFTER:
+            parts = [_persist(_union(parts).groupBy("node").agg(agg("v").alias("v")))]
         delta = improved
     raise RoundLimitReached(f"graph walk did not converge in {max_rounds} rounds")
 
@@ -102,7 +116,7 @@ def propagate(
 def containing_tag(commits: DataFrame, tags: DataFrame) -> DataFrame:
     """``(sha, tag)``: the earliest tag by (tag_ts, tag) whose commit reaches the commit
     through parents; 'no tag yet' when none does. Tags on absent commits count nothing."""
-    shas = distinct_commits(commits).select("sha")
+    shas = commits.select("sha").distinct()
     seeds = tags.join(shas, "sha", "left_semi").select(
         F.col("sha").alias("node"), F.struct("tag_ts", "tag").alias("v")
     )
@@ -115,7 +129,7 @@ def containing_tag(commits: DataFrame, tags: DataFrame) -> DataFrame:
 
 def commit_generation(commits: DataFrame) -> DataFrame:
     """``(sha, generation)``: the longest parent path down to a root."""
-    shas = distinct_commits(commits).select("sha")
+    shas = commits.select("sha").distinct()
     seeds = shas.select(F.col("sha").alias("node"), F.lit(0).cast("bigint").alias("v"))
     edges = jump_edges(commits).select(F.col("ancestor").alias("src"), F.col("child").alias("dst"), "w")
     labels = propagate(seeds, edges, "max", step=lambda v, w: v + w)

@@ -20,6 +20,8 @@ def job(name):
 
 
 @pytest.mark.parametrize("name", sorted(expected_sql()))
-def test_matches_expected_sql(spark, sf01, name):
-    rows = job(name)(spark, sf01).collect()
-    assert_same(rows, duckdb_rows(sf01, expected_sql()[name]))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_expected_sql(spark, data_dir, folder, name):
+    root = f"{data_dir}/{folder}"
+    rows = job(name)(spark, root).collect()
+    assert_same(rows, duckdb_rows(root, expected_sql()[name]))
