@@ -39,8 +39,10 @@ def resolve_abbreviations(abbrevs: DataFrame, commits: DataFrame) -> DataFrame:
     how many distinct commit hashes start with it, and the smallest of them.
 
     Abbreviations of six or more digits join on their first six digits with a residual
-    ``startswith``, a hash or sort-merge join. Shorter ones can take only about a million
-    distinct values (16^0 + ... + 16^5), so that list is broadcast to a nested-loop join.
+    ``startswith``, a hash or sort-merge join. Shorter ones join by equality with a table
+    of (prefix, count, smallest hash) over every commit's 1- to 5-digit prefixes; that
+    table is aggregated map-side, so the hot one-digit prefixes cost no more than others
+    and nothing is compared pair by pair.
     """
     shas = commits.select("sha").distinct()
     long_ = abbrevs.filter(F.length("abbr") >= PREFIX_LEN).withColumn("_k", F.substring("abbr", 1, PREFIX_LEN))
@@ -48,10 +50,13 @@ def resolve_abbreviations(abbrevs: DataFrame, commits: DataFrame) -> DataFrame:
     m1 = long_.join(shas.withColumn("_k", F.substring("sha", 1, PREFIX_LEN)), "_k").filter(
         F.col("sha").startswith(F.col("abbr"))
     ).drop("_k")
-    m2 = shas.join(F.broadcast(short), F.col("sha").startswith(F.col("abbr")))
-    matched = m1.unionByName(m2.select("abbr", "sha")).groupBy("abbr").agg(
-        F.count(F.lit(1)).alias("n"), F.min("sha").alias("one")
+    long_stats = m1.groupBy("abbr").agg(F.count(F.lit(1)).alias("n"), F.min("sha").alias("one"))
+    prefixes = shas.select(
+        "sha", F.explode(F.expr(f"transform(sequence(1, {PREFIX_LEN - 1}), i -> substring(sha, 1, i))")).alias("abbr")
     )
+    prefix_stats = prefixes.groupBy("abbr").agg(F.count(F.lit(1)).alias("n"), F.min("sha").alias("one"))
+    short_stats = short.join(prefix_stats, "abbr")
+    matched = long_stats.unionByName(short_stats)
     return abbrevs.join(matched, "abbr", "left").select("abbr", F.coalesce("n", F.lit(0)).alias("n"), "one")
 
 

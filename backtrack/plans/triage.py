@@ -140,9 +140,17 @@ def verdicts(fix_ledger: DataFrame, commits: DataFrame, tree: DataFrame) -> Data
     long_deps = deps.filter(F.length("dep") >= PREFIX_LEN).withColumn("key", F.substring("dep", 1, PREFIX_LEN))
     win = hash_windows(src, PREFIX_LEN)
     in_tree_long = long_deps.join(win, ["branch", "key"]).filter(F.col("line").contains(F.col("dep"))).select("id")
+    # A dependency shorter than six digits is looked up among the windows of its own
+    # length; the few lengths in use (at most five) are read to the driver.
     short_deps = deps.filter(F.length("dep") < PREFIX_LEN)
-    in_tree_short = src.join(F.broadcast(short_deps), "branch").filter(F.col("line").contains(F.col("dep"))).select("id")
-    present = in_ledger.unionByName(in_tree_long).unionByName(in_tree_short).distinct().withColumn("_p", F.lit(True))
+    found = [in_ledger, in_tree_long]
+    for (n,) in short_deps.select(F.length("dep")).distinct().collect():
+        keyed = short_deps.filter(F.length("dep") == n).withColumn("key", F.col("dep"))
+        found.append(keyed.join(hash_windows(src, n), ["branch", "key"]).select("id"))
+    present = found[0]
+    for f in found[1:]:
+        present = present.unionByName(f)
+    present = present.distinct().withColumn("_p", F.lit(True))
     out = deps.join(present, "id", "left")
     bl = F.col("_p").isNull()
     return out.select(
