@@ -222,3 +222,32 @@ def test_exact_median(spark, n):
     df = spark.createDataFrame([("g", float(v)) for v in vals], "k STRING, v DOUBLE")
     row = exact_median(df, ["k"], "v").first()
     assert row.n == n and row.median == pytest.approx(float(np.median(vals)))
+
+
+def test_dependency_verdicts_hand_case(spark):
+    from backtrack.plans.triage import verdicts
+
+    full = "1234567890abcdef1234567890abcdef12345678"
+    cl = commits(spark, [(full, [], "")])
+    ts = datetime.datetime(2026, 1, 1)
+    ledger = spark.createDataFrame([
+        (1, "1234567890ab", "b1", "net", "Stable-6.1", False, ts, ts),
+        (2, "1234567890ab", "b2", "net", "Stable-6.1", False, ts, ts),
+        (3, "1234567890ab", "b3", "net", "Stable-6.1", False, ts, ts),
+        (4, "1234567890ab", "b4", "net", "Stable-6.1", False, ts, ts),
+        (5, "fedcba987654", "b2", "net", None, True, ts, ts),
+    ], FIX_LEDGER)
+    t = tree(spark, [
+        ("stable", "HEAD", "queue-6.1/a.patch", 1, f"commit {full} upstream."),
+        ("stable", "HEAD", "queue-6.1/a.patch", 2, "Stable-dep-of: fedcba987654 (\"x\")"),
+        ("stable", "HEAD", "queue-6.1/a.patch", 3, "Stable-dep-of: abc (\"second line is shown, not used\")"),
+        ("source", "b3", "patches.own/p.patch", 1, "mentions fedcba9876543210 in passing"),
+        ("source", "b4", "patches.other/p.patch", 1, "fedcba987654 outside patches.own"),
+    ])
+    got = {r.id: (r.dep, r.blacklist, r.reason) for r in verdicts(ledger, cl, t).collect()}
+    assert got == {
+        1: ("fedcba987654", True, "Stable-dep-of: fedcba987654 not included"),
+        2: ("fedcba987654", False, None),
+        3: ("fedcba987654", False, None),
+        4: ("fedcba987654", True, "Stable-dep-of: fedcba987654 not included"),
+    }
