@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from backtrack.functions.patterns import is_yes, now_lit
 from backtrack.operators.ids import assign_ids, max_id
+from backtrack.sources.store import materialize
 
 FIX_COLUMNS = ["id", "sha", "branch", "subsys", "via", "done", "created", "updated"]
 CVE_COLUMNS = ["id", "sha", "branch", "kver", "ref", "potential", "fixed_by", "created", "updated"]
@@ -37,7 +38,8 @@ def split_candidates(ledger: DataFrame, candidates: DataFrame, carry: list[str],
     firsts = first_per_key(candidates, KEY, order, ["doc_id", *carry])
     new = firsts.join(ledger.select(*KEY), KEY, "left_anti")
     start = max_id(ledger) if base is None else base
-    accepted = assign_ids(new, start, "doc_seq", ["line_no"])
+    # written once: both the new ledger and the rejects read the accepted rows
+    accepted = materialize(assign_ids(new, start, "doc_seq", ["line_no"]), "accepted")
     holders = ledger.select(*KEY, F.col("id").alias("fix_id"), F.lit(None).cast("string").alias("_doc"),
                             F.lit(None).cast("int").alias("_no")).unionByName(
         accepted.select(*KEY, F.col("id").alias("fix_id"), F.col("doc_id").alias("_doc"),

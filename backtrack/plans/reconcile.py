@@ -21,14 +21,15 @@ def prune(fix_ledger: DataFrame, tree: DataFrame):
 def write_prune(spark: SparkSession, fix_ledger: DataFrame, tree: DataFrame, store_dir: str | None = None):
     kept, dropped, orphans = prune(fix_ledger, tree)
     store = LedgerStore(spark, store_dir or new_run_dir(spark, "fix-ledger"))
-    kept_dims = {
-        "dim_sha": kept.select("sha").distinct(),
-        "dim_branch": kept.select("branch").distinct(),
-        "dim_via": kept.select("via").filter(F.col("via").isNotNull()).distinct(),
+    kept_values = (
+        kept.select(F.lit("sha").alias("dimension"), F.col("sha").alias("value"))
+        .unionByName(kept.select(F.lit("branch").alias("dimension"), F.col("branch").alias("value")))
+        .unionByName(kept.select(F.lit("via").alias("dimension"), F.col("via").alias("value")))
         # subsystems are never dropped
-        "dim_subsys": fix_ledger.select("subsys").distinct(),
-    }
-    store.write({"fixes": kept, "pruned": dropped, "orphans": orphans, **kept_dims})
+        .unionByName(fix_ledger.select(F.lit("subsys").alias("dimension"), F.col("subsys").alias("value")))
+    )
+    dims = {"dimensions": kept_values.filter(F.col("value").isNotNull()).distinct()}
+    store.write({"fixes": kept, "pruned": dropped, "orphans": orphans, **dims})
     return store
 
 

@@ -61,7 +61,7 @@ def test_digest_candidates_and_ids(spark):
     ]
     rej = [(r.line_no, r.sha, r.branch, r.via, r.fix_id) for r in res.rejected.collect()]
     assert rej == [(17, "aaaaaaaaaaaa", "br-0", "Stable-5.15", 1)]
-    shas = {r.sha for r in res.dimensions["dim_sha"].collect()}
+    shas = {r.value for r in res.dimensions["dimensions"].filter("dimension = 'sha'").collect()}
     assert "cccccccccccc" in shas
 
 
