@@ -148,11 +148,10 @@ def cascade_delete(ledger: DataFrame, column: str, values: list[str]) -> DataFra
 
 def check_constraints(fix: DataFrame, cve: DataFrame) -> DataFrame:
     """Rows of both ledgers that break a key, uniqueness, not-null or version rule."""
-    from pyspark.sql import Window
-
     def rules(df, ledger, nullable):
-        by_id = Window.partitionBy("id")
-        dup_id = df.withColumn("_n", F.count(F.lit(1)).over(by_id)).filter(F.col("_n") > 1).select("id")
+        # counted per id with a map-side aggregation, then joined back (every copy is listed)
+        twice = df.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("id")
+        dup_id = df.select("id").join(twice, "id")
         lowest = df.filter(F.col("sha").isNotNull() & F.col("branch").isNotNull()).groupBy(*KEY).agg(
             F.min("id").alias("_min")
         )

@@ -103,23 +103,34 @@ def cve_ref_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cve_spelling_pairs(spark: SparkSession, root: str) -> DataFrame:
-    """Pairs of fixes on one branch whose hashes are two spellings of one commit.
+    """Pairs of fixes on one branch whose hashes are two spellings of one commit."""
+    return spelling_pairs(Tables(spark, root).cve_ledger)
 
-    The long spelling is joined on (branch, first 12 digits) with the residual
-    ``startswith``; a short sha under 12 digits joins through a broadcast of those rare
-    rows instead."""
-    cve = Tables(spark, root).cve_ledger
+
+def spelling_pairs(cve: DataFrame) -> DataFrame:
+    """``(branch, short_id, long_id, short_sha, long_sha)`` where the short hash is a
+    proper prefix of the long one on the same branch.
+
+    A long spelling is keyed by its prefix of the short one's length, so the pairs come
+    from an equi-join on (branch, prefix); the lengths of the short spellings in use
+    (a handful, 12 in practice) are read to the driver to pick the prefixes.
+    """
     s = cve.select("branch", F.col("id").alias("short_id"), F.col("sha").alias("short_sha"))
     l = cve.select("branch", F.col("id").alias("long_id"), F.col("sha").alias("long_sha"))
-    key = F.substring("short_sha", 1, 12)
-    s12 = s.filter(F.length("short_sha") >= 12).withColumn("k", key)
-    l12 = l.filter(F.length("long_sha") > 12).withColumn("k", F.substring("long_sha", 1, 12))
-    a = s12.join(l12, ["branch", "k"]).drop("k")
-    b = l.join(F.broadcast(s.filter(F.length("short_sha") < 12)), "branch")
-    both = a.unionByName(b.select(*a.columns))
-    return both.filter(
-        (F.length("long_sha") > F.length("short_sha")) & F.col("long_sha").startswith(F.col("short_sha"))
-    ).select("branch", "short_id", "long_id", "short_sha", "long_sha")
+    lengths = sorted(r[0] for r in s.select(F.length("short_sha")).distinct().collect() if r[0] is not None)
+    parts = []
+    for n in lengths:
+        short_n = s.filter(F.length("short_sha") == n).withColumnRenamed("short_sha", "k").withColumn("short_sha", F.col("k"))
+        long_n = l.filter(F.length("long_sha") > n).withColumn("k", F.substring("long_sha", 1, n))
+        parts.append(short_n.join(long_n, ["branch", "k"]).select("branch", "short_id", "long_id", "short_sha", "long_sha"))
+    if not parts:
+        return cve.sparkSession.createDataFrame(
+            [], "branch STRING, short_id BIGINT, long_id BIGINT, short_sha STRING, long_sha STRING"
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def cve_already_carried(spark: SparkSession, root: str) -> DataFrame:

@@ -251,3 +251,19 @@ def test_dependency_verdicts_hand_case(spark):
         3: ("fedcba987654", False, None),
         4: ("fedcba987654", True, "Stable-dep-of: fedcba987654 not included"),
     }
+
+
+def test_spelling_pairs(spark):
+    from backtrack.plans.cve import spelling_pairs
+    from backtrack.schemas import CVE_LEDGER
+
+    ts = datetime.datetime(2026, 1, 1)
+    long_sha = "abcdef012345" + "6" * 28
+    cve = spark.createDataFrame([
+        (1, "abcdef012345", "b", 412, "CVE-1", False, None, ts, ts),
+        (2, long_sha, "b", 412, "CVE-1", False, None, ts, ts),
+        (3, long_sha, "c", 500, "CVE-1", False, None, ts, ts),
+        (4, "abcdef01", "b", 412, "CVE-2", False, None, ts, ts),
+    ], CVE_LEDGER)
+    got = sorted((r.branch, r.short_id, r.long_id) for r in spelling_pairs(cve).collect())
+    assert got == [("b", 1, 2), ("b", 4, 1), ("b", 4, 2)]
