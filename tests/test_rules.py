@@ -267,3 +267,15 @@ def test_spelling_pairs(spark):
     ], CVE_LEDGER)
     got = sorted((r.branch, r.short_id, r.long_id) for r in spelling_pairs(cve).collect())
     assert got == [("b", 1, 2), ("b", 4, 1), ("b", 4, 2)]
+
+
+def test_upsert_dimension_keeps_rows_and_numbers_new_keys_in_order(spark):
+    from backtrack.operators.ids import upsert_dimension
+
+    dim = spark.createDataFrame([(1, "net"), (2, "mm")], "id BIGINT, subsys STRING")
+    rows = spark.createDataFrame(
+        [(3, 1, "drm"), (1, 4, "mm"), (1, 2, "usb"), (2, 1, "drm"), (1, 9, None)],
+        "doc_seq BIGINT, line_no INT, subsys STRING",
+    )
+    got = sorted((r.id, r.subsys) for r in upsert_dimension(dim, rows, "subsys", ["doc_seq", "line_no"]).collect())
+    assert got == [(1, "net"), (2, "mm"), (3, "usb"), (4, "drm")]
