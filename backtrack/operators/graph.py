@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backtrack.operators.commits import distinct_commits
-from backtrack.sources.store import materialize
+from backtrack.sources.store import materialize, materialize_counted
 
 MAX_ROUNDS = 1000
 
@@ -35,6 +35,10 @@ def _persist(df: DataFrame) -> DataFrame:
     return materialize(df, "graph-round")
 
 
+def _persist_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    return materialize_counted(df, "graph-round")
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
@@ -63,8 +67,8 @@ def jump_edges(commits: DataFrame, max_levels: int = 64) -> DataFrame:
         nxt = cur.alias("a").join(cur.alias("b"), F.col("a.ancestor") == F.col("b.child")).select(
             F.col("a.child").alias("child"), F.col("b.ancestor").alias("ancestor"), (F.col("a.w") * 2).alias("w")
         )
-        nxt = _persist(nxt)
-        if nxt.isEmpty():
+        nxt, n = _persist_counted(nxt)
+        if n == 0:
             break
         levels.append(nxt)
         cur = nxt
@@ -99,12 +103,12 @@ def propagate(
             F.col("dst").alias("node"), (step(F.col("v"), F.col("w")) if step else F.col("v")).alias("v")
         )
         cand = moved.groupBy("node").agg(agg("v").alias("nv"))
-        improved = _persist(
+        improved, n = _persist_counted(
             cand.join(labels, "node", "left")
             .filter(F.col("v").isNull() | better(F.col("nv"), F.col("v")))
             .select("node", F.col("nv").alias("v"))
         )
-        if improved.isEmpty():
+        if n == 0:
             return labels if len(parts) == 1 else _persist(labels)
         parts.append(improved)
         if len(parts) > COMPACT_AFTER:
@@ -147,12 +151,12 @@ def transitive_closure(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFr
         step = frontier.select(F.col("src").alias("start"), F.col("dst").alias("mid")).join(
             e.select(F.col("src").alias("mid"), F.col("dst").alias("end")), "mid"
         ).select(F.col("start").alias("src"), F.col("end").alias("dst")).distinct()
-        new = _persist(
+        new, n = _persist_counted(
             step.join(found.select("src", "dst"), ["src", "dst"], "left_anti").select(
                 "src", "dst", F.lit(depth).alias("depth")
             )
         )
-        if new.isEmpty():
+        if n == 0:
             return found
         found = _persist(
             found.select(F.col("src").alias("src"), F.col("dst").alias("dst"), F.col("depth").alias("depth"))

@@ -13,7 +13,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 MARKER = "_committed"
 
@@ -53,6 +54,15 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def materialize_counted(df: DataFrame, label: str = "stage") -> tuple[DataFrame, int]:
+    """:func:`materialize` that also returns the row count, observed while writing
+    (no second job to count)."""
+    obs = Observation(f"rows-{uuid.uuid4().hex}")
+    path = new_run_dir(df.sparkSession, label)
+    df.observe(obs, F.count(F.lit(1)).alias("n")).write.parquet(path)
+    return df.sparkSession.read.parquet(path), int(obs.get["n"])
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
