@@ -100,10 +100,10 @@ def dependencies(fix_ledger: DataFrame, commits: DataFrame, tree: DataFrame) ->
     """``(id, branch, series, dep_lines, dep)`` for stable fixes with dependency lines."""
     sf = stable_fixes(fix_ledger, commits).select("id", "branch", "series", "full_sha")
     stable_lines = tree.filter(F.col("repo") == "stable")
-    mentions = hash_windows(stable_lines.select("ref", "path", "line"), 40).select(
-        "ref", "path", F.col("key").alias("full_sha")
-    ).distinct()
-    files = stable_patch_series(tree)
+    # only files of a series some open fix came through are searched for hashes
+    files = stable_patch_series(tree).join(sf.select("series").distinct(), "series", "left_semi")
+    candidates = stable_lines.select("ref", "path", "line").join(files.select("ref", "path").distinct(), ["ref", "path"], "left_semi")
+    mentions = hash_windows(candidates, 40).select("ref", "path", F.col("key").alias("full_sha")).distinct()
     carrying = sf.join(files.join(mentions, ["ref", "path"]), ["series", "full_sha"]).select(
         "id", "branch", "series", "ref", "path"
     ).distinct()
@@ -137,6 +137,8 @@ def verdicts(fix_ledger: DataFrame, commits: DataFrame, tree: DataFrame) -> Data
     src = tree.filter(
         (F.col("repo") == "source") & (F.col("path").startswith("patches.own/") | (F.col("path") == "blacklist.conf"))
     ).select(F.col("ref").alias("branch"), "line")
+    # only branches that have a dependency to look for are searched
+    src = src.join(deps.select("branch").distinct(), "branch", "left_semi")
     long_deps = deps.filter(F.length("dep") >= PREFIX_LEN).withColumn("key", F.substring("dep", 1, PREFIX_LEN))
     win = hash_windows(src, PREFIX_LEN)
     in_tree_long = long_deps.join(win, ["branch", "key"]).filter(F.col("line").contains(F.col("dep"))).select("id")
