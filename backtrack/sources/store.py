@@ -63,6 +63,11 @@ def materialize_counted(df: DataFrame, label: str = "stage") -> tuple[DataFrame,
     return df.sparkSession.read.parquet(path), int(obs.get["n"])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath, _ = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

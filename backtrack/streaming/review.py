@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from backtrack.functions.patterns import is_yes
 from backtrack.operators import ledger as ops
 from backtrack.schemas import CVE_RESOLUTIONS, REVIEW_DECISIONS
-from backtrack.sources.store import LedgerStore, new_run_dir
+from backtrack.sources.store import LedgerStore, new_run_dir, path_exists
 from backtrack.sources.tables import Tables
 from backtrack.streaming.common import already_applied, current, run_available, table_stream
 
@@ -63,13 +63,15 @@ def review_activity_daily(spark: SparkSession, root: str, run_dir: str | None =
     """Answers, 'y' answers and distinct fixes per calendar day of answered_at.
 
     Event time is answered_at with a 30-day watermark: late uploads within 30 days of
-    the newest answer still count, repeated rows (same seq) count once. Day rows are
-    upserted into a table as the stream updates them, so the table always holds each
-    day's latest counts and a restart resumes from the checkpointed state.
+    the newest answer still count, and repeated rows (same seq) count once. The streaming
+    state holds one small count per (day, fix id); every micro-batch appends the keys it
+    changed, with their current counts, to a log partitioned by batch id (a replayed
+    batch overwrites its own partition). Day totals are two map-side aggregations over
+    the log: latest row per (day, fix), then sums and a count per day, so no day's
+    fixes are ever gathered into one set.
     """
     run_dir = run_dir or new_run_dir(spark, "review-activity")
-    store = LedgerStore(spark, f"{run_dir}/days")
-    empty = spark.createDataFrame([], "day DATE, answers BIGINT, marked_done BIGINT, fixes BIGINT")
+    log_dir = f"{run_dir}/log"
     # Watermarks need an instant: read the zone-free answer time as UTC, so day windows
     # (aligned to the epoch) fall on the calendar days of answered_at.
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -79,19 +81,28 @@ def review_activity_daily(spark: SparkSession, root: str, run_dir: str | None =
         .withWatermark("event_ts", "30 days")
         .dropDuplicatesWithinWatermark(["seq"])
     )
-    daily = s.groupBy(F.window("event_ts", "1 day")).agg(
+    per_fix = s.groupBy(F.window("event_ts", "1 day"), "fix_id").agg(
         F.count(F.lit(1)).alias("answers"),
         F.count(F.when(is_yes("answer"), 1)).alias("marked_done"),
-        F.size(F.collect_set("fix_id")).cast("bigint").alias("fixes"),
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if already_applied(store, batch_id):
-            return
         day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("window.start")) / 86400).cast("int"))
-        rows = batch.select(day.alias("day"), "answers", "marked_done", "fixes")
-        old = current(store, "days", empty)
-        store.write({"days": old.join(rows.select("day"), "day", "left_anti").unionByName(rows)}, batch_id)
-
-    run_available(daily.writeStream.outputMode("update").foreachBatch(apply), f"{run_dir}/checkpoint")
-    return current(store, "days", empty)
+        rows = batch.select(day.alias("day"), "fix_id", "answers", "marked_done")
+        rows.write.mode("overwrite").parquet(f"{log_dir}/batch={batch_id}")
+
+    run_available(per_fix.writeStream.outputMode("update").foreachBatch(apply), f"{run_dir}/checkpoint")
+    return daily_totals(spark, log_dir)
+
+
+def daily_totals(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Day totals from the per-(day, fix) log: the latest count of each key wins."""
+    if not path_exists(spark, log_dir):
+        return spark.createDataFrame([], "day DATE, answers BIGINT, marked_done BIGINT, fixes BIGINT")
+    log = spark.read.schema("day DATE, fix_id BIGINT, answers BIGINT, marked_done BIGINT, batch BIGINT").parquet(log_dir)
+    latest = log.groupBy("day", "fix_id").agg(F.max(F.struct("batch", "answers", "marked_done")).alias("r"))
+    return latest.groupBy("day").agg(
+        F.sum("r.answers").cast("bigint").alias("answers"),
+        F.sum("r.marked_done").cast("bigint").alias("marked_done"),
+        F.count(F.lit(1)).alias("fixes"),
+    )

@@ -79,3 +79,21 @@ def test_stream_advisory_carries_reference_across_batches(spark, sf01):
     root = split_table(sf01, "advisory_lines", "doc_seq", 5, ["cve_ledger", "tree_lines"])
     batch = import_advisories(spark, sf01).select("id", "sha", "branch", "kver", "ref", "potential", "fixed_by")
     assert_same(stream_advisory_import(spark, root).collect(), batch.collect())
+
+
+def test_daily_activity_with_late_rows_in_later_batches(spark, sf01):
+    from backtrack.plans.expected_sql import expected_sql
+    from backtrack.streaming.review import review_activity_daily
+    from tests.compare import duckdb_rows
+
+    root = split_table(sf01, "review_decisions", "seq", 4, [])
+    want = duckdb_rows(sf01, expected_sql()["review_activity_daily"])
+    assert_same(review_activity_daily(spark, root).collect(), want)
+
+
+def test_daily_activity_restart_counts_once(spark, sf01):
+    from backtrack.streaming.review import review_activity_daily
+
+    run = tempfile.mkdtemp(prefix="daily-")
+    first = review_activity_daily(spark, sf01, run_dir=run).collect()
+    assert_same(review_activity_daily(spark, sf01, run_dir=run).collect(), first)
