@@ -4,9 +4,10 @@ All reports form one stream in (doc_seq, line_no) order. A header line 'Security
 <ref> with CVSS ...' sets the current advisory, which carries over from one report to the
 next; a request line '<branch>: MANUAL: [might need ]backport[ of] <hash> ' asks for a fix.
 
-Within a report the current advisory is a running ``last`` over the report's lines. The
-carry-in from earlier reports comes from a table with one row per report (its last
-header), so the only global ordering runs over reports, not over lines.
+Within a report the current advisory is a running ``last`` over the report's lines,
+computed in bounded buckets of lines. The carry-in from earlier reports comes from a table
+with one row per report (its last header), so the only global ordering runs over reports,
+not over lines.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from backtrack.functions.patterns import ADVISORY_HEADER, BACKPORT_REQUEST, extract
+from backtrack.functions.running import running_last
 from backtrack.operators.digests import distinct_lines
 
 
@@ -39,8 +41,7 @@ def advisory_lines_with_ref(lines: DataFrame, carry_in: str | None = None) -> Da
     line, for a stream that continues an earlier one."""
     clean = distinct_lines(lines)
     header = extract("line", ADVISORY_HEADER)
-    running = Window.partitionBy("doc_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    within = clean.withColumn("header", header).withColumn("_in", F.last("header", True).over(running))
+    within = running_last(clean.withColumn("header", header), ["doc_id"], "line_no", "header", "_in")
     carry = report_last_refs(clean).select("doc_id", "carry_in")
     ref = F.coalesce("_in", "carry_in", F.lit(carry_in).cast("string"))
     return within.join(carry, "doc_id", "left").withColumn("ref", ref).drop("_in", "carry_in")

@@ -279,3 +279,39 @@ def test_upsert_dimension_keeps_rows_and_numbers_new_keys_in_order(spark):
     )
     got = sorted((r.id, r.subsys) for r in upsert_dimension(dim, rows, "subsys", ["doc_seq", "line_no"]).collect())
     assert got == [(1, "net"), (2, "mm"), (3, "usb"), (4, "drm")]
+
+
+def test_running_last_across_buckets(spark):
+    from backtrack.functions.running import running_last
+
+    rng = np.random.default_rng(7)
+    rows = [(g, i, int(v) if v >= 0 else None) for g in ("a", "b") for i, v in enumerate(rng.integers(-6, 4, 60))]
+    df = spark.createDataFrame(rows, "g STRING, pos INT, v INT")
+    got = {(r.g, r.pos): r.out for r in running_last(df, ["g"], "pos", "v", "out", bucket=4).collect()}
+    for g in ("a", "b"):
+        last = None
+        for gg, i, v in rows:
+            if gg != g:
+                continue
+            last = v if v is not None else last
+            assert got[(g, i)] == last
+
+
+def test_digest_parse_with_tiny_buckets(spark, sf01, monkeypatch):
+    import backtrack.functions.running as running
+    from backtrack.plans.expected_sql import expected_sql
+    from backtrack.plans.imports import import_digests
+    from tests.compare import assert_same, duckdb_rows
+
+    monkeypatch.setattr(running, "BUCKET", 7)
+    assert_same(import_digests(spark, sf01).collect(), duckdb_rows(sf01, expected_sql()["import_digests"]))
+
+
+def test_advisory_import_with_tiny_buckets(spark, sf01, monkeypatch):
+    import backtrack.functions.running as running
+    from backtrack.plans.expected_sql import expected_sql
+    from backtrack.plans.imports import import_advisories
+    from tests.compare import assert_same, duckdb_rows
+
+    monkeypatch.setattr(running, "BUCKET", 5)
+    assert_same(import_advisories(spark, sf01).collect(), duckdb_rows(sf01, expected_sql()["import_advisories"]))
