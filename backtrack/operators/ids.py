@@ -1,15 +1,18 @@
 """Dense, ordered id assignment without moving all rows to one partition.
 
 A global ``row_number`` over a whole table runs in a single task. Instead, rows are
-numbered inside their document (one partition per document, in parallel), and each
-document's offset is a running sum over the per-document counts, a table with one row
-per document rather than per line.
+numbered inside bounded slices of their document (in parallel), and each slice's offset
+is a running sum over the per-slice counts, a table with one row per slice rather than
+per line.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType
+
+from backtrack.functions.running import BUCKET
 
 
 def max_id(df: DataFrame, col: str = "id") -> int:
@@ -24,16 +27,29 @@ def assign_ids(
     order_cols: list[str],
     id_col: str = "id",
 ) -> DataFrame:
-    """Number rows base+1, base+2, ... in (doc_col, *order_cols) order."""
-    counts = df.groupBy(doc_col).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(doc_col).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(doc_col, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    in_doc = Window.partitionBy(doc_col).orderBy(*order_cols)
+    """Number rows base+1, base+2, ... in (doc_col, *order_cols) order.
+
+    When the first of ``order_cols`` is an integer position (a line number), rows are
+    numbered inside buckets of at most ``BUCKET`` positions of a document, so even a
+    document holding a third of all rows is numbered by many tasks; the offsets come from
+    a table with one row per (document, bucket).
+    """
+    first = order_cols[0] if order_cols else None
+    if first is not None and isinstance(df.schema[first].dataType, (IntegerType, LongType)):
+        group = [doc_col, "_bk"]
+        d = df.withColumn("_bk", F.floor(F.col(first) / F.lit(BUCKET)).cast("bigint"))
+    else:
+        group = [doc_col]
+        d = df
+    counts = d.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(*group).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    in_group = Window.partitionBy(*group).orderBy(*order_cols)
     base_col = base if isinstance(base, Column) else F.lit(base)
     return (
-        df.join(offsets, doc_col)
-        .withColumn(id_col, (base_col + F.col("_off") + F.row_number().over(in_doc)).cast("bigint"))
-        .drop("_off")
+        d.join(offsets, group)
+        .withColumn(id_col, (base_col + F.col("_off") + F.row_number().over(in_group)).cast("bigint"))
+        .drop("_off", "_bk")
     )
 
 

@@ -13,8 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 MARKER = "_committed"
 
@@ -55,12 +54,14 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
 
 
 def materialize_counted(df: DataFrame, label: str = "stage") -> tuple[DataFrame, int]:
-    """:func:`materialize` that also returns the row count, observed while writing
-    (no second job to count)."""
-    obs = Observation(f"rows-{uuid.uuid4().hex}")
-    path = new_run_dir(df.sparkSession, label)
-    df.observe(obs, F.count(F.lit(1)).alias("n")).write.parquet(path)
-    return df.sparkSession.read.parquet(path), int(obs.get["n"])
+    """:func:`materialize` that also tells whether anything was written (1 or 0).
+
+    Emptiness is checked on the written files, a cheap scan. (Observed metrics would
+    save that scan, but once used they leave the session unable to serialise some
+    later tasks, such as Spark ML's.)
+    """
+    out = materialize(df, label)
+    return out, 0 if out.isEmpty() else 1
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backtrack.operators import advisories
-from backtrack.operators.digests import digest_subsystems
 from backtrack.plans.imports import advisory_import, digest_import
 from backtrack.schemas import REPORT_LINES
 from backtrack.sources.store import LedgerStore, new_run_dir
@@ -25,10 +24,9 @@ def digest_batch(store: LedgerStore, start: DataFrame, now=None):
         if already_applied(store, batch_id):
             return
         ledger = current(store, "fixes", start)
-        reports = digest_subsystems(batch)
-        bad = reports.filter(F.col("subsys").isNull()).select("doc_id")
-        good_lines = batch.join(bad, "doc_id", "left_anti")
-        result = digest_import(good_lines, ledger, now, check=False)
+        # a report without a subject yields no candidates; it is only set aside
+        result = digest_import(batch, ledger, now, check=False)
+        bad = result.reports.filter(F.col("subsys").isNull()).select("doc_id")
         store.write({"fixes": result.ledger, "rejects": result.rejected, "quarantine": bad}, batch_id)
 
     return apply

@@ -315,3 +315,14 @@ def test_advisory_import_with_tiny_buckets(spark, sf01, monkeypatch):
 
     monkeypatch.setattr(running, "BUCKET", 5)
     assert_same(import_advisories(spark, sf01).collect(), duckdb_rows(sf01, expected_sql()["import_advisories"]))
+
+
+def test_dense_ids_across_buckets(spark, monkeypatch):
+    import backtrack.operators.ids as ids
+
+    monkeypatch.setattr(ids, "BUCKET", 3)
+    rows = [(d, n) for d in (1, 2) for n in (1, 2, 4, 7, 8, 9, 20)]
+    df = spark.createDataFrame(rows, "doc_seq INT, line_no INT")
+    got = sorted((r.doc_seq, r.line_no, r.id) for r in ids.assign_ids(df, 0, "doc_seq", ["line_no"]).collect())
+    assert [g[2] for g in got] == list(range(1, len(rows) + 1))
+    assert [(g[0], g[1]) for g in got] == sorted(rows)
