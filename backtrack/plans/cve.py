@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from backtrack.functions.patterns import days_between, now_lit
 from backtrack.operators import ledger as ops, trees
 from backtrack.sources.store import LedgerStore, new_run_dir
 from backtrack.sources.tables import Tables
@@ -150,3 +151,15 @@ def kver_drift(spark: SparkSession, root: str) -> DataFrame:
     return j.filter(F.col("tree_kver").isNull() | (F.col("tree_kver") != F.col("ledger_kver"))).select(
         "branch", "ledger_kver", "tree_kver"
     )
+
+
+def stale_cve_fixes(spark: SparkSession, root: str, now=None, days: int = 90) -> DataFrame:
+    """Open CVE fixes (no product commit recorded) created at least ``days`` before
+    ``now``, oldest first per branch, for escalation of security backports."""
+    ts = now_lit(now)
+    cve = Tables(spark, root).cve_ledger
+    o = cve.filter(F.col("fixed_by").isNull() & (F.col("created") <= ts - F.make_dt_interval(F.lit(days))))
+    return o.select(
+        "id", "branch", "kver", "ref", F.substring("sha", 1, 12).alias("sha"), "potential",
+        days_between(ts, F.col("created")).alias("age_days"),
+    )

@@ -21,7 +21,7 @@ def pending_oneline(spark: SparkSession, root: str) -> DataFrame:
     """Open fixes with full hash and subject; unresolvable hashes are reported."""
     t = Tables(spark, root)
     r = resolved_open_fixes(t.fix_ledger, t.commit_log)
-    subj = cops.distinct_commits(t.commit_log).select(F.col("sha").alias("full_sha"), "subject")
+    subj = cops.distinct_commits(t.commit_log, "subject").select(F.col("sha").alias("full_sha"), "subject")
     return r.join(subj, "full_sha", "left").select("id", "sha", "full_sha", "status", "subject").orderBy("id")
 
 
@@ -56,7 +56,9 @@ def approx_hot_files(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The ``k`` files most often touched by open fixes (counts are exact here)."""
     t = Tables(spark, root)
     r = resolved_open_fixes(t.fix_ledger, t.commit_log).filter(F.col("status") == "ok").select("id", "full_sha")
-    files = cops.distinct_commits(t.commit_log).select(F.col("sha").alias("full_sha"), F.explode("files").alias("file"))
+    files = cops.distinct_commits(t.commit_log, "files").select(
+        F.col("sha").alias("full_sha"), F.explode("files").alias("file")
+    )
     counts = r.join(files, "full_sha").groupBy("file").agg(F.count(F.lit(1)).alias("approx_count"))
     return counts.orderBy(F.col("approx_count").desc(), F.col("file")).limit(k)
 
