@@ -94,8 +94,31 @@ def glob_to_regex(glob: str) -> str:
     return "^" + re.escape(base) + "(?:/.*)?$"
 
 
-def grep_tree(tree: DataFrame, repo: str, pattern: str, globs: list[str], refs: list[str] | None = None) -> DataFrame:
-    """Lines matching ``pattern`` (anywhere, case sensitive) under any of ``globs``."""
+def grep_tree(
+    tree: DataFrame, repo: str, pattern: str, globs: list[str], refs: list[str] | None = None, mode: str = "lines"
+) -> DataFrame:
+    """Search trees for ``pattern`` (anywhere in a line, case sensitive) under ``globs``.
+
+    ``mode`` 'lines' returns the matching lines, 'paths' the distinct files with a match
+    and 'refs' one row per searched ref with ``matched`` telling whether any line matched.
+    """
+    if mode not in ("lines", "paths", "refs"):
+        raise ValueError(f"unknown grep mode {mode!r}")
+    hits = _grep_lines(tree, repo, pattern, globs, refs)
+    if mode == "lines":
+        return hits
+    if mode == "paths":
+        return hits.select("repo", "ref", "path").distinct()
+    searched = tree.filter(F.col("repo") == repo).select("ref").distinct()
+    if refs is not None:
+        searched = tree.sparkSession.createDataFrame([(r,) for r in refs], "ref STRING")
+    found = hits.select("ref").distinct().withColumn("matched", F.lit(True))
+    return searched.join(found, "ref", "left").select(
+        F.lit(repo).alias("repo"), "ref", F.coalesce("matched", F.lit(False)).alias("matched")
+    )
+
+
+def _grep_lines(tree: DataFrame, repo: str, pattern: str, globs: list[str], refs: list[str] | None) -> DataFrame:
     t = tree.filter(F.col("repo") == repo)
     if refs is not None:
         t = t.filter(F.col("ref").isin(list(refs)))

@@ -326,3 +326,18 @@ def test_dense_ids_across_buckets(spark, monkeypatch):
     got = sorted((r.doc_seq, r.line_no, r.id) for r in ids.assign_ids(df, 0, "doc_seq", ["line_no"]).collect())
     assert [g[2] for g in got] == list(range(1, len(rows) + 1))
     assert [(g[0], g[1]) for g in got] == sorted(rows)
+
+
+def test_grep_modes(spark):
+    t = tree(spark, [
+        ("source", "a", "patches.own/x.patch", 1, "needle here"),
+        ("source", "a", "patches.own/x.patch", 2, "needle again"),
+        ("source", "b", "patches.own/y.patch", 1, "nothing"),
+        ("source", "a/b", "blacklist.conf", 1, "needle"),
+    ])
+    paths = sorted((r.ref, r.path) for r in trees.grep_tree(t, "source", "needle", ["patches.own/"], mode="paths").collect())
+    assert paths == [("a", "patches.own/x.patch")]
+    refs = {r.ref: r.matched for r in trees.grep_tree(t, "source", "needle", ["*"], mode="refs").collect()}
+    assert refs == {"a": True, "b": False, "a/b": True}
+    only = {r.ref: r.matched for r in trees.grep_tree(t, "source", "needle", ["blacklist.conf"], ["b", "c"], "refs").collect()}
+    assert only == {"b": False, "c": False}
