@@ -177,3 +177,11 @@ def check_constraints(fix: DataFrame, cve: DataFrame) -> DataFrame:
         )
     )
     return fix_out.unionByName(cve_out)
+
+
+def expand_fixes(ledger: DataFrame, ordered: bool = False) -> DataFrame:
+    """The readable fix ledger ``(id, done, subsys, branch, sha, via, created, updated)``;
+    the ordered form sorts by subsys, branch, id. Ledger versions are stored in this
+    expanded form, so no dimension joins are needed."""
+    out = ledger.select("id", "done", "subsys", "branch", "sha", "via", "created", "updated")
+    return out.orderBy("subsys", "branch", "id") if ordered else out

@@ -341,3 +341,16 @@ def test_grep_modes(spark):
     assert refs == {"a": True, "b": False, "a/b": True}
     only = {r.ref: r.matched for r in trees.grep_tree(t, "source", "needle", ["blacklist.conf"], ["b", "c"], "refs").collect()}
     assert only == {"b": False, "c": False}
+
+
+def test_expand_fixes_orders_by_subsys_branch_id(spark):
+    from backtrack.operators.ledger import expand_fixes
+
+    ts = datetime.datetime(2026, 1, 1)
+    led = spark.createDataFrame([
+        (3, "aaaaaaaaaaaa", "b", "net", None, False, ts, ts),
+        (1, "bbbbbbbbbbbb", "b", "net", None, False, ts, ts),
+        (2, "cccccccccccc", "a", "net", None, True, ts, ts),
+        (4, "dddddddddddd", "a", "mm", "x", False, ts, ts),
+    ], FIX_LEDGER)
+    assert [r.id for r in expand_fixes(led, ordered=True).collect()] == [4, 2, 1, 3]
