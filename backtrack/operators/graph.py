@@ -63,15 +63,23 @@ def jump_edges(commits: DataFrame, max_levels: int = 64) -> DataFrame:
     )
     levels = [edges.select("child", F.col("parent").alias("ancestor"), F.lit(1).cast("bigint").alias("w"))]
     cur = _persist(first)
-    for _ in range(max_levels):
-        nxt = cur.alias("a").join(cur.alias("b"), F.col("a.ancestor") == F.col("b.child")).select(
+
+    def square(df):
+        return df.alias("a").join(df.alias("b"), F.col("a.ancestor") == F.col("b.child")).select(
             F.col("a.child").alias("child"), F.col("b.ancestor").alias("ancestor"), (F.col("a.w") * 2).alias("w")
         )
-        nxt, n = _persist_counted(nxt)
+
+    # Two doublings per written table; the jump length of each level is known (2^k), so
+    # the next round starts from the longer one without a further job.
+    top = 1
+    for _ in range(max_levels // 2):
+        l1 = square(cur)
+        block, n = _persist_counted(l1.unionByName(square(l1)))
         if n == 0:
             break
-        levels.append(nxt)
-        cur = nxt
+        levels.append(block)
+        top *= 4
+        cur = block.filter(F.col("w") == top)
     else:
         raise RoundLimitReached("first-parent chain deeper than 2^64")
     return _persist(_union(levels))
