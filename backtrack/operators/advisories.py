@@ -71,7 +71,7 @@ def advisory_refs(lines: DataFrame) -> DataFrame:
 
 
 def last_advisory(lines: DataFrame) -> str | None:
-    """The advisory current after the last line (one value to the driver)."""
+    """The advisory current after the last line (one value to the Spark driver)."""
     ref = extract("line", ADVISORY_HEADER)
     row = lines.filter(ref.isNotNull()).agg(F.max(F.struct("doc_seq", "doc_id", "line_no", ref.alias("r"))).alias("m")).first()
     return None if row is None or row.m is None else row.m.r

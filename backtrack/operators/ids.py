@@ -16,7 +16,7 @@ from backtrack.functions.running import BUCKET
 
 
 def max_id(df: DataFrame, col: str = "id") -> int:
-    """The largest id of a table, 0 when it is empty (one scalar to the driver)."""
+    """The largest id of a table, 0 when it is empty (one scalar to the Spark driver)."""
     return df.agg(F.coalesce(F.max(col), F.lit(0))).first()[0]
 
 

@@ -114,7 +114,7 @@ def spelling_pairs(cve: DataFrame) -> DataFrame:
 
     A long spelling is keyed by its prefix of the short one's length, so the pairs come
     from an equi-join on (branch, prefix); the lengths of the short spellings in use
-    (a handful, 12 in practice) are read to the driver to pick the prefixes.
+    (a handful, 12 in practice) are read to the Spark driver to pick the prefixes.
     """
     s = cve.select("branch", F.col("id").alias("short_id"), F.col("sha").alias("short_sha"))
     l = cve.select("branch", F.col("id").alias("long_id"), F.col("sha").alias("long_sha"))

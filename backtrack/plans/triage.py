@@ -145,7 +145,7 @@ def verdicts(fix_ledger: DataFrame, commits: DataFrame, tree: DataFrame) -> Data
     win = hash_windows(src, PREFIX_LEN)
     in_tree_long = long_deps.join(win, ["branch", "key"]).filter(F.col("line").contains(F.col("dep"))).select("id")
     # A dependency shorter than six digits is looked up among the windows of its own
-    # length; the few lengths in use (at most five) are read to the driver.
+    # length; the few lengths in use (at most five) are read to the Spark driver.
     short_deps = deps.filter(F.length("dep") < PREFIX_LEN)
     found = [in_ledger, in_tree_long]
     for (n,) in short_deps.select(F.length("dep")).distinct().collect():
