@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,3 +37,9 @@ def numbered(df: DataFrame) -> tuple[DataFrame, str]:
     """
     row = unused(df, "row_number")
     return materialize(df.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
+
+
+def id_lists(packed: list[bytes]) -> pa.ListArray:
+    """Arrow lists of integers from their little-endian 32-bit forms."""
+    ends = np.cumsum([0, *(len(x) // 4 for x in packed)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
