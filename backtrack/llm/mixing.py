@@ -92,6 +92,13 @@ def mix(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", source_col:
     return out.join(cuts, key).withColumn("copies", F.col("whole") + taken.cast("int")).select(*kept, *new)
 
 
+def repeat_documents(docs: DataFrame, weights: DataFrame, **options: object) -> DataFrame:
+    """``docs`` with each row as often as the mix takes it; options are those of :func:`mix`."""
+    taken = mix(docs.select(F.struct("*").alias("document"), "*"), weights, **options)
+    return taken.where("copies > 0").select(
+        "document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
+
+
 def _cuts(sized: DataFrame, sources: DataFrame) -> DataFrame:
     """For each source the rank up to which documents are taken once more, and the last one."""
     bins = F.greatest(F.lit(1), F.ceil(F.col("n") / BIN_ROWS))

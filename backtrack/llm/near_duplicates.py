@@ -1,9 +1,9 @@
 """Texts whose word n-grams overlap, joined by prefix trees.
 
-Two sets that share three quarters of their members must share one of the first few of each,
-in any order common to all sets. With frequent n-grams last, these first members are rare:
-texts that have one in common form small groups, and the links within a group are found by
-walking a prefix tree of its sets.
+A text can be similar to another only if other texts have three quarters of its n-grams, which
+few do. The n-grams of those are put in one order for all, the rarest first. Similar sets
+share one of the first few of each, so texts with such an n-gram in common form groups, and
+the links within a group are found by walking a prefix tree of its sets.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ from backtrack.sources.store import materialize
 
 #: Texts are cut into n-grams in blocks of about so many bytes.
 BLOCK = 1 << 22
-#: N-grams known to be frequent. More would make no other result, only a different order.
-FREQUENT = 200_000
+#: Bytes of text whose n-grams one task counts.
+COUNT_BYTES = 1 << 25
 #: Sets, and their members together, that one task puts into a tree; larger groups are split.
 TREE_SETS, TREE_MEMBERS = 5_000, 4_000_000
 
@@ -39,7 +39,7 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[
             rows.append(row)
             texts.append((text.as_py() or "").encode().lower())
             size += len(texts[-1])
-            if size >= BLOCK:
+            if size >= BLOCK or len(rows) == 1 << 16:
                 yield rows, texts
                 rows, texts, size = [], [], 0
     if rows:
@@ -67,76 +67,73 @@ def gram_sets(texts: list[bytes], n: int) -> list[np.ndarray]:
     return out
 
 
-def frequent_grams(texts: DataFrame, n: int) -> np.ndarray:
-    """Hashes of the most frequent n-grams, rarest first.
+def shared_members(texts: DataFrame, n: int) -> DataFrame:
+    """(row, size, shared): how many n-grams each text has, and how many of them others have too.
 
-    Each block of texts tells which n-grams several of its texts have; any that is common in
-    the corpus is common in some block.
+    Hashes are dealt out by their leading bits; the next 32 are sent, so ``shared`` may be a
+    little too high, never too low. An n-gram that several texts of a block have is sent once.
     """
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, block in blocks(batches):
-            gram, count = np.unique(np.concatenate(gram_sets(block, n)), return_counts=True)
-            several = count > 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(gram[several].view("i8")), pa.array(count[several])], ["gram", "count"])
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = max(0, ceil(np.log2(max(size, 1) / COUNT_BYTES)))
 
-    top = texts.mapInArrow(repeated, "gram BIGINT, count BIGINT").groupBy("gram").agg(F.sum("count").alias("count"))
-    top = top.orderBy(F.desc("count"), "gram").limit(FREQUENT).select("gram").toArrow()
-    return top["gram"].to_numpy()[::-1].copy().view("u8")
-
-
-def candidates(texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """Facts about rows, one of three kinds in each: (row, size), (row, gram) or (row, other).
-
-    ``gram`` is one of the first members of a row's set, told once for all rows of a block;
-    the others point to the row that tells it as ``other``.
-    """
-    order = np.argsort(frequent := frequent_grams(texts, n), kind="stable")
-    order = texts.sparkSession.sparkContext.broadcast((frequent[order], order))
-
-    def first_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, rank = order.value
+    def told(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, block in blocks(batches):
-            sets, rows = gram_sets(block, n), np.array(rows)
-            size = np.array([len(s) for s in sets])
-            grams = np.concatenate(sets)
-            at = np.minimum(np.searchsorted(known, grams), max(len(known) - 1, 0))
-            common = known[at] == grams if len(known) else np.zeros(len(grams), bool)
-            first, end = [], np.cumsum(size)
-            for a, b in zip(end - size, end, strict=True):
-                want = b - a + 1 - ceil(percent * (b - a) / 100) if b > a else 0
-                rare = grams[a:b][~common[a:b]][:want]
-                if len(rare) < want:
-                    also = grams[a:b][common[a:b]][np.argsort(rank[at[a:b][common[a:b]]], kind="stable")]
-                    rare = np.concatenate([rare, also[:want - len(rare)]])
-                first.append(rare)
-            owner = np.repeat(np.arange(len(rows)), [len(x) for x in first])
-            gram, teller, which = np.unique(np.concatenate(first), return_index=True, return_inverse=True)
-            teller = owner[teller]
-            pairs = np.unique(np.column_stack([owner, teller[which]])[owner != teller[which]], axis=0)
-            none = lambda k: pa.nulls(k, pa.int64())
-            for a, b, c, d in (
-                (rows, size, None, None), (rows[teller], None, gram.view("i8"), None),
-                (rows[pairs[:, 0]], None, None, rows[pairs[:, 1]]),
-            ):
-                yield pa.RecordBatch.from_arrays(
-                    [none(len(a)) if x is None else pa.array(x, pa.int64()) for x in (a, b, c, d)],
-                    ["row", "size", "gram", "other"])
-
-    return materialize(texts.mapInArrow(first_grams, "row BIGINT, size BIGINT, gram BIGINT, other BIGINT"), "first-grams")
+            sets = gram_sets(block, n)
+            sizes = np.array([len(s) for s in sets])
+            grams, owner = np.concatenate(sets), np.repeat(np.arange(len(sets), dtype="u2"), sizes)
+            order = np.argsort(grams)
+            key, owner = grams[order] >> np.uint64(32 - bits), owner[order]
+            new = np.diff(key, prepend=key[:1] + np.uint64(1)) != 0
+            once = new & np.append(new[1:], True)
+            local = np.bincount(owner[~once], minlength=len(sets))
+            messages = []
+            for part, x in enumerate(np.split(np.arange(len(key)), np.searchsorted(
+                    key >> np.uint64(32), np.arange(1, 1 << bits, dtype="u8")))):
+                facts = [sizes.astype("u4").tobytes(), local.astype("u4").tobytes()] if not part else [b"", b""]
+                one = x[once[x]]
+                messages.append([part, np.array(rows, "i8").tobytes(), key[one].astype("u4").tobytes(),
+                                 owner[one].tobytes(), key[x[(new & ~once)[x]]].astype("u4").tobytes(), *facts])
+            yield pa.RecordBatch.from_pydict(dict(zip(columns, zip(*messages, strict=True), strict=True)), pa.schema(
+                [(c, pa.binary() if i else pa.int32()) for i, c in enumerate(columns)]))
+
+    def counted(messages: pa.Table) -> pa.Table:
+        def read(column: str, kind: str) -> list[np.ndarray]:
+            return [np.frombuffer(x, kind) for x in messages[column].to_pylist()]
+
+        once = read("once", "u4")
+        key = np.concatenate(once + read("several", "u4"))
+        order = np.argsort(key, kind="stable")
+        same = key[order[1:]] == key[order[:-1]]
+        shared = np.empty(len(key), bool)
+        shared[order] = np.append(same, False) | np.append(False, same) if len(key) else shared
+        out, at = [], 0
+        for rows, keys, owner, sizes, local in zip(
+                read("rows", "i8"), once, read("owner", "u2"), read("sizes", "u4"), read("local", "u4"), strict=True):
+            count = np.bincount(owner[shared[at:at + len(keys)]], minlength=len(rows))
+            at += len(keys)
+            if len(sizes):
+                out.append((rows, sizes.astype("i8"), count + local))
+            else:
+                some = count > 0
+                out.append((rows[some], np.zeros(some.sum(), "i8"), count[some]))
+        return pa.table([pa.array(np.concatenate(x).astype("i8")) for x in zip(*out, strict=True)], ["row", "size", "shared"])
+
+    columns = ["part", "rows", "once", "owner", "several", "sizes", "local"]
+    kinds = ", ".join(f"{c} {'BINARY' if i else 'INT'}" for i, c in enumerate(columns))
+    parts = texts.mapInArrow(told, kinds).groupBy("part").applyInArrow(counted, "row BIGINT, size BIGINT, shared BIGINT")
+    return materialize(parts.groupBy("row").agg(F.sum("size").alias("size"), F.sum("shared").alias("shared")), "shared")
 
 
 def _sets(texts: DataFrame, n: int) -> DataFrame:
-    """``texts`` (row, text, grp) as (row, grp, grams)."""
+    """``texts`` (row, text) as (row, grams)."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             sets = gram_sets([(t.as_py() or "").encode().lower() for t in b["text"]], n)
             ends = pa.array(np.cumsum([0, *map(len, sets)]), pa.int32())
             grams = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(sets).view("i8")))
-            yield pa.RecordBatch.from_arrays([b["row"], b["grp"], grams], ["row", "grp", "grams"])
+            yield pa.RecordBatch.from_arrays([b["row"], grams], ["row", "grams"])
 
-    return materialize(texts.select("row", "grp", "text").mapInArrow(cut, "row BIGINT, grp BIGINT, grams ARRAY<BIGINT>"),
-                       "gram-sets")
+    return materialize(texts.select("row", "text").mapInArrow(cut, "row BIGINT, grams ARRAY<BIGINT>"), "gram-sets")
 
 
 def _tree_links(sets: DataFrame, percent: int, parts: int) -> DataFrame:
@@ -171,24 +168,49 @@ def similar_rows(texts: DataFrame, n: int, percent: int) -> tuple[DataFrame, Dat
 
     ``texts`` has row and text. Rows that are linked through others need no link of their own.
     """
-    facts = candidates(texts, n, percent)
-    first = F.min("row").over(W.partitionBy("gram"))
-    shared = facts.where("gram IS NOT NULL").select("row", first.alias("other")).where("row <> other")
-    near = facts.where("other IS NOT NULL").select("row", "other").unionByName(shared)
-    groups = components(near.select(F.col("row").alias("a"), F.col("other").alias("b"))).select(
-        F.col("node").alias("row"), F.col("component").alias("grp"))
-    sets = _sets(texts.join(groups, "row"), n)
-
-    members = F.sum(F.size("grams"))
-    split = F.greatest(F.ceil(F.count(F.lit(1)) / TREE_SETS), F.ceil(members / TREE_MEMBERS)).cast("int")
-    sizes = materialize(sets.groupBy("grp").agg(split.alias("split"), members.alias("members")), "group-sizes")
+    facts = shared_members(texts, n)
+    some = facts.where((F.col("size") > 0) & (F.col("shared") * 100 >= F.col("size") * percent)).select("row")
+    sets = _sets(texts.join(some, "row"), n)
+    sets = materialize(sets.join(candidate_groups(sets, percent), "row"), "grouped-sets")
+    sizes = _group_sizes(sets)
     parts = ceil((sizes.agg(F.sum("members")).first()[0] or 0) / TREE_MEMBERS) * 4 + 1
-    small = sets.join(sizes.where("split = 1").select("grp"), "grp").withColumn("tree", F.col("grp"))
-    links = materialize(_tree_links(small.withColumn("asked", F.lit(True)), percent, parts), "links")
+    links = _group_links(sets, sizes, percent, parts)
     large = sizes.where("split > 1").select("grp", "split")
     if not large.isEmpty():
         links = links.unionByName(_split_links(sets, large, percent, parts))
-    return facts.where("size IS NOT NULL").select("row", "size"), links
+    return facts.select("row", "size"), links
+
+
+def _group_sizes(sets: DataFrame) -> DataFrame:
+    """(grp, split, members): how many blocks each group needs, and its sets' members."""
+    members = F.sum(F.size("grams"))
+    split = F.greatest(F.ceil(F.count(F.lit(1)) / TREE_SETS), F.ceil(members / TREE_MEMBERS)).cast("int")
+    return materialize(sets.groupBy("grp").agg(split.alias("split"), members.alias("members")), "group-sizes")
+
+
+def _group_links(sets: DataFrame, sizes: DataFrame, percent: int, parts: int) -> DataFrame:
+    """Links within the groups that fit one tree each."""
+    whole = sets.join(sizes.where("split = 1").select("grp"), "grp")
+    return materialize(
+        _tree_links(whole.withColumn("tree", F.col("grp")).withColumn("asked", F.lit(True)), percent, parts), "links")
+
+
+def candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
+    """(row, grp): rows of different groups can't be similar.
+
+    Members that only one set has are left out, the others ordered by how many sets have
+    them. A set whose remaining members are too few for any pair drops out.
+    """
+    members = sets.select("row", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
+    shared = materialize(members.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared-grams")
+    least = F.ceil(F.lit(percent) * F.col("size") / 100)
+    first = (
+        members.join(shared, "gram").groupBy("row", "size")
+        .agg(F.array_sort(F.collect_list(F.struct("n", "gram"))).alias("grams"))
+        .withColumn("want", (F.size("grams") - least + 1).cast("int")).where("want > 0")
+        .select("row", F.explode(F.slice("grams", F.lit(1), F.col("want"))).alias("m")).select("row", "m.gram"))
+    pairs = first.select(F.col("row").alias("a"), F.min("row").over(W.partitionBy("gram")).alias("b"))
+    return components(pairs).select(F.col("node").alias("row"), F.col("component").alias("grp"))
 
 
 def _split_links(sets: DataFrame, large: DataFrame, percent: int, parts: int) -> DataFrame:
