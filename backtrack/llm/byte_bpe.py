@@ -1,9 +1,9 @@
 """Byte-level BPE over a whole corpus, each distinct word encoded once.
 
 Texts are split into pre-tokens. Chunks of documents keep them as small numbers for the
-words of the chunk, in order of position; only the chunks' word lists are shuffled. Every
+words of the chunk, in order of position. The chunks' word lists are shuffled by word, each
 distinct word is encoded once, its token ids are joined back to the chunks that have it,
-and each text is put together again by position.
+and each text is put together again by position. Lists travel compressed.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,13 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from backtrack.llm.common import id_lists, read
+from backtrack.llm.common import id_lists, pack, read, unpack
 from backtrack.sources.store import materialize
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A chunk ends with the document that brings it to so many characters.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 16_000_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -43,33 +44,17 @@ class _Codes(dict):
         return n
 
 
-def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents as (chunk, id, codes), and after each chunk its words as (chunk, code, word)."""
-    import regex
+def _pack_words(words: list[str]) -> tuple[bytes, bytes]:
+    data = [w.encode() for w in words]
+    text = b"".join(data)
+    return pack(np.array([len(x) for x in data], "u4")), len(text).to_bytes(8, "little") + pa.compress(
+        text, codec="zstd", asbytes=True)
 
-    find = regex.compile(PATTERN).findall
-    chunk, codes, size = TaskContext.get().partitionId() << 32, _Codes(), 0
 
-    def rows(columns: dict[str, pa.Array], n: int) -> pa.RecordBatch:
-        filled = {"chunk": pa.array([chunk] * n, pa.int64())} | columns
-        return pa.RecordBatch.from_arrays(
-            [filled[f.name] if f.name in filled else pa.nulls(n, f.type) for f in schema], schema=schema)
-
-    for b in batches:
-        schema = pa.schema([("chunk", pa.int64()), ("id", b.schema.field("id").type), ("codes", pa.binary()),
-                            ("code", pa.int32()), ("word", pa.string())])
-        start, packed = 0, []
-        for at, text in enumerate(b["text"].to_pylist(), 1):
-            packed.append(np.array(list(map(codes.__getitem__, find(text or ""))), "<u4").tobytes())
-            size += len(text or "")
-            if size >= CHUNK_CHARS or at == b.num_rows:
-                yield rows({"id": b["id"][start:at], "codes": pa.array(packed, pa.binary())}, at - start)
-                start, packed = at, []
-            if size >= CHUNK_CHARS:
-                yield rows({"code": pa.array(range(len(codes)), pa.int32()), "word": pa.array(list(codes))}, len(codes))
-                chunk, codes, size = chunk + 1, _Codes(), 0
-    if codes:
-        yield rows({"code": pa.array(range(len(codes)), pa.int32()), "word": pa.array(list(codes))}, len(codes))
+def _unpack_words(lengths: bytes, text: bytes) -> list[str]:
+    data = pa.decompress(text[8:], int.from_bytes(text[:8], "little"), codec="zstd", asbytes=True)
+    ends = np.cumsum(unpack(lengths), dtype="i8").tolist()
+    return [data[a:b].decode() for a, b in zip([0, *ends], ends, strict=False)]
 
 
 def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -78,31 +63,88 @@ def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: s
     They are those of the tiktoken library without special tokens. Null and empty texts
     have none. Every row is encoded, rows with null or repeated ids too.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(load_ranks(ranks_file))
+    spark = docs.sparkSession
+    ranks = spark.sparkContext.broadcast(load_ranks(ranks_file))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
 
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each chunk (ids, ends, codes, dealt), and one for each part of its words."""
+        import regex
+
+        find = regex.compile(PATTERN).findall
+        chunk, codes, size, ids, found = TaskContext.get().partitionId() << 32, _Codes(), 0, [], []
+
+        def rows() -> pa.RecordBatch:
+            code = np.concatenate(found)
+            order = np.argsort(-np.bincount(code, minlength=len(codes)), kind="stable")
+            place = np.empty(len(order), "u4")
+            place[order] = np.arange(len(order))  # frequent words get small codes, which compress well
+            words = list(codes)
+            words = [words[i] for i in order.tolist()]
+            dealt = np.array([zlib.crc32(w.encode()) % parts for w in words], "u4")
+            n = int(dealt.max(initial=0)) + 1 if len(words) else 0
+            lists = [_pack_words([words[i] for i in np.flatnonzero(dealt == p).tolist()]) for p in range(n)]
+            ends = np.cumsum([len(x) for x in found])
+            return pa.RecordBatch.from_arrays([
+                pa.array([chunk] * (n + 1), pa.int64()), pa.array([None, *range(n)], pa.int32()),
+                pa.array([ids] + [None] * n, pa.list_(id_type)),
+                *(pa.array([pack(x)] + [None] * n, pa.binary()) for x in (ends, place[code], dealt)),
+                pa.array([None] + [x for x, _ in lists], pa.binary()), pa.array([None] + [x for _, x in lists], pa.binary()),
+            ], ["chunk", "part", "ids", "ends", "codes", "dealt", "lengths", "words"])
+
+        for b in batches:
+            id_type = b.schema.field("id").type
+            for row, text in zip(b["id"].to_pylist(), b["text"], strict=True):
+                text = text.as_py() or ""
+                ids.append(row)
+                found.append(np.array(list(map(codes.__getitem__, find(text))), "u4"))
+                size += len(text)
+                if size >= CHUNK_CHARS:
+                    yield rows()
+                    chunk, codes, size, ids, found = chunk + 1, _Codes(), 0, [], []
+        if ids:
+            yield rows()
+
+    def encoded(lists: pa.Table) -> pa.Table:
+        """Encodes the words of one part; each distinct word once."""
         import tiktoken
 
         bpe = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks.value, special_tokens={})
-        for b in batches:
-            ids = bpe.encode_ordinary_batch(b["word"].to_pylist(), num_threads=1)
-            packed = pa.array([np.asarray(x, "<u4").tobytes() for x in ids], pa.binary())
-            yield pa.RecordBatch.from_arrays([b["word"], packed], ["word", "tokens"])
-
-    def joined(texts: pa.Table, words: pa.Table) -> pa.Table:
-        tokens = words.sort_by("code")["tokens"].to_pylist()
-        ids = [b"".join(map(tokens.__getitem__, np.frombuffer(x, "<u4").tolist())) for x in texts["codes"].to_pylist()]
-        return pa.table({id_col: texts["id"], "ids": id_lists(ids)})
-
-    pieces = materialize(
-        texts.mapInArrow(_split, f"chunk LONG, id {kind}, codes BINARY, code INT, word STRING"), "pre-tokens")
-    words = pieces.where("word IS NOT NULL").select("chunk", "code", "word")
-    tokens = words.select("word").distinct().mapInArrow(encoded, "word STRING, tokens BINARY")
-    words = words.join(tokens, "word").select(F.col("chunk").alias("of_chunk"), "code", "tokens")
-    texts = pieces.where("codes IS NOT NULL").select("chunk", "id", "codes")
-    return texts.groupBy("chunk").cogroup(words.groupBy("of_chunk")).applyInArrow(
+        lists = lists.select(["chunk", "part", "lengths", "words"]).to_pylist()
+        words = [_unpack_words(x["lengths"], x["words"]) for x in lists]
+        distinct = list(set().union(*words))
+        ids = dict(zip(distinct, bpe.encode_ordinary_batch(distinct, num_threads=1), strict=True))
+        out = []
+        for x, own in zip(lists, words, strict=True):
+            tokens = [ids[w] for w in own]
+            out.append((x["chunk"], x["part"], pack(np.array([len(t) for t in tokens], "u4")),
+                        pack(np.array([i for t in tokens for i in t], "u4"))))
+        return pa.table([pa.array(c, t) for c, t in zip(
+            zip(*out, strict=True), (pa.int64(), pa.int32(), pa.binary(), pa.binary()), strict=True)],
+            ["of_chunk", "part", "counts", "tokens"])
+
+    def joined(chunks: pa.Table, parts: pa.Table) -> pa.Table:
+        """Puts the texts of a chunk together from the tokens of its words."""
+        chunk = chunks.to_pylist()[0]
+        dealt = unpack(chunk["dealt"])
+        table: list[bytes] = [b""] * len(dealt)
+        for p in parts.to_pylist():
+            ends, tokens = (np.cumsum(unpack(p["counts"]), dtype="i8") * 4).tolist(), unpack(p["tokens"]).tobytes()
+            for i, a, b in zip(np.flatnonzero(dealt == p["part"]).tolist(), [0, *ends], ends, strict=False):
+                table[i] = tokens[a:b]
+        codes, ends = unpack(chunk["codes"]), unpack(chunk["ends"]).tolist()
+        ids = [b"".join(map(table.__getitem__, codes[a:b].tolist())) for a, b in zip([0, *ends], ends, strict=False)]
+        return pa.table({id_col: pa.array(chunk["ids"], chunks.schema.field("ids").type.value_type), "ids": id_lists(ids)})
+
+    chunks = materialize(texts.mapInArrow(
+        split, f"chunk BIGINT, part INT, ids ARRAY<{kind}>, ends BINARY, codes BINARY, dealt BINARY, "
+        "lengths BINARY, words BINARY"), "pre-tokens")
+    words = chunks.where("part IS NOT NULL").groupBy("part").applyInArrow(
+        encoded, "of_chunk BIGINT, part INT, counts BINARY, tokens BINARY")
+    chunks = chunks.where("part IS NULL").select("chunk", "ids", "ends", "codes", "dealt")
+    return chunks.groupBy("chunk").cogroup(words.groupBy("of_chunk")).applyInArrow(
         joined, f"`{id_col}` {kind}, ids ARRAY<INT>")
 
 

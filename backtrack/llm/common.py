@@ -43,3 +43,15 @@ def id_lists(packed: list[bytes]) -> pa.ListArray:
     """Arrow lists of integers from their little-endian 32-bit forms."""
     ends = np.cumsum([0, *(len(x) // 4 for x in packed)])
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers below 2**32, compressed byte by byte: first all lowest bytes, then the next."""
+    planes = np.ascontiguousarray(np.asarray(numbers, "<u4").view("u1").reshape(-1, 4).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    n = int.from_bytes(packed[:8], "little")
+    planes = pa.decompress(packed[8:], 4 * n, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, "u1").reshape(4, n).T).view("<u4").ravel()
