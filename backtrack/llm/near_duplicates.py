@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from backtrack.llm.common import numbered, read
+from backtrack.llm.common import numbered, pack, read, unpack
 from backtrack.llm.components import components
 from backtrack.llm.prefix_tree import SetTree
 from backtrack.llm.word_hashes import mix, word_hashes
@@ -89,39 +89,44 @@ def shared_members(texts: DataFrame, n: int) -> DataFrame:
             messages = []
             for part, x in enumerate(np.split(np.arange(len(key)), np.searchsorted(
                     key >> np.uint64(32), np.arange(1, 1 << bits, dtype="u8")))):
-                facts = [sizes.astype("u4").tobytes(), local.astype("u4").tobytes()] if not part else [b"", b""]
-                one = x[once[x]]
-                messages.append([part, np.array(rows, "i8").tobytes(), key[one].astype("u4").tobytes(),
-                                 owner[one].tobytes(), key[x[(new & ~once)[x]]].astype("u4").tobytes(), *facts])
-            yield pa.RecordBatch.from_pydict(dict(zip(columns, zip(*messages, strict=True), strict=True)), pa.schema(
-                [(c, pa.binary() if i else pa.int32()) for i, c in enumerate(columns)]))
+                facts = [np.array(rows, "i8").tobytes(), pack(sizes), pack(local)] if not part else [None] * 3
+                one, more = x[once[x]], x[(new & ~once)[x]]
+                steps = [pack(np.diff(key[at], prepend=np.uint64(part << 32))) for at in (one, more)]
+                messages.append([part, rows[0], *facts, *steps, pack(owner[one])])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x, t) for x, t in zip(zip(*messages, strict=True), types, strict=True)], list(columns))
 
     def counted(messages: pa.Table) -> pa.Table:
-        def read(column: str, kind: str) -> list[np.ndarray]:
-            return [np.frombuffer(x, kind) for x in messages[column].to_pylist()]
-
-        once = read("once", "u4")
-        key = np.concatenate(once + read("several", "u4"))
+        """Answers each block with the number of n-grams that each of its texts shares."""
+        once, several = ([np.cumsum(unpack(x), dtype="u8") for x in messages[c].to_pylist()] for c in ("once", "several"))
+        key = np.concatenate(once + several)
         order = np.argsort(key, kind="stable")
         same = key[order[1:]] == key[order[:-1]]
-        shared = np.empty(len(key), bool)
-        shared[order] = np.append(same, False) | np.append(False, same) if len(key) else shared
-        out, at = [], 0
-        for rows, keys, owner, sizes, local in zip(
-                read("rows", "i8"), once, read("owner", "u2"), read("sizes", "u4"), read("local", "u4"), strict=True):
-            count = np.bincount(owner[shared[at:at + len(keys)]], minlength=len(rows))
+        shared = np.zeros(len(key), bool)
+        shared[order[1:]] = same
+        shared[order[:-1]] |= same
+        counts, at = [], 0
+        for keys, owner in zip(once, messages["owner"].to_pylist(), strict=True):
+            counts.append(pack(np.bincount(unpack(owner)[shared[at:at + len(keys)]])))
             at += len(keys)
-            if len(sizes):
-                out.append((rows, sizes.astype("i8"), count + local))
-            else:
-                some = count > 0
-                out.append((rows[some], np.zeros(some.sum(), "i8"), count[some]))
-        return pa.table([pa.array(np.concatenate(x).astype("i8")) for x in zip(*out, strict=True)], ["row", "size", "shared"])
-
-    columns = ["part", "rows", "once", "owner", "several", "sizes", "local"]
-    kinds = ", ".join(f"{c} {'BINARY' if i else 'INT'}" for i, c in enumerate(columns))
-    parts = texts.mapInArrow(told, kinds).groupBy("part").applyInArrow(counted, "row BIGINT, size BIGINT, shared BIGINT")
-    return materialize(parts.groupBy("row").agg(F.sum("size").alias("size"), F.sum("shared").alias("shared")), "shared")
+        return messages.select(["block", "rows", "sizes", "local"]).append_column("counts", pa.array(counts, pa.binary()))
+
+    def summed(answers: pa.Table) -> pa.Table:
+        facts = next(x for x in answers.to_pylist() if x["rows"] is not None)
+        shared = unpack(facts["local"]).astype("i8")
+        for x in answers["counts"].to_pylist():
+            count = unpack(x)
+            shared[:len(count)] += count
+        return pa.table({"row": np.frombuffer(facts["rows"], "i8"), "size": unpack(facts["sizes"]).astype("i8"),
+                         "shared": shared})
+
+    columns = {"part": "INT", "block": "BIGINT", "rows": "BINARY", "sizes": "BINARY", "local": "BINARY",
+               "once": "BINARY", "several": "BINARY", "owner": "BINARY"}
+    types = [{"INT": pa.int32(), "BIGINT": pa.int64(), "BINARY": pa.binary()}[t] for t in columns.values()]
+    return materialize(
+        texts.mapInArrow(told, ", ".join(map(" ".join, columns.items())))
+        .groupBy("part").applyInArrow(counted, "block BIGINT, rows BINARY, sizes BINARY, local BINARY, counts BINARY")
+        .groupBy("block").applyInArrow(summed, "row BIGINT, size BIGINT, shared BIGINT"), "shared-members")
 
 
 def _sets(texts: DataFrame, n: int) -> DataFrame:
@@ -171,10 +176,11 @@ def similar_rows(texts: DataFrame, n: int, percent: int) -> tuple[DataFrame, Dat
     facts = shared_members(texts, n)
     some = facts.where((F.col("size") > 0) & (F.col("shared") * 100 >= F.col("size") * percent)).select("row")
     sets = _sets(texts.join(some, "row"), n)
+    copies, sets = _without_copies(sets)
     sets = materialize(sets.join(candidate_groups(sets, percent), "row"), "grouped-sets")
     sizes = _group_sizes(sets)
     parts = ceil((sizes.agg(F.sum("members")).first()[0] or 0) / TREE_MEMBERS) * 4 + 1
-    links = _group_links(sets, sizes, percent, parts)
+    links = copies.unionByName(_group_links(sets, sizes, percent, parts))
     large = sizes.where("split > 1").select("grp", "split")
     if not large.isEmpty():
         links = links.unionByName(_split_links(sets, large, percent, parts))
@@ -195,6 +201,16 @@ def _group_links(sets: DataFrame, sizes: DataFrame, percent: int, parts: int) ->
         _tree_links(whole.withColumn("tree", F.col("grp")).withColumn("asked", F.lit(True)), percent, parts), "links")
 
 
+def _without_copies(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links (a, b) from each set to the first equal one, and the sets without such copies."""
+    marks = materialize(sets.select(
+        "row", F.xxhash64("grams").alias("mark"), F.xxhash64(F.lit(1), F.col("grams")).alias("other_mark")), "set-marks")
+    first = materialize(marks.groupBy("mark", "other_mark").agg(F.min("row").alias("b")), "first-copies")
+    copies = materialize(
+        marks.join(first, ["mark", "other_mark"]).where("row <> b").select(F.col("row").alias("a"), "b"), "copies")
+    return copies, sets.join(copies.select(F.col("a").alias("row")), "row", "left_anti")
+
+
 def candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
     """(row, grp): rows of different groups can't be similar.
 
