@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 SEPARATOR_PREFIX = "=========="
 
 # Digest subject: 'Subject: <any> Pending Fixes[ Update] (<no ')'>) for <subsys>', whole line.
-SUBJECT = r"(?s)^Subject: .* Pending Fixes(?: Update)? \([^)]+\) for (.*)$"
+SUBJECT = r"(?s)^Subject: .* Pending Fixes(?: Update)? \([^)]+\) for (.*)\z"
 
 # A commit heading or hash line: starts with 12 lower-case hex digits.
 HASH12_START = r"^([a-f0-9]{12})"
 
 # A candidate line, whole line: indent, 'Considered for <branch>', optional via.
-CONSIDERED = r"(?Us)^\s+Considered for (\S+)(?: (?:via|as fix for) (.+))?$"
+CONSIDERED = r"(?Us)^\s+Considered for (\S+)(?: (?:via|as fix for) (.+))?\z"
 
 # Advisory header and manual backport request.
 ADVISORY_HEADER = r"(?s)^Security fix for (.*) with CVSS"
@@ -36,7 +36,7 @@ BLACKLIST_ENTRY = HASH12_START
 FIX_TRAILER = r"(?Us)(?:[Ff]ixes:|[Cc][Cc]:.*stable.*#)\s+([0-9a-fA-F]{6,})"
 
 # A via that names a stable series: ends with 'Stable-' and digits and dots.
-STABLE_VIA = r"Stable-([0-9.]+)$"
+STABLE_VIA = r"Stable-([0-9.]+)\z"
 
 # The run of hex digits after 'Stable-dep-of:' and optional white space.
 STABLE_DEP = r"(?U)Stable-dep-of:\s*([a-f0-9]+)"

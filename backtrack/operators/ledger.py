@@ -166,7 +166,7 @@ def check_constraints(fix: DataFrame, cve: DataFrame) -> DataFrame:
         return out.select(F.lit(ledger).alias("ledger"), "rule", "id")
 
     fix_out = rules(fix, "fix", "via").unionByName(
-        fix.filter(~F.coalesce(F.col("sha").rlike("^[a-f0-9]{12}$"), F.lit(False))).select(
+        fix.filter(~F.coalesce(F.col("sha").rlike(r"^[a-f0-9]{12}\z"), F.lit(False))).select(
             F.lit("fix").alias("ledger"), F.lit("bad_sha").alias("rule"), "id"
         )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from backtrack.functions.patterns import days_between, now_lit
 from backtrack.operators import ledger as ops, trees
-from backtrack.sources.store import LedgerStore, new_run_dir
+from backtrack.sources.store import LedgerStore, new_run_dir, newest_fixes
 from backtrack.sources.tables import Tables
 
 
@@ -27,7 +27,7 @@ def write_resolutions(spark: SparkSession, cve: DataFrame, resolutions: DataFram
 def record_cve_resolutions(spark: SparkSession, root: str, now=None, store_dir: str | None = None) -> DataFrame:
     """Link CVE fixes to their latest recorded product commit."""
     t = Tables(spark, root)
-    return write_resolutions(spark, t.cve_ledger, t.cve_resolutions, now, store_dir).read("fixes")
+    return write_resolutions(spark, newest_fixes(spark, store_dir, t.cve_ledger), t.cve_resolutions, now, store_dir).read("fixes")
 
 
 def candidates(cve: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def worklist(cve: DataFrame) -> DataFrame:
 def cve_worklist(spark: SparkSession, root: str, now=None, store_dir: str | None = None) -> DataFrame:
     """Record resolutions, then list open CVE fixes with a reusable backport."""
     t = Tables(spark, root)
-    ledger = write_resolutions(spark, t.cve_ledger, t.cve_resolutions, now, store_dir).read("fixes")
+    ledger = write_resolutions(spark, newest_fixes(spark, store_dir, t.cve_ledger), t.cve_resolutions, now, store_dir).read("fixes")
     return worklist(ledger)
 
 
@@ -162,4 +162,4 @@ def stale_cve_fixes(spark: SparkSession, root: str, now=None, days: int = 90) ->
     return o.select(
         "id", "branch", "kver", "ref", F.substring("sha", 1, 12).alias("sha"), "potential",
         days_between(ts, F.col("created")).alias("age_days"),
-    )
+    ).orderBy("branch", F.desc("age_days"), "id")

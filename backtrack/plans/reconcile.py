@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from backtrack.operators import ledger as ops, trees
 from backtrack.operators.commits import fix_edges, resolve_prefixes
-from backtrack.sources.store import LedgerStore, new_run_dir
+from backtrack.sources.store import LedgerStore, materialize, new_run_dir, newest_fixes
 from backtrack.sources.tables import Tables
 
 
 def prune(fix_ledger: DataFrame, tree: DataFrame):
     """``(kept, dropped, orphans)`` of pruning against all branches at once."""
-    evidence = trees.handled_evidence(tree)
+    # Written once, as the kept, dropped and orphaned rows all need it.
+    evidence = materialize(trees.handled_evidence(tree), "handled-evidence")
     kept, dropped = ops.prune_fixes(fix_ledger, evidence)
     return kept, dropped, ops.drop_orphans(fix_ledger, kept)
 
@@ -36,19 +37,19 @@ def write_prune(spark: SparkSession, fix_ledger: DataFrame, tree: DataFrame, sto
 def prune_ledger(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
     """Delete fixes their own branch already carries as a patch or has blacklisted."""
     t = Tables(spark, root)
-    return write_prune(spark, t.fix_ledger, t.tree_lines, store_dir).read("fixes")
+    return write_prune(spark, newest_fixes(spark, store_dir, t.fix_ledger), t.tree_lines, store_dir).read("fixes")
 
 
 def pruned_fixes(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
     """Audit of pruning: each deleted fix with the file that justified it."""
     t = Tables(spark, root)
-    return write_prune(spark, t.fix_ledger, t.tree_lines, store_dir).read("pruned")
+    return write_prune(spark, newest_fixes(spark, store_dir, t.fix_ledger), t.tree_lines, store_dir).read("pruned")
 
 
 def orphan_counts(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
     """How many hashes, vias and branches pruning leaves unused."""
     t = Tables(spark, root)
-    return write_prune(spark, t.fix_ledger, t.tree_lines, store_dir).read("orphans")
+    return write_prune(spark, newest_fixes(spark, store_dir, t.fix_ledger), t.tree_lines, store_dir).read("orphans")
 
 
 def grep_tree(

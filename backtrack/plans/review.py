@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from backtrack.functions.patterns import days_between, hours_between, is_no, is_yes, now_lit
 from backtrack.operators import ledger as ops
-from backtrack.sources.store import LedgerStore, new_run_dir
+from backtrack.sources.store import LedgerStore, new_run_dir, newest_fixes
 from backtrack.sources.tables import Tables
 
 
@@ -19,7 +19,7 @@ def distinct_decisions(decisions: DataFrame) -> DataFrame:
 def apply_review_decisions(spark: SparkSession, root: str, now=None, store_dir: str | None = None) -> DataFrame:
     """Mark fixes done where the reviewer answered 'y', and write the new ledger."""
     t = Tables(spark, root)
-    updated = ops.mark_done(t.fix_ledger, distinct_decisions(t.review_decisions), now)
+    updated = ops.mark_done(newest_fixes(spark, store_dir, t.fix_ledger), distinct_decisions(t.review_decisions), now)
     store = LedgerStore(spark, store_dir or new_run_dir(spark, "fix-ledger"))
     store.write({"fixes": updated})
     return store.read("fixes")

@@ -10,6 +10,7 @@ writer never writes into the version it reads from.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -28,7 +29,7 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="backtrack-"))
         root = spark.sparkContext.getCheckpointDir()
@@ -113,9 +114,13 @@ class LedgerStore:
         vdir = self._version_dir(n)
         for name, df in tables.items():
             df.write.mode("overwrite").parquet(f"{vdir}/{name}")
+        # Renamed when complete: a marker folder exists as soon as its write begins.
         self.spark.createDataFrame(
             [(n, sorted(tables), batch_id)], "version INT, tables ARRAY<STRING>, batch_id BIGINT"
-        ).coalesce(1).write.mode("overwrite").json(f"{vdir}/{MARKER}")
+        ).coalesce(1).write.mode("overwrite").json(f"{vdir}/_marker")
+        fs, marker, jvm = _fs(self.spark, f"{vdir}/_marker")
+        if not fs.rename(marker, jvm.org.apache.hadoop.fs.Path(f"{vdir}/{MARKER}")):
+            raise OSError(f"could not commit {vdir}")
         return n
 
     def last_batch_id(self) -> int | None:
@@ -134,3 +139,9 @@ class LedgerStore:
         if n is None or n not in self.committed_versions():
             raise FileNotFoundError(f"no committed ledger version in {self.root}")
         return self.spark.read.parquet(f"{self._version_dir(n)}/{name}")
+
+
+def newest_fixes(spark: SparkSession, store_dir: str | None, exported: DataFrame) -> DataFrame:
+    """The fixes of the newest version in ``store_dir``, or the exported ones if it has none."""
+    store = LedgerStore(spark, store_dir) if store_dir else None
+    return store.read("fixes") if store and store.latest() else exported

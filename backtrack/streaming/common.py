@@ -9,14 +9,12 @@ from backtrack.sources.store import LedgerStore
 
 
 def table_stream(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
-    """Stream the Parquet files of one exported table (``<name>.parquet`` and any later
-    ``<name>-<n>.parquet`` deliveries), one file per micro-batch, in arrival order."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(root)
-    )
+    """Stream one exported table: ``<name>.parquet`` and any later ``<name>-<n>.parquet``.
+
+    Each may be a file or a folder of part files. All that has arrived is one micro-batch,
+    so a report that lies in several files is read whole.
+    """
+    return spark.readStream.schema(schema).parquet(f"{root.rstrip('/')}/{name}*.parquet")
 
 
 def run_available(stream_writer, checkpoint: str) -> None:
