@@ -48,7 +48,7 @@ def id_lists(packed: list[bytes]) -> pa.ListArray:
 def pack(numbers: np.ndarray) -> bytes:
     """Whole numbers below 2**32, compressed byte by byte: first all lowest bytes, then the next."""
     planes = np.ascontiguousarray(np.asarray(numbers, "<u4").view("u1").reshape(-1, 4).T)
-    return len(numbers).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+    return len(numbers).to_bytes(8, "little") + pa.Codec("zstd", compression_level=9).compress(planes, asbytes=True)
 
 
 def unpack(packed: bytes) -> np.ndarray:
