@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from backtrack.functions.patterns import FIX_TRAILER, extract
 
-# The shortest abbreviation any resolver here accepts ('Fixes:' trailers need 6 digits,
-# ledger hashes have 12); resolution joins on this many leading digits.
-PREFIX_LEN = 6
+# Abbreviations join on their first 12 digits, the usual length, if they have as many. Others
+# join on 6, the least that a 'Fixes:' trailer may have.
+KEY_LENGTHS = (12, 6)
 
 
 def distinct_commits(commits: DataFrame, *cols: str) -> DataFrame:
@@ -38,21 +38,26 @@ def resolve_abbreviations(abbrevs: DataFrame, commits: DataFrame) -> DataFrame:
     """``(abbr, n, one)`` for a frame of distinct lower-case abbreviations ``abbr``:
     how many distinct commit hashes start with it, and the smallest of them.
 
-    Abbreviations of six or more digits join on their first six digits with a residual
-    ``startswith``, a hash or sort-merge join. Shorter ones join by equality with a table
+    Abbreviations of 12 or more digits join on their first 12, those of 6 to 11 on their
+    first 6, with a residual ``startswith``. Shorter ones join by equality with a table
     of (prefix, count, smallest hash) over every commit's 1- to 5-digit prefixes; that
     table is aggregated map-side, so the hot one-digit prefixes cost no more than others
     and nothing is compared pair by pair.
     """
     shas = commits.select("sha").distinct()
-    long_ = abbrevs.filter(F.length("abbr") >= PREFIX_LEN).withColumn("_k", F.substring("abbr", 1, PREFIX_LEN))
-    short = abbrevs.filter((F.length("abbr") < PREFIX_LEN) & (F.length("abbr") > 0))
-    m1 = long_.join(shas.withColumn("_k", F.substring("sha", 1, PREFIX_LEN)), "_k").filter(
-        F.col("sha").startswith(F.col("abbr"))
-    ).drop("_k")
-    long_stats = m1.groupBy("abbr").agg(F.count(F.lit(1)).alias("n"), F.min("sha").alias("one"))
+    digits, above, found = F.length("abbr"), None, []
+    for n in KEY_LENGTHS:
+        fits = digits >= n if above is None else (digits >= n) & (digits < above)
+        keyed = abbrevs.filter(fits).withColumn("_k", F.substring("abbr", 1, n))
+        found.append(
+            keyed.join(shas.withColumn("_k", F.substring("sha", 1, n)), "_k")
+            .filter(F.col("sha").startswith(F.col("abbr"))).select("abbr", "sha"))
+        above = n
+    short = abbrevs.filter((digits < above) & (digits > 0))
+    long_stats = found[0].unionByName(found[1]).groupBy("abbr").agg(
+        F.count(F.lit(1)).alias("n"), F.min("sha").alias("one"))
     prefixes = shas.select(
-        "sha", F.explode(F.expr(f"transform(sequence(1, {PREFIX_LEN - 1}), i -> substring(sha, 1, i))")).alias("abbr")
+        "sha", F.explode(F.expr(f"transform(sequence(1, {above - 1}), i -> substring(sha, 1, i))")).alias("abbr")
     )
     prefix_stats = prefixes.groupBy("abbr").agg(F.count(F.lit(1)).alias("n"), F.min("sha").alias("one"))
     short_stats = short.join(prefix_stats, "abbr")
@@ -76,11 +81,14 @@ def resolve_prefixes(df: DataFrame, commits: DataFrame, col: str, out: str = "fu
 
 
 def fix_trailers(commits: DataFrame) -> DataFrame:
-    """``(sha, line_no, abbrev)``: at most one 'Fixes:'-style hash per body line."""
-    lines = distinct_commits(commits, "body").select("sha", F.posexplode(F.split("body", "\n")).alias("pos", "line"))
+    """``(sha, line_no, abbrev)``: at most one 'Fixes:'-style hash per body line.
+
+    Copies of a commit are dropped after the extraction, so message bodies aren't shuffled.
+    """
+    lines = commits.select("sha", F.posexplode(F.split("body", "\n")).alias("pos", "line"))
     return lines.select(
         "sha", (F.col("pos") + 1).cast("int").alias("line_no"), extract("line", FIX_TRAILER).alias("abbrev")
-    ).filter(F.col("abbrev").isNotNull())
+    ).filter(F.col("abbrev").isNotNull()).dropDuplicates(["sha", "line_no"])
 
 
 def fix_trailer_targets(commits: DataFrame) -> DataFrame:

@@ -1,42 +1,34 @@
 """Graph walks over the commit history as iterated DataFrame joins.
 
 History is deep (a mostly linear first-parent chain of every commit), so a walk that moves
-one edge per round would need as many rounds as there are commits. Each commit therefore
-also gets jump edges to its 2nd, 4th, 8th, ... first-parent ancestor, computed by
-doubling. Labels travel along all parent edges and all jump edges; only nodes whose label
-changed in a round push in the next one. A chain of length d is covered in at most
-popcount(d) rounds, and a round in which nothing changes is a true fixpoint because the
-plain parent edges are among those checked.
-
-Every round's result is written below the session's checkpoint folder, so lineage
-stays short and a lost executor recomputes one round, not the whole walk. A walk that hits
-its round limit raises instead of returning partial labels.
+one edge per round would need as many rounds as there are commits. Walks double instead:
+release labels also travel along jump edges to each commit's 2nd, 4th, 8th, ... first-parent
+ancestor, and generations are measured along chosen parents by pointer doubling.
+
+Every round's result is written below the session's checkpoint folder, so lineage stays
+short and a lost executor recomputes one round, not the whole walk. Those tables are deleted
+when the walk ends. No walk has a limit on its rounds: each ends on any history, and only a
+cycle among parents is refused.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backtrack.operators.commits import distinct_commits
-from backtrack.sources.store import materialize, materialize_counted
-
-MAX_ROUNDS = 1000
+from backtrack.sources.store import materialize, scratch_tables
 
 # Rounds of improvements kept as separate tables before they are compacted into one.
 COMPACT_AFTER = 8
 
-
-class RoundLimitReached(RuntimeError):
-    """A graph walk did not converge within its round limit."""
+Writer = Callable[[DataFrame], DataFrame]
 
 
-def _persist(df: DataFrame) -> DataFrame:
-    return materialize(df, "graph-round")
-
-
-def _persist_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    return materialize_counted(df, "graph-round")
+class CyclicHistory(ValueError):
+    """Commits are their own ancestors."""
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -54,75 +46,53 @@ def parent_edges(commits: DataFrame) -> DataFrame:
     return e.join(shas, "parent", "left_semi").select("child", "parent", "pos")
 
 
-def jump_edges(commits: DataFrame, max_levels: int = 64) -> DataFrame:
-    """``(child, ancestor, w)``: every parent edge with w = 1, plus jumps of w = 2^k
-    along the first present parent, for every k that still lands on a commit."""
-    edges = parent_edges(commits)
-    first = edges.groupBy("child").agg(F.min(F.struct("pos", "parent")).alias("_p")).select(
-        "child", F.col("_p.parent").alias("ancestor"), F.lit(1).cast("bigint").alias("w")
-    )
-    levels = [edges.select("child", F.col("parent").alias("ancestor"), F.lit(1).cast("bigint").alias("w"))]
-    cur = _persist(first)
+def first_parents(edges: DataFrame) -> DataFrame:
+    """``(child, parent)``: the first parent of each child that the history has."""
+    return edges.groupBy("child").agg(F.min_by("parent", "pos").alias("parent"))
+
+
+def jump_edges(edges: DataFrame, write: Writer) -> DataFrame:
+    """``(child, ancestor)``: every parent edge, plus jumps over 2^k first parents for every
+    k that still lands on a commit."""
+    levels = [edges.select("child", F.col("parent").alias("ancestor"))]
+    cur = write(first_parents(edges).select("child", F.col("parent").alias("ancestor"), F.lit(0).alias("k")))
 
     def square(df):
         return df.alias("a").join(df.alias("b"), F.col("a.ancestor") == F.col("b.child")).select(
-            F.col("a.child").alias("child"), F.col("b.ancestor").alias("ancestor"), (F.col("a.w") * 2).alias("w")
+            F.col("a.child").alias("child"), F.col("b.ancestor").alias("ancestor"), (F.col("a.k") + 1).alias("k")
         )
 
-    # Two doublings per written table; the jump length of each level is known (2^k), so
-    # the next round starts from the longer one without a further job.
-    top = 1
-    for _ in range(max_levels // 2):
-        l1 = square(cur)
-        block, n = _persist_counted(l1.unionByName(square(l1)))
-        if n == 0:
-            break
-        levels.append(block)
-        top *= 4
-        cur = block.filter(F.col("w") == top)
-    else:
-        raise RoundLimitReached("first-parent chain deeper than 2^64")
-    return _persist(_union(levels))
-
-
-def propagate(
-    init: DataFrame,
-    edges: DataFrame,
-    best: str,
-    step=None,
-    max_rounds: int = MAX_ROUNDS,
-) -> DataFrame:
-    """Fixpoint of ``v(dst) = best(v(dst), step(v(src), w))`` over ``edges(src, dst, w)``.
-
-    ``init(node, v)`` seeds the labels; ``best`` is 'min' or 'max' over an orderable
-    ``v``; ``step(v, w)`` defaults to passing v unchanged.
-    """
-    agg = F.min if best == "min" else F.max
-    better = (lambda a, b: a < b) if best == "min" else (lambda a, b: a > b)
-    first = _persist(init.groupBy("node").agg(agg("v").alias("v")))
-    # The labels are the best value per node over every round's improvements. Each
+    # Two doublings per written table. Jumps of 2^62 commits exist only in a cycle.
+    for top in range(2, 64, 2):
+        once = square(cur)
+        block = write(once.unionByName(square(once)))
+        if block.isEmpty():
+            return write(_union(levels))
+        levels.append(block.select("child", "ancestor"))
+        cur = block.filter(F.col("k") == top)
+    raise CyclicHistory("first parents form a cycle")
+
+
+def least_labels(seeds: DataFrame, edges: DataFrame, write: Writer) -> DataFrame:
+    """``(node, v)``: the least label among ``seeds(node, v)`` that reaches each node over
+    ``edges(src, dst)``. Labels only fall, to one of the seeds', so the walk ends."""
+    # The labels are the least value per node over every round's improvements. Each
     # round writes only its improvements; the union of those written tables grows by
     # one scan per round and is compacted into one table every few rounds.
-    parts = [first]
-    delta = first
-    for r in range(max_rounds):
-        labels = parts[0] if len(parts) == 1 else _union(parts).groupBy("node").agg(agg("v").alias("v"))
-        moved = delta.join(edges, delta["node"] == edges["src"]).select(
-            F.col("dst").alias("node"), (step(F.col("v"), F.col("w")) if step else F.col("v")).alias("v")
-        )
-        cand = moved.groupBy("node").agg(agg("v").alias("nv"))
-        improved, n = _persist_counted(
-            cand.join(labels, "node", "left")
-            .filter(F.col("v").isNull() | better(F.col("nv"), F.col("v")))
+    delta = write(seeds.groupBy("node").agg(F.min("v").alias("v")))
+    parts = [delta]
+    while not delta.isEmpty():
+        labels = _union(parts).groupBy("node").agg(F.min("v").alias("v"))
+        moved = delta.join(edges, delta["node"] == edges["src"]).groupBy(F.col("dst").alias("node")).agg(
+            F.min("v").alias("nv"))
+        delta = write(
+            moved.join(labels, "node", "left").filter(F.col("v").isNull() | (F.col("nv") < F.col("v")))
             .select("node", F.col("nv").alias("v"))
         )
-        if n == 0:
-            return labels if len(parts) == 1 else _persist(labels)
-        parts.append(improved)
+        parts.append(delta)
         if len(parts) > COMPACT_AFTER:
-            parts = [_persist(_union(parts).groupBy("node").agg(agg("v").alias("v")))]
-        delta = improved
-    raise RoundLimitReached(f"graph walk did not converge in {max_rounds} rounds")
+            parts = [write(_union(parts).groupBy("node").agg(F.min("v").alias("v")))]
+    return _union(parts).groupBy("node").agg(F.min("v").alias("v"))
 
 
 def containing_tag(commits: DataFrame, tags: DataFrame) -> DataFrame:
@@ -132,43 +102,80 @@ def containing_tag(commits: DataFrame, tags: DataFrame) -> DataFrame:
     seeds = tags.join(shas, "sha", "left_semi").select(
         F.col("sha").alias("node"), F.struct("tag_ts", "tag").alias("v")
     )
-    edges = jump_edges(commits).select(F.col("child").alias("src"), F.col("ancestor").alias("dst"), "w")
-    labels = propagate(seeds, edges, "min")
-    return shas.join(labels.withColumnRenamed("node", "sha"), "sha", "left").select(
-        "sha", F.coalesce(F.col("v.tag"), F.lit("no tag yet")).alias("tag")
-    )
+    with scratch_tables(commits.sparkSession, "tag-walk") as write:
+        jumps = jump_edges(write(parent_edges(commits)), write)
+        labels = least_labels(seeds, jumps.select(F.col("child").alias("src"), F.col("ancestor").alias("dst")), write)
+        return materialize(
+            shas.join(labels.withColumnRenamed("node", "sha"), "sha", "left").select(
+                "sha", F.coalesce(F.col("v.tag"), F.lit("no tag yet")).alias("tag")), "containing-tags")
 
 
-def commit_generation(commits: DataFrame) -> DataFrame:
-    """``(sha, generation)``: the longest parent path down to a root."""
-    shas = commits.select("sha").distinct()
-    seeds = shas.select(F.col("sha").alias("node"), F.lit(0).cast("bigint").alias("v"))
-    edges = jump_edges(commits).select(F.col("ancestor").alias("src"), F.col("child").alias("dst"), "w")
-    labels = propagate(seeds, edges, "max", step=lambda v, w: v + w)
-    return labels.select(F.col("node").alias("sha"), F.col("v").alias("generation"))
+def chain_lengths(chosen: DataFrame, commits: int, write: Writer) -> DataFrame:
+    """``(child, d)``: steps from each child to the end of its chain of ``chosen(child,
+    parent)``, each child having one parent. Pointers double, so a chain of n takes log2(n)
+    steps; more than ``commits`` allow mean a cycle."""
+    cur = write(chosen.select("child", F.col("parent").alias("far"), F.lit(1).cast("bigint").alias("d")))
+
+    def double(df):
+        ahead = df.select(F.col("child").alias("far"), F.col("far").alias("next"), F.col("d").alias("more"))
+        return df.join(ahead, "far", "left").select(
+            "child", F.coalesce("next", "far").alias("far"), (F.col("d") + F.coalesce("more", F.lit(0))).alias("d"),
+            F.col("next").isNotNull().alias("moved"))
+
+    for _ in range(commits.bit_length() // 2 + 2):
+        cur = write(double(double(cur)))
+        if cur.filter("moved").isEmpty():
+            return cur.select("child", "d")
+    raise CyclicHistory("parents form a cycle")
 
 
-def transitive_closure(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def commit_generation(commits: DataFrame) -> DataFrame:
+    """``(sha, generation)``: the longest parent path down to a root.
+
+    Every commit chooses one parent, at first its first one. Path lengths along the choices
+    are exact; each commit then turns to its parent with the longest path, until none gains
+    by it. All merges choose at once, so their number doesn't set the number of rounds.
+    """
+    shas = commits.select("sha").distinct()
+    with scratch_tables(commits.sparkSession, "generation-walk") as write:
+        edges = write(parent_edges(commits))
+        merges = write(edges.join(edges.filter("pos > 0").select("child").distinct(), "child", "left_semi"))
+        chosen, total = write(first_parents(edges)), shas.count()
+        while True:
+            lengths = chain_lengths(chosen, total, write)
+            ahead = lengths.select(F.col("child").alias("parent"), F.col("d").alias("up"))
+            best = merges.join(ahead, "parent", "left").groupBy("child").agg(
+                F.max(F.struct(F.coalesce("up", F.lit(0)).alias("up"), "parent")).alias("best"))
+            turned = write(best.join(lengths, "child").filter(F.col("best.up") + 1 > F.col("d")).select(
+                "child", F.col("best.parent").alias("turned")))
+            if turned.isEmpty():
+                break
+            chosen = write(chosen.join(turned, "child", "left").select(
+                "child", F.coalesce("turned", "parent").alias("parent")))
+        return materialize(
+            shas.join(lengths.withColumnRenamed("child", "sha"), "sha", "left").select(
+                "sha", F.coalesce("d", F.lit(0)).cast("bigint").alias("generation")), "generations")
+
+
+def transitive_closure(edges: DataFrame, ends: DataFrame | None = None) -> DataFrame:
     """``(src, dst, depth)`` for every dst reachable from src over one or more of the
-    ``edges(src, dst)``, with the fewest edges. Breadth first, one level per round;
-    pairs already found are never extended again, so cycles end."""
-    e = _persist(edges.select("src", "dst").distinct())
-    found = _persist(e.select("src", "dst", F.lit(1).alias("depth")))
-    frontier = found
-    for depth in range(2, max_rounds + 2):
-        step = frontier.select(F.col("src").alias("start"), F.col("dst").alias("mid")).join(
-            e.select(F.col("src").alias("mid"), F.col("dst").alias("end")), "mid"
-        ).select(F.col("start").alias("src"), F.col("end").alias("dst")).distinct()
-        new, n = _persist_counted(
-            step.join(found.select("src", "dst"), ["src", "dst"], "left_anti").select(
-                "src", "dst", F.lit(depth).alias("depth")
-            )
-        )
-        if n == 0:
-            return found
-        found = _persist(
-            found.select(F.col("src").alias("src"), F.col("dst").alias("dst"), F.col("depth").alias("depth"))
-            .unionByName(new.select(F.col("src").alias("src"), F.col("dst").alias("dst"), F.col("depth").alias("depth")))
-        )
-        frontier = new
-    raise RoundLimitReached(f"closure did not converge in {max_rounds} rounds")
+    ``edges(src, dst)``, with the fewest edges; with ``ends(dst)``, for those dst only.
+
+    Breadth first and backwards from each dst, one level per round, so nothing is written
+    that the result doesn't hold. Pairs already found are never extended again, so cycles end.
+    """
+    with scratch_tables(edges.sparkSession, "closure-walk") as write:
+        e = write(edges.select("src", "dst").distinct())
+        before = e.select(F.col("dst").alias("mid"), F.col("src").alias("start"))
+        level = write((e if ends is None else e.join(ends, "dst", "left_semi")).select("src", "dst", F.lit(1).alias("depth")))
+        parts, depth = [level], 1
+        while not level.isEmpty():
+            depth += 1
+            step = level.select(F.col("src").alias("mid"), "dst").join(before, "mid").select(
+                F.col("start").alias("src"), "dst").distinct()
+            level = write(step.join(_union(parts).select("src", "dst"), ["src", "dst"], "left_anti").select(
+                "src", "dst", F.lit(depth).alias("depth")))
+            parts.append(level)
+            if len(parts) > COMPACT_AFTER:
+                parts = [write(_union(parts))]
+        return materialize(_union(parts), "closure")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from backtrack.functions.patterns import STABLE_DEP
 from backtrack.operators import commits as cops, graph, trees
+from backtrack.sources.store import materialize
 from backtrack.sources.tables import Tables
 
 
@@ -34,9 +35,9 @@ def commit_generation(spark: SparkSession, root: str) -> DataFrame:
 def fixes_chain_closure(spark: SparkSession, root: str) -> DataFrame:
     """Each fixing commit tied to the root commits its 'Fixes:' chains lead to."""
     edges = cops.fix_edges(Tables(spark, root).commit_log).filter(F.col("sha") != F.col("fixed_sha"))
-    e = edges.select(F.col("sha").alias("src"), F.col("fixed_sha").alias("dst"))
-    closure = graph.transitive_closure(e)
-    roots = closure.join(e.select(F.col("src").alias("dst")).distinct(), "dst", "left_anti")
+    e = materialize(edges.select(F.col("sha").alias("src"), F.col("fixed_sha").alias("dst")), "fix-edges")
+    ends = e.select("dst").distinct().join(e.select(F.col("src").alias("dst")).distinct(), "dst", "left_anti")
+    roots = graph.transitive_closure(e, ends)
     return roots.select(F.col("src").alias("sha"), F.col("dst").alias("root_sha"), F.col("depth").cast("int"))
 
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,15 +56,25 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def materialize_counted(df: DataFrame, label: str = "stage") -> tuple[DataFrame, int]:
-    """:func:`materialize` that also tells whether anything was written (1 or 0).
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like :func:`materialize` whose tables last until the block ends.
 
-    Emptiness is checked on the written files, a cheap scan. (Observed metrics would
-    save that scan, but once used they leave the session unable to serialise some
-    later tasks, such as Spark ML's.)
+    The folder is a new one made here, and it alone is deleted. Nothing that leaves the
+    block may still read from these tables.
     """
-    out = materialize(df, label)
-    return out, 0 if out.isEmpty() else 1
+    folder = new_run_dir(spark, label)
+
+    def write(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    try:
+        yield write
+    finally:
+        fs, path, _ = _fs(spark, folder)
+        fs.delete(path, True)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -145,3 +157,11 @@ def newest_fixes(spark: SparkSession, store_dir: str | None, exported: DataFrame
     """The fixes of the newest version in ``store_dir``, or the exported ones if it has none."""
     store = LedgerStore(spark, store_dir) if store_dir else None
     return store.read("fixes") if store and store.latest() else exported
+
+
+def newest_dimensions(spark: SparkSession, store_dir: str | None) -> DataFrame:
+    """``(dimension, value)`` of the newest version in ``store_dir``; empty if it has none."""
+    store = LedgerStore(spark, store_dir) if store_dir else None
+    if store and store.latest():
+        return store.read("dimensions")
+    return spark.createDataFrame([], "dimension STRING, value STRING")

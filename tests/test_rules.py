@@ -202,6 +202,21 @@ def test_deep_chain_converges_in_few_rounds(spark):
     assert gen == {f"c{i}": i for i in range(n)}
 
 
+def test_generations_of_a_history_of_merges(spark):
+    # each merge's longest path runs through its second parent
+    rows = [("m0", [], "")]
+    for i in range(1, 2001):
+        rows += [(f"b{i}", [f"m{i - 1}"], ""), (f"m{i}", [f"m{i - 1}", f"b{i}"], "")]
+    gen = {r.sha: r.generation for r in graph.commit_generation(commits(spark, rows)).collect()}
+    assert all(gen[f"m{i}"] == 2 * i for i in range(2001)) and gen["b7"] == 13
+
+
+def test_a_cycle_among_second_parents_is_refused(spark):
+    rows = [("r", [], ""), ("a", ["r", "b"], ""), ("b", ["r", "a"], "")]
+    with pytest.raises(graph.CyclicHistory):
+        graph.commit_generation(commits(spark, rows))
+
+
 def test_closure_with_cycle(spark):
     e = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("c", "d")], "src STRING, dst STRING")
     got = {(r.src, r.dst): r.depth for r in graph.transitive_closure(e).collect()}
@@ -225,7 +240,7 @@ def test_exact_median(spark, n):
 
 
 def test_dependency_verdicts_hand_case(spark):
-    from backtrack.plans.triage import verdicts
+    from backtrack.plans.triage import dependencies, verdicts
 
     full = "1234567890abcdef1234567890abcdef12345678"
     cl = commits(spark, [(full, [], "")])
@@ -244,7 +259,8 @@ def test_dependency_verdicts_hand_case(spark):
         ("source", "b3", "patches.own/p.patch", 1, "mentions fedcba9876543210 in passing"),
         ("source", "b4", "patches.other/p.patch", 1, "fedcba987654 outside patches.own"),
     ])
-    got = {r.id: (r.dep, r.blacklist, r.reason) for r in verdicts(ledger, cl, t).collect()}
+    deps = dependencies(resolve_prefixes(ledger.filter("NOT done"), cl, "sha"), t)
+    got = {r.id: (r.dep, r.blacklist, r.reason) for r in verdicts(deps, ledger, t).collect()}
     assert got == {
         1: ("fedcba987654", True, "Stable-dep-of: fedcba987654 not included"),
         2: ("fedcba987654", False, None),
