@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,15 +23,19 @@ from pyspark.sql import functions as F
 from backtrack.llm.common import id_lists, read
 from backtrack.sources.store import materialize, new_run_dir
 
-#: Words whose ids a task remembers at most; it starts anew beyond that.
-CACHED_WORDS = 1_000_000
+#: Words whose ids a Python worker remembers at most; it starts anew beyond that.
+CACHED_WORDS = 600_000
+#: Documents that a task has in memory as Python objects at once.
+SLICE_ROWS = 256
 
 
+@lru_cache(maxsize=1)
 def word_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
     """Encodes texts with a tokenizer that drops white space; ids are packed as 32-bit integers.
 
     Such a tokenizer treats the words between spaces and line breaks separately, so each
-    distinct word is encoded once.
+    distinct word is encoded once. A worker keeps the encoder, and the words it knows, for
+    its later tasks.
     """
     from tokenizers import Tokenizer
 
@@ -46,7 +52,7 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
                     known[""] = b""
                     new = list(set(words))
                 for w, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                    known[w] = np.asarray(e.ids, "<u4").tobytes()
+                    known[w] = array("I", e.ids).tobytes()
             out.append(b"".join(map(known.__getitem__, words)))
         return out
 
@@ -66,9 +72,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, i
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_encoder(tokenizer.value)
-        for b in batches:
-            ids = id_lists([x + end for x in encode([t or "" for t in b["text"].to_pylist()])])
-            yield pa.RecordBatch.from_arrays([b["doc_id"], ids], ["doc_id", "ids"])
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                b = batch.slice(start, SLICE_ROWS)
+                ids = id_lists([x + end for x in encode([t or "" for t in b["text"].to_pylist()])])
+                yield pa.RecordBatch.from_arrays([b["doc_id"], ids], ["doc_id", "ids"])
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
