@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from backtrack.plans.backlog import overview
 from backtrack.plans.imports import digest_import, write_digest_import
 from backtrack.plans.reconcile import write_prune
-from backtrack.sources.store import new_run_dir
+from backtrack.sources.store import new_run_dir, newest_fixes
 from backtrack.sources.tables import Tables
 
 
@@ -18,6 +18,7 @@ def weekly_refresh(spark: SparkSession, root: str, now=None, store_dir: str | No
     write."""
     t = Tables(spark, root)
     store_dir = store_dir or new_run_dir(spark, "fix-ledger")
-    imported = write_digest_import(spark, digest_import(t.digest_lines, t.fix_ledger, now), store_dir).read("fixes")
+    start = newest_fixes(spark, store_dir, t.fix_ledger)
+    imported = write_digest_import(spark, digest_import(t.digest_lines, start, now), store_dir).read("fixes")
     pruned = write_prune(spark, imported, t.tree_lines, store_dir).read("fixes")
     return overview(pruned)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from backtrack.operators import ledger as ops, trees
 from backtrack.operators.commits import fix_edges, resolve_prefixes
-from backtrack.sources.store import LedgerStore, materialize, new_run_dir, newest_fixes
+from backtrack.sources.store import LedgerStore, materialize, new_run_dir, newest_dimensions, newest_fixes
 from backtrack.sources.tables import Tables
 
 
@@ -22,14 +22,10 @@ def prune(fix_ledger: DataFrame, tree: DataFrame):
 def write_prune(spark: SparkSession, fix_ledger: DataFrame, tree: DataFrame, store_dir: str | None = None):
     kept, dropped, orphans = prune(fix_ledger, tree)
     store = LedgerStore(spark, store_dir or new_run_dir(spark, "fix-ledger"))
-    kept_values = (
-        kept.select(F.lit("sha").alias("dimension"), F.col("sha").alias("value"))
-        .unionByName(kept.select(F.lit("branch").alias("dimension"), F.col("branch").alias("value")))
-        .unionByName(kept.select(F.lit("via").alias("dimension"), F.col("via").alias("value")))
-        # subsystems are never dropped
-        .unionByName(fix_ledger.select(F.lit("subsys").alias("dimension"), F.col("subsys").alias("value")))
-    )
-    dims = {"dimensions": kept_values.filter(F.col("value").isNotNull()).distinct()}
+    # Subsystems are never dropped, also those that had no fix before.
+    subsystems = ops.dimension_values(fix_ledger, "subsys").unionByName(
+        newest_dimensions(spark, store_dir).filter("dimension = 'subsys'"))
+    dims = {"dimensions": ops.dimension_values(kept).unionByName(subsystems).distinct()}
     store.write({"fixes": kept, "pruned": dropped, "orphans": orphans, **dims})
     return store
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from backtrack.functions.patterns import days_between, hours_between, is_no, is_yes, now_lit
 from backtrack.operators import ledger as ops
-from backtrack.sources.store import LedgerStore, new_run_dir, newest_fixes
+from backtrack.sources.store import LedgerStore, new_run_dir, newest_dimensions, newest_fixes
 from backtrack.sources.tables import Tables
 
 
@@ -21,7 +21,8 @@ def apply_review_decisions(spark: SparkSession, root: str, now=None, store_dir:
     t = Tables(spark, root)
     updated = ops.mark_done(newest_fixes(spark, store_dir, t.fix_ledger), distinct_decisions(t.review_decisions), now)
     store = LedgerStore(spark, store_dir or new_run_dir(spark, "fix-ledger"))
-    store.write({"fixes": updated})
+    dims = ops.dimension_values(updated).unionByName(newest_dimensions(spark, store_dir)).distinct()
+    store.write({"fixes": updated, "dimensions": dims})
     return store.read("fixes")
 
 
@@ -77,7 +78,10 @@ def cascade_delete(
 ) -> DataFrame:
     """Delete the named dimension values and every fix that refers to them."""
     t = Tables(spark, root)
-    reduced = ops.cascade_delete(t.fix_ledger, column, list(values))
+    before = newest_fixes(spark, store_dir, t.fix_ledger)
+    reduced = ops.cascade_delete(before, column, list(values))
+    dims = ops.dimension_values(before).unionByName(newest_dimensions(spark, store_dir)).distinct().filter(
+        (F.col("dimension") != column) | ~F.col("value").isin(*values))
     store = LedgerStore(spark, store_dir or new_run_dir(spark, "fix-ledger"))
-    store.write({"fixes": reduced})
+    store.write({"fixes": reduced, "dimensions": dims})
     return store.read("fixes")

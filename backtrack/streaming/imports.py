@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from backtrack.operators import advisories
 from backtrack.plans.imports import advisory_import, digest_import
 from backtrack.schemas import REPORT_LINES
-from backtrack.sources.store import LedgerStore, new_run_dir
+from backtrack.sources.store import LedgerStore, new_run_dir, newest_dimensions
 from backtrack.sources.tables import Tables
 from backtrack.streaming.common import already_applied, current, run_available, table_stream
 
@@ -27,7 +27,8 @@ def digest_batch(store: LedgerStore, start: DataFrame, now=None):
         # a report without a subject yields no candidates; it is only set aside
         result = digest_import(batch, ledger, now, check=False)
         bad = result.reports.filter(F.col("subsys").isNull()).select("doc_id")
-        store.write({"fixes": result.ledger, "rejects": result.rejected, "quarantine": bad}, batch_id)
+        dims = result.dimensions["dimensions"].unionByName(newest_dimensions(batch.sparkSession, store.root)).distinct()
+        store.write({"fixes": result.ledger, "rejects": result.rejected, "quarantine": bad, "dimensions": dims}, batch_id)
 
     return apply
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from backtrack.functions.patterns import is_yes
 from backtrack.operators import ledger as ops
 from backtrack.schemas import CVE_RESOLUTIONS, REVIEW_DECISIONS
-from backtrack.sources.store import LedgerStore, new_run_dir, path_exists
+from backtrack.sources.store import LedgerStore, new_run_dir, newest_dimensions, path_exists
 from backtrack.sources.tables import Tables
 from backtrack.streaming.common import already_applied, current, run_available, table_stream
 
@@ -27,7 +27,8 @@ def stream_review_decisions(spark: SparkSession, root: str, now=None, run_dir: s
         if already_applied(store, batch_id):
             return
         ledger = current(store, "fixes", start)
-        store.write({"fixes": ops.mark_done(ledger, batch.dropDuplicates(["seq"]), now)}, batch_id)
+        dims = ops.dimension_values(ledger).unionByName(newest_dimensions(spark, store.root)).distinct()
+        store.write({"fixes": ops.mark_done(ledger, batch.dropDuplicates(["seq"]), now), "dimensions": dims}, batch_id)
 
     writer = table_stream(spark, root, "review_decisions", REVIEW_DECISIONS).writeStream.foreachBatch(apply)
     run_available(writer, f"{run_dir}/checkpoint")

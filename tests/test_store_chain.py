@@ -5,8 +5,11 @@ import os
 from pyspark.sql import functions as F
 
 from backtrack.functions.patterns import CONSIDERED
+from backtrack.operators.ledger import dimension_values
 from backtrack.plans import imports, reconcile, review
 from backtrack.schemas import TABLES
+from backtrack.sources.store import LedgerStore
+from backtrack.sources.tables import read_table
 from backtrack.streaming.common import table_stream
 
 
@@ -24,6 +27,20 @@ def test_jobs_continue_from_the_newest_version(spark, data_dir, tmp_path):
     assert pruned <= ids(imports.import_digests(spark, root, store_dir=store))
 
 
+def test_dimension_values_outlive_their_fixes(spark, data_dir, tmp_path):
+    root, store = f"{data_dir}/sf0.001", LedgerStore(spark, str(tmp_path / "ledger"))
+    ledger = read_table(spark, root, "fix_ledger")
+    # a subsystem without any fix, as a digest without candidates leaves it
+    values = dimension_values(ledger).unionByName(
+        spark.createDataFrame([("subsys", "no fixes yet")], "dimension string, value string"))
+    store.write({"fixes": ledger, "dimensions": values})
+    for job in (review.apply_review_decisions, reconcile.prune_ledger, imports.import_digests, review.cascade_delete):
+        job(spark, root, store_dir=store.root)
+        assert store.read("dimensions").filter("dimension = 'subsys' AND value = 'no fixes yet'").count() == 1
+    assert store.latest() == 5
+    assert not store.read("dimensions").filter("dimension = 'branch' AND value = 'next'").count()
+
+
 def test_stream_reads_a_table_stored_as_a_folder(spark, data_dir, tmp_path):
     lines = spark.read.parquet(f"{data_dir}/sf0.001/digest_lines.parquet")
     lines.repartition(3).write.parquet(str(tmp_path / "digest_lines.parquet"))
