@@ -21,7 +21,8 @@ class Kind:
 
     ``pattern`` is a Java expression. ``needs`` is a cheap one that every text with a match
     satisfies. ``score`` is what a confirmed match has without any of the ``context`` words
-    nearby, which add ``CONTEXT_SCORE``.
+    nearby, which add ``CONTEXT_SCORE``. The data is ``group`` of the pattern: one in a
+    lookahead lets the search go on within data that its checksum may refuse.
     """
 
     name: str
@@ -30,8 +31,20 @@ class Kind:
     score: float
     context: str
     base: bool = False
+    group: int = 0
 
 
+#: Countries by the number of characters in their IBANs.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(rf"(?:{names.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{size - 4}}}"
+                 for size, names in IBAN_COUNTRIES.items())
+
 # Starts are tied to the start of a run of characters (or the last match), and runs are
 # possessive: neither changes what matches, and long runs take linear time.
 KINDS = (
@@ -42,7 +55,8 @@ KINDS = (
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", r"[0-9]{2}|[0-9][\x20-][0-9]", 0.8, r"card|visa|credit|payment|karte",
          base=True),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", 0.7, r"phone|\btel\b|call|mobile|fax", base=True),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+\b", r"[A-Z]{2}[0-9]{2}", 0.8, r"iban|bank|account|konto"),
+    Kind("iban", rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?=((?:{_IBAN})\b))[A-Z0-9]{{4}}", r"[A-Z]{2}[0-9]{2}", 0.8,
+         r"iban|bank|account|konto", group=1),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", r"[0-9]-[0-9]{2}-", 0.4, r"\bssn\b|social security"),
     Kind("passport", r"\b[A-Z]{1,2}[0-9]{6,8}\b", r"[A-Z][0-9]{6}", 0.3, r"passport|passnummer|pasaporte|passeport"),
 )
@@ -86,9 +100,12 @@ def _confirmed(kind: Column, hit: Column) -> Column:
 
 def _proposed(text: Column, order: int, kind: Kind) -> Column:
     """An array with the matches of one kind: what stands before and after each, and the gap."""
-    hits, pieces = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), F.split(text, kind.pattern, -1)
-    cut = F.transform(F.arrays_zip(hits.alias("hit"), pieces.alias("piece")), lambda x, i: F.struct(
+    found = lambda group: F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(group))
+    cut = F.transform(F.arrays_zip(
+        found(kind.group).alias("hit"), found(0).alias("taken"), F.split(text, kind.pattern, -1).alias("piece"),
+    ), lambda x, i: F.struct(
         F.lit(order).alias("order"), i.alias("nth"), x.hit.alias("hit"), F.length(x.piece).alias("gap"),
+        F.coalesce(F.length(x.taken), F.lit(0)).alias("taken"),
         F.right(x.piece, F.lit(CONTEXT_CHARS)).alias("before"), F.left(x.piece, F.lit(CONTEXT_CHARS)).alias("after")))
     return F.when(text.rlike(kind.needs), cut).otherwise(F.array())
 
@@ -98,7 +115,8 @@ def find_personal_data(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS, id_col:
     """The personal data of each row of ``docs``: id_col and ``spans``.
 
     A span has start, order (place of its kind in ``kinds``), kind, base, end (exclusive, in
-    code points) and score. Spans of a kind don't overlap, those of different kinds may.
+    code points) and score. Spans of a kind don't overlap, but for IBANs that all pass their
+    check; those of different kinds may.
     Null and empty texts have none. Rows that repeat an id are searched one by one.
     ``docs`` should be a stored table, read in the same order if a task is repeated.
     """
@@ -106,18 +124,18 @@ def find_personal_data(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS, id_col:
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     none = F.array(F.struct(
         F.lit(-1).alias("order"), F.lit(0).alias("nth"), F.lit(None).cast("string").alias("hit"), F.lit(0).alias("gap"),
-        F.lit("").alias("before"), F.lit("").alias("after")))
+        F.lit(0).alias("taken"), F.lit("").alias("before"), F.lit("").alias("after")))
     hits = rows.select(
         "row", "id",
         # The element in front keeps texts without a match.
         F.explode_outer(F.concat(none, *(_proposed(F.col("text"), i, k) for i, k in enumerate(kinds)))).alias("m"),
     ).select("row", "id", "m.*")
     along = W.partitionBy("row", "order").orderBy("nth")
-    end = F.sum(F.col("gap") + F.coalesce(F.length("hit"), F.lit(0))).over(along)
+    start = F.sum(F.col("gap") + F.col("taken")).over(along) - F.col("taken")
     fact = lambda name: F.element_at(F.array(*(F.lit(getattr(k, name)) for k in kinds)), F.col("order") + 1)
     near = F.lower(F.concat_ws(" ", "before", F.lead("after").over(along)))
     spans = (
-        hits.withColumn("end", end).withColumn("near", near)
+        hits.withColumn("start", start).withColumn("near", near)
         .where("hit IS NOT NULL OR order = -1")
         .withColumn("kind", F.when(F.col("order") >= 0, fact("name")))
         .where((F.col("order") < 0) | _confirmed(F.col("kind"), F.col("hit")))
@@ -125,7 +143,7 @@ def find_personal_data(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS, id_col:
         .withColumn("score", F.when(F.col("order") >= 0, fact("score") + F.when(
             F.expr("near RLIKE element_at(array({}), order + 1)".format(
                 ", ".join("r'" + k.context + "'" for k in kinds))), CONTEXT_SCORE).otherwise(0.0)))
-        .withColumn("start", F.col("end") - F.length("hit"))
+        .withColumn("end", F.col("start") + F.length("hit"))
     )
     counts = F.col("base") | (F.col("score") >= LEAST_SCORE)
     span = F.struct("start", "order", "kind", "base", "end", "score")

@@ -26,3 +26,12 @@ def test_checksums_context_and_places(spark):
     assert ("ip", "10.0.0.25") in told[1] and ("ip", "10.0.0.256") not in told[1]
     assert told[3] == [("iban", "GB82 WEST 1234 5698 7654 32")]
     assert told[2] == told[4] == told[6] == [] and told[5] == [("ssn", "123-45-6789")]
+
+
+def test_ibans_end_at_their_countrys_length(spark):
+    german, british = "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"
+    texts = [f"{german} Bank", f"{british} BIC ABCD", f"{british} 2024", f"{german} {british} {german}", f"SE10 {british}",
+             f"{german}7 X"]
+    found = find_personal_data(spark.createDataFrame([(i, t, "", 1) for i, t in enumerate(texts)], SCHEMA)).collect()
+    told = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind == "iban"] for r in found}
+    assert told == {0: [german], 1: [british], 2: [british], 3: [german, british, german], 4: [british], 5: []}
