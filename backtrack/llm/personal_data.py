@@ -1,7 +1,7 @@
 """Personal data in text: patterns propose spans, checksums confirm them, context adds to the score.
 
 All work is done by SQL functions. A text is cut at the matches of each pattern; the pieces
-in between give the matches' places and the words near them.
+in between give the matches' places, and pieces and matches together the words near them.
 """
 
 from __future__ import annotations
@@ -62,6 +62,8 @@ KINDS = (
 )
 CONTEXT_SCORE = 0.2
 CONTEXT_CHARS = 40
+#: Data in a lookahead goes at most so far beyond its match; an IBAN has 33 characters and spaces between them.
+MOST_BEYOND = 64
 #: Kinds that are not base ones count from this score; weak patterns reach it by context only.
 LEAST_SCORE = 0.5
 
@@ -99,14 +101,33 @@ def _confirmed(kind: Column, hit: Column) -> Column:
 
 
 def _proposed(text: Column, order: int, kind: Kind) -> Column:
-    """An array with the matches of one kind: what stands before and after each, and the gap."""
+    """An array with the matches of one kind: the gap before each, and whether context words are near."""
     found = lambda group: F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(group))
-    cut = F.transform(F.arrays_zip(
+    ahead_chars = CONTEXT_CHARS + (MOST_BEYOND if kind.group else 0)
+    parts = F.transform(F.arrays_zip(
         found(kind.group).alias("hit"), found(0).alias("taken"), F.split(text, kind.pattern, -1).alias("piece"),
-    ), lambda x, i: F.struct(
-        F.lit(order).alias("order"), i.alias("nth"), x.hit.alias("hit"), F.length(x.piece).alias("gap"),
-        F.coalesce(F.length(x.taken), F.lit(0)).alias("taken"),
-        F.right(x.piece, F.lit(CONTEXT_CHARS)).alias("before"), F.left(x.piece, F.lit(CONTEXT_CHARS)).alias("after")))
+    ), lambda x: F.struct(
+        x.hit.alias("hit"), F.length(x.piece).alias("gap"), F.coalesce(F.length(x.taken), F.lit(0)).alias("taken"),
+        F.right(x.piece, F.lit(CONTEXT_CHARS)).alias("before"),
+        # The ends of a piece with its match: neighbours see each other's text through them.
+        F.left(F.concat_ws("", x.piece, x.taken), F.lit(ahead_chars)).alias("head"),
+        F.right(F.concat_ws("", x.piece, x.taken), F.lit(CONTEXT_CHARS)).alias("tail")))
+
+    def matches(parts: Column) -> Column:
+        # Each part but the last has a character or more, so this many always fill the context.
+        def near(x: Column, i: Column) -> Column:
+            behind = F.slice(parts, F.greatest(i - CONTEXT_CHARS + 1, F.lit(1)), F.least(i, F.lit(CONTEXT_CHARS))).tail
+            ahead = F.array_join(F.slice(parts, i + 2, F.lit(CONTEXT_CHARS)).head, "")
+            rest = F.substr(ahead, F.greatest(F.length(x.hit) - x.taken, F.lit(0)) + 1, F.lit(CONTEXT_CHARS))
+            before = F.right(F.concat(F.array_join(behind, ""), x.before), F.lit(CONTEXT_CHARS))
+            return F.lower(F.concat_ws(" ", before, rest)).rlike(kind.context)
+
+        return F.transform(parts, lambda x, i: F.struct(
+            F.lit(order).alias("order"), i.alias("nth"), x.hit.alias("hit"), x.gap.alias("gap"),
+            x.taken.alias("taken"), (x.hit.isNotNull() & near(x, i)).alias("near")))
+
+    # The array around the parts has them computed once, not again for each match.
+    cut = F.flatten(F.transform(F.array(parts), matches))
     return F.when(text.rlike(kind.needs), cut).otherwise(F.array())
 
 
@@ -116,15 +137,14 @@ def find_personal_data(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS, id_col:
 
     A span has start, order (place of its kind in ``kinds``), kind, base, end (exclusive, in
     code points) and score. Spans of a kind don't overlap, but for IBANs that all pass their
-    check; those of different kinds may.
-    Null and empty texts have none. Rows that repeat an id are searched one by one.
-    ``docs`` should be a stored table, read in the same order if a task is repeated.
+    check; those of different kinds may. Null and empty texts have none. Rows that repeat an id
+    are searched one by one. ``docs`` should be a stored table, read in the same order if a task is repeated.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     none = F.array(F.struct(
         F.lit(-1).alias("order"), F.lit(0).alias("nth"), F.lit(None).cast("string").alias("hit"), F.lit(0).alias("gap"),
-        F.lit(0).alias("taken"), F.lit("").alias("before"), F.lit("").alias("after")))
+        F.lit(0).alias("taken"), F.lit(False).alias("near")))
     hits = rows.select(
         "row", "id",
         # The element in front keeps texts without a match.
@@ -133,16 +153,14 @@ def find_personal_data(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS, id_col:
     along = W.partitionBy("row", "order").orderBy("nth")
     start = F.sum(F.col("gap") + F.col("taken")).over(along) - F.col("taken")
     fact = lambda name: F.element_at(F.array(*(F.lit(getattr(k, name)) for k in kinds)), F.col("order") + 1)
-    near = F.lower(F.concat_ws(" ", "before", F.lead("after").over(along)))
     spans = (
-        hits.withColumn("start", start).withColumn("near", near)
+        hits.withColumn("start", start)
         .where("hit IS NOT NULL OR order = -1")
         .withColumn("kind", F.when(F.col("order") >= 0, fact("name")))
         .where((F.col("order") < 0) | _confirmed(F.col("kind"), F.col("hit")))
         .withColumn("base", F.when(F.col("order") >= 0, fact("base")))
         .withColumn("score", F.when(F.col("order") >= 0, fact("score") + F.when(
-            F.expr("near RLIKE element_at(array({}), order + 1)".format(
-                ", ".join("r'" + k.context + "'" for k in kinds))), CONTEXT_SCORE).otherwise(0.0)))
+            F.col("near"), CONTEXT_SCORE).otherwise(0.0)))
         .withColumn("end", F.col("start") + F.length("hit"))
     )
     counts = F.col("base") | (F.col("score") >= LEAST_SCORE)

@@ -35,3 +35,12 @@ def test_ibans_end_at_their_countrys_length(spark):
     found = find_personal_data(spark.createDataFrame([(i, t, "", 1) for i, t in enumerate(texts)], SCHEMA)).collect()
     told = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind == "iban"] for r in found}
     assert told == {0: [german], 1: [british], 2: [british], 3: [german, british, german], 4: [british], 5: []}
+
+
+def test_context_reaches_past_other_matches(spark):
+    texts = ["SSN 123-45-6789, 987-65-4321", "123-45-6789, 987-65-4321 (SSN)", "ssn" + " " * 37 + "123-45-6789",
+             "ssn" + " " * 38 + "123-45-6789", "𝒳" * 50 + " 123-45-6789 ssn", "12,34,56,ssn,78,123-45-6789"]
+    found = find_personal_data(spark.createDataFrame([(i, t, "", 1) for i, t in enumerate(texts)], SCHEMA)).collect()
+    told = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind == "ssn"] for r in found}
+    one, two = "123-45-6789", "987-65-4321"
+    assert told == {0: [one, two], 1: [one, two], 2: [one], 3: [], 4: [one], 5: [one]}
