@@ -3,13 +3,14 @@
 Every pair of consecutive words of a text is looked up among the word pairs of the notice
 templates. A hit votes for the diagonal "place in the text minus place in the template": a
 notice quoted in full puts all its votes on one diagonal, one with inserted or missing
-words spreads them over neighbouring diagonals, which are merged.
+words spreads them over neighbouring diagonals, which vote together and are merged.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -31,6 +32,17 @@ class Notice:
     base: bool = False
 
 
+#: How the Creative Commons terms are spelled out in the names of its licences.
+SHARE_ALIKE = ("sharealike", "share alike")
+NON_COMMERCIAL = ("noncommercial", "non commercial")
+NO_DERIVATIVES = ("noderivatives", "no derivatives", "noderivs", "no derivs", "no derivative works")
+
+
+def creative_commons(label: str, *terms: tuple[str, ...]) -> tuple[Notice, ...]:
+    """A phrase for each spelling of an attribution licence with more terms."""
+    return tuple(Notice(label, " ".join(("creative commons attribution", *spelled))) for spelled in product(*terms))
+
+
 NOTICES = (
     Notice("cc-by", "cc by", base=True),
     Notice("gpl", "general public license", base=True),
@@ -42,7 +54,15 @@ NOTICES = (
     Notice("cc-by-sa", "cc by sa"),
     Notice("cc-by-nc", "cc by nc"),
     Notice("cc-by-nd", "cc by nd"),
+    Notice("cc-by-nc-sa", "cc by nc sa"),
+    Notice("cc-by-nc-nd", "cc by nc nd"),
     Notice("cc0", "cc0 1 0 universal"),
+    *creative_commons("cc-by"),
+    *creative_commons("cc-by-sa", SHARE_ALIKE),
+    *creative_commons("cc-by-nc", NON_COMMERCIAL),
+    *creative_commons("cc-by-nd", NO_DERIVATIVES),
+    *creative_commons("cc-by-nc-sa", NON_COMMERCIAL, SHARE_ALIKE),
+    *creative_commons("cc-by-nc-nd", NON_COMMERCIAL, NO_DERIVATIVES),
     Notice("mit", """Permission is hereby granted, free of charge, to any person obtaining a copy of this
         software and associated documentation files (the "Software"), to deal in the Software without
         restriction, including without limitation the rights to use, copy, modify, merge, publish,
@@ -86,8 +106,8 @@ def find_notices(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES, id_col:
 
     A span has label, base, start (word number from 0), n_words and coverage, the share of
     the template's word pairs that it has: 1 for phrases, at least ``coverage`` for others.
-    For those, diagonals of ``min_votes`` hits or more merge when at most ``drift`` words
-    apart. Null and empty texts have no words and no spans. Rows that repeat an id are
+    For those, diagonals merge when at most ``drift`` words apart; one counts if it and those
+    as near to it have ``min_votes`` hits or more together. Null and empty texts have no words and no spans. Rows that repeat an id are
     scanned one by one. ``docs`` should be a stored table, read in the same order if a task
     is repeated.
     """
@@ -112,8 +132,11 @@ def find_notices(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES, id_col:
     diagonals = hits.groupBy(*what, "diagonal").agg(F.collect_set("at").alias("at"))
     votes = F.size("at")
     along = W.partitionBy("row", "hit", "notice").orderBy("diagonal")
-    strong = diagonals.where(~F.col("hit") | F.when(F.col("phrase"), votes == F.col("n_pairs")).otherwise(
-        votes >= F.least(F.lit(min_votes), F.col("n_pairs"))))
+    strong = (
+        diagonals.where(~F.col("hit") | ~F.col("phrase") | (votes == F.col("n_pairs")))
+        .withColumn("votes", F.sum(votes).over(along.rangeBetween(-drift, drift)))
+        .where(~F.col("hit") | F.col("phrase") | (F.col("votes") >= F.least(F.lit(min_votes), F.col("n_pairs"))))
+    )
     apart = F.col("phrase") | (F.col("diagonal") - F.lag("diagonal").over(along) > drift)
     spans = (
         strong.withColumn("place", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(along))

@@ -1,6 +1,6 @@
 """Licence notices and personal data. All names, numbers and addresses are made up for the tests."""
 
-from backtrack.llm.licenses import find_notices
+from backtrack.llm.licenses import NOTICES, find_notices
 from backtrack.llm.personal_data import find_personal_data
 
 SCHEMA = "doc_id INT, text STRING, spans STRING, row INT"
@@ -16,6 +16,26 @@ def test_phrases_and_altered_notices(spark):
     assert told == [(1, 7, [("reserved", 1), ("reserved", 4)]), (2, 0, []), (3, 22, [("bsd", 0)]), (4, 2, []), (4, 2, [("cc-by", 0)])]
 
 
+def test_creative_commons_wordings(spark):
+    texts = ["This work is licensed under a Creative Commons Attribution 4.0 International License",
+             "licensed under the Creative Commons Attribution 4.0 licence",
+             "under a Creative Commons Attribution-ShareAlike 4.0 International License",
+             "under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License", "creative attribution"]
+    found = find_notices(spark.createDataFrame([(i, t, "", 1) for i, t in enumerate(texts)], SCHEMA)).collect()
+    told = {r.doc_id: {s.label for s in r.spans} for r in found}
+    assert told == {0: {"cc-by"}, 1: {"cc-by"}, 2: {"cc-by", "cc-by-sa"}, 3: {"cc-by", "cc-by-nc", "cc-by-nc-nd"}, 4: set()}
+
+
+def test_neighbouring_diagonals_vote_together(spark):
+    notice = next(n for n in NOTICES if n.label == "bsd" and not n.phrase)
+    parts = notice.text.split()
+    # A word put in after every fourth one leaves three votes to each diagonal.
+    altered = " ".join(w + " really" * (i % 4 == 3) for i, w in enumerate(parts))
+    rows = [(1, altered, "", 1), (2, f"{notice.text}. {notice.text}", "", 1)]
+    found = find_notices(spark.createDataFrame(rows, SCHEMA), (notice,), coverage=0.7).collect()
+    assert {r.doc_id: [s.start for s in r.spans] for r in found} == {1: [0], 2: [0, len(parts)]}
+
+
 def test_checksums_context_and_places(spark):
     text = "𝒳 a.b@example.com 10.0.0.256 10.0.0.25 4111 1111 1111 1111 4111 1111 1111 1112 +1 (555) 010-9999"
     rows = [(1, text, "", 1), (2, None, "", 1), (3, "IBAN GB82 WEST 1234 5698 7654 32", "", 1), (4, "123-45-6789", "", 1),
