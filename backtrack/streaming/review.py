@@ -63,47 +63,42 @@ def stream_cve_resolutions(spark: SparkSession, root: str, now=None, run_dir: st
 def review_activity_daily(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     """Answers, 'y' answers and distinct fixes per calendar day of answered_at.
 
-    Event time is answered_at with a 30-day watermark: late uploads within 30 days of
-    the newest answer still count, and repeated rows (same seq) count once. The streaming
-    state holds one small count per (day, fix id); every micro-batch appends the keys it
-    changed, with their current counts, to a log partitioned by batch id (a replayed
-    batch overwrites its own partition). Day totals are two map-side aggregations over
-    the log: latest row per (day, fix), then sums and a count per day, so no day's
-    fixes are ever gathered into one set.
+    Every answer counts however late it arrives, and repeated rows (same seq) count once.
+    Each micro-batch appends its answers to a log partitioned by batch id (a replayed batch
+    overwrites its own partition). Totals come from the whole log, first per (day, fix) and
+    then per day, so no day's fixes are ever gathered into one set. They are stored as a new
+    version of the table ``days`` below ``run_dir``, which also tells which days are final.
     """
     run_dir = run_dir or new_run_dir(spark, "review-activity")
-    log_dir = f"{run_dir}/log"
-    # Watermarks need an instant: read the zone-free answer time as UTC, so day windows
-    # (aligned to the epoch) fall on the calendar days of answered_at.
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    s = (
-        table_stream(spark, root, "review_decisions", REVIEW_DECISIONS)
-        .withColumn("event_ts", F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col("answered_at"))))
-        .withWatermark("event_ts", "30 days")
-        .dropDuplicatesWithinWatermark(["seq"])
-    )
-    per_fix = s.groupBy(F.window("event_ts", "1 day"), "fix_id").agg(
-        F.count(F.lit(1)).alias("answers"),
-        F.count(F.when(is_yes("answer"), 1)).alias("marked_done"),
-    )
+    log_dir = f"{run_dir}/answers"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("window.start")) / 86400).cast("int"))
-        rows = batch.select(day.alias("day"), "fix_id", "answers", "marked_done")
+        rows = batch.select("seq", "answered_at", "fix_id", is_yes("answer").alias("done"))
         rows.write.mode("overwrite").parquet(f"{log_dir}/batch={batch_id}")
 
-    run_available(per_fix.writeStream.outputMode("update").foreachBatch(apply), f"{run_dir}/checkpoint")
-    return daily_totals(spark, log_dir)
+    answers = table_stream(spark, root, "review_decisions", REVIEW_DECISIONS)
+    run_available(answers.writeStream.foreachBatch(apply), f"{run_dir}/answers-checkpoint")
+    days = LedgerStore(spark, f"{run_dir}/days")
+    days.write({"days": daily_totals(spark, log_dir)})
+    return days.read("days").drop("final")
 
 
 def daily_totals(spark: SparkSession, log_dir: str) -> DataFrame:
-    """Day totals from the per-(day, fix) log: the latest count of each key wins."""
+    """Day totals from the log of answers; of rows with the same seq the first delivered counts.
+
+    A day is ``final`` once there is an answer more than 30 days later than its end.
+    """
     if not path_exists(spark, log_dir):
-        return spark.createDataFrame([], "day DATE, answers BIGINT, marked_done BIGINT, fixes BIGINT")
-    log = spark.read.schema("day DATE, fix_id BIGINT, answers BIGINT, marked_done BIGINT, batch BIGINT").parquet(log_dir)
-    latest = log.groupBy("day", "fix_id").agg(F.max(F.struct("batch", "answers", "marked_done")).alias("r"))
-    return latest.groupBy("day").agg(
-        F.sum("r.answers").cast("bigint").alias("answers"),
-        F.sum("r.marked_done").cast("bigint").alias("marked_done"),
-        F.count(F.lit(1)).alias("fixes"),
-    )
+        return spark.createDataFrame([], "day DATE, answers BIGINT, marked_done BIGINT, fixes BIGINT, final BOOLEAN")
+    log = spark.read.schema(
+        "seq BIGINT, answered_at TIMESTAMP_NTZ, fix_id BIGINT, done BOOLEAN, batch BIGINT").parquet(log_dir)
+    once = log.groupBy("seq").agg(F.min(F.struct("batch", "answered_at", "fix_id", "done")).alias("r")).select("r.*")
+    per_fix = once.groupBy(F.to_date("answered_at").alias("day"), "fix_id").agg(
+        F.count(F.lit(1)).alias("answers"), F.count(F.when(F.col("done"), 1)).alias("marked_done"))
+    newest = log.agg(F.max("answered_at").alias("newest"))
+    return per_fix.groupBy("day").agg(
+        F.sum("answers").cast("bigint").alias("answers"),
+        F.sum("marked_done").cast("bigint").alias("marked_done"),
+        F.count("fix_id").alias("fixes"),
+    ).crossJoin(F.broadcast(newest)).withColumn(
+        "final", F.col("newest") > F.date_add("day", 31).cast("timestamp_ntz")).drop("newest")

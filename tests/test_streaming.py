@@ -97,3 +97,23 @@ def test_daily_activity_restart_counts_once(spark, sf01):
     run = tempfile.mkdtemp(prefix="daily-")
     first = review_activity_daily(spark, sf01, run_dir=run).collect()
     assert_same(review_activity_daily(spark, sf01, run_dir=run).collect(), first)
+
+
+def test_daily_activity_counts_answers_delivered_months_late(spark):
+    from datetime import date, datetime
+
+    from backtrack.schemas import REVIEW_DECISIONS
+    from backtrack.sources.store import LedgerStore
+    from backtrack.streaming.review import review_activity_daily
+
+    root, run = tempfile.mkdtemp(prefix="late-"), tempfile.mkdtemp(prefix="daily-")
+    # The answers are made up for the test.
+    first = [(1, 10, "y", datetime(2024, 3, 1, 9)), (2, 11, "n", datetime(2024, 6, 1, 9))]
+    late = [(1, 10, "y", datetime(2024, 3, 1, 9)), (3, 12, "y", datetime(2024, 3, 1, 23)), (4, 10, "n", datetime(2024, 1, 5, 0))]
+    for name, rows in (("review_decisions", first), ("review_decisions-1", late)):
+        spark.createDataFrame(rows, REVIEW_DECISIONS).write.parquet(f"{root}/{name}.parquet")
+        found = review_activity_daily(spark, root, run_dir=run).collect()
+    assert sorted(map(tuple, found)) == [
+        (date(2024, 1, 5), 1, 0, 1), (date(2024, 3, 1), 2, 2, 2), (date(2024, 6, 1), 1, 0, 1)]
+    days = LedgerStore(spark, f"{run}/days").read("days").collect()
+    assert sorted((r.day.month, r.final) for r in days) == [(1, True), (3, True), (6, False)]
