@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from backtrack.llm.common import read
 from backtrack.sources.store import materialize, new_run_dir
 
-MAGIC, END = "WARC/1.1\r\n", "\r\n\r\n"
+#: What records of any version begin with, and the version written here.
+MAGIC, VERSION, END = "WARC/", "1.1\r\n", "\r\n\r\n"
 #: Equal payloads of so many bytes are stored once.
 REVISIT_BYTES = 100
 SHA256 = "sha256:"
@@ -48,7 +49,7 @@ def write_warc(pages: DataFrame, path: str) -> None:
     revisit = F.col("refers_to").isNotNull()
     url = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20]", "%20")
     header = F.concat(
-        F.lit(MAGIC), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
+        F.lit(MAGIC + VERSION), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", page(F.col("page_id"))), line("WARC-Target-URI", url),
         line("WARC-Payload-Digest", F.concat(F.lit(SHA256), "digest")),
         line("X-Payload-Length", F.col("size").cast("string")),
@@ -107,8 +108,9 @@ def reachable(records: DataFrame) -> DataFrame:
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of the archives below ``path``: file, start, header and payload (text in UTF-8).
 
-    Magic words inside payloads begin no record. A record cut off at the end of its file is
-    returned as far as it goes. A file without a record at its start has none.
+    Archives may have any WARC version; the header is without the version line. Magic words
+    inside payloads begin no record. A record cut off at the end of its file is returned as
+    far as it goes. A file without a record at its start has none.
     """
     places, values = _chunks(spark, path)
     length = F.coalesce(field(F.col("header"), "Content-Length").cast("long"), F.lit(0))
@@ -129,7 +131,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         F.max(F.when(F.col("begins"), F.col("header"))).alias("header"),
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("start", "value"))), lambda x: x.value), MAGIC)
         .alias("value")).select("file", "record", "header", cut(body(F.col("value"))).alias("payload"))
-    return whole.unionByName(pieces).withColumnRenamed("record", "start")
+    return whole.unionByName(pieces).withColumnRenamed("record", "start").withColumn(
+        "header", F.regexp_replace("header", r"\A[^\r\n]*\r\n", ""))
 
 
 def page_archive(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,6 +49,16 @@ def test_archives_ignore_records_inside_payloads(spark, tmp_path):
     assert [found[i].payload for i in range(len(texts))] == [(t or "") if i != 1 else "" for i, t in enumerate(texts)]
 
 
+def test_archives_of_other_versions(spark, tmp_path):
+    # The records are made up for the test.
+    record = "WARC/{}\r\nWARC-Type: response\r\nContent-Length: {}\r\n\r\n{}\r\n\r\n"
+    payloads = ["abc", "WARC/1.0\r\nWARC/", "d"]
+    text = "".join(record.format(v, len(p), p) for v, p in zip(("1.0", "1.1", "0.18"), payloads, strict=True))
+    (tmp_path / "old.warc").write_bytes(text.encode())
+    found = sorted(warc.read_warc(spark, str(tmp_path)).collect(), key=lambda r: r.start)
+    assert [r.payload for r in found] == payloads and all(r.header.startswith("WARC-Type: ") for r in found)
+
+
 def warc_id(header):
     return int(header.split("Record-ID: <urn:page:")[1].split(">")[0])
 
