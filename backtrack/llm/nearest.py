@@ -105,8 +105,10 @@ def nearest(queries: DataFrame, index: DataFrame, k: int, effort: int = 160, id_
                     queries["query_id"].to_pylist(), wanted, search(graph, wanted, max(effort, k + 1)), strict=True):
                 found = found[found >= 0]
                 score = (vectors[found] * q).sum(1)
-                top = np.argsort(-score, kind="stable")
-                near = sorted((-score[i], x) for i in top[:k + 1] for x in row["ids"][found[i]] if x != query)
+                # Whatever ties with the last one stays, so that ids decide among them.
+                least = np.sort(score)[-(k + 1):][:1]
+                near = sorted(
+                    (-score[i], x) for i in np.flatnonzero(score >= least) for x in row["ids"][found[i]] if x != query)
                 out += [(query, x, -s) for s, x in near[:k]]
         columns = zip(*out, strict=True) if out else ([], [], [])
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)],

@@ -81,5 +81,13 @@ def test_neighbours_against_brute_force(spark, monkeypatch):
     assert set(by) == set(range(0, 1500, 20)) and np.mean(hits) >= 0.9 and by[100] == list(range(101, 111))
 
 
+def test_ties_of_different_vectors_go_to_the_smallest_ids(spark):
+    order = np.random.default_rng(5).permutation(50)
+    rows = [(0, [1.0, 0.0])] + [(i + 1, [1.0, float(x + 1)]) for i, x in enumerate(order)]
+    vectors = spark.createDataFrame(rows, "vec_id BIGINT, embedding ARRAY<FLOAT>")
+    found = nearest.nearest(vectors.where("vec_id = 0"), nearest.build_index(vectors, copies=4), k=3).collect()
+    assert sorted((r["rank"], r.vec_id) for r in found) == [(1, 1), (2, 2), (3, 3)]
+
+
 def test_an_empty_graph_finds_nothing():
     assert neighbour_graph.search(neighbour_graph.build(np.empty((0, 4))), np.ones((2, 4))).shape[1] == 0
