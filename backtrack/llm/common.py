@@ -39,6 +39,27 @@ def numbered(df: DataFrame) -> tuple[DataFrame, str]:
     return materialize(df.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
 
 
+def probable(df: DataFrame, key: str, wanted: DataFrame, or_null: bool = False) -> DataFrame:
+    """The rows of ``df`` whose ``key`` is in the one column of ``wanted``, and a few others.
+
+    A Bloom filter of 4 million bits decides, so what is sent to every task never grows. The more
+    keys are wanted, the more other rows pass; a join afterwards makes it exact. ``or_null``
+    lets null keys pass.
+    """
+    slot = lambda h: F.pmod(h, F.lit(1 << 16))
+    bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(h, 16), F.lit(64)).cast("int"))
+    hashed = F.xxhash64(wanted.columns[0])
+    name, bits = unused(df, "slot"), unused(df, "bits")
+    table = wanted.dropna().select(slot(hashed).alias(name), bit(hashed).alias(bits)).groupBy(name).agg(
+        F.bit_or(bits).alias(bits))
+    if or_null:
+        table = table.union(df.sparkSession.range(1).select(F.lit(-1), F.lit(-1)))
+    null, hashed = F.col(key).isNull(), F.xxhash64(key)
+    return df.join(
+        F.broadcast(table), (F.when(null, -1).otherwise(slot(hashed)) == F.col(name))
+        & (null | (F.col(bits).bitwiseAND(bit(hashed)) != 0)), "left_semi")
+
+
 def id_lists(packed: list[bytes]) -> pa.ListArray:
     """Arrow lists of integers from their little-endian 32-bit forms."""
     ends = np.cumsum([0, *(len(x) // 4 for x in packed)])
