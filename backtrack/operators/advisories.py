@@ -6,17 +6,17 @@ next; a request line '<branch>: MANUAL: [might need ]backport[ of] <hash> ' asks
 
 Within a report the current advisory is a running ``last`` over the report's lines,
 computed in bounded buckets of lines. The carry-in from earlier reports comes from a table
-with one row per report (its last header), so the only global ordering runs over reports,
-not over lines.
+with one row per report (its last header), ordered within ranges of reports and then range
+by range.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backtrack.functions.patterns import ADVISORY_HEADER, BACKPORT_REQUEST, extract
-from backtrack.functions.running import running_last
+from backtrack.functions.running import RANGE, running_last
 from backtrack.operators.digests import distinct_lines
 
 
@@ -28,29 +28,25 @@ def report_last_refs(lines: DataFrame) -> DataFrame:
         F.min("doc_seq").alias("doc_seq"),
         F.max(F.when(ref.isNotNull(), F.struct(F.col("line_no"), ref.alias("r")))).alias("_last"),
     )
-    earlier = Window.orderBy("doc_seq", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    return docs.select(
-        "doc_id", "doc_seq", F.col("_last.r").alias("last_ref"),
-        F.last(F.col("_last.r"), True).over(earlier).alias("carry_in"),
-    )
+    docs = docs.select("doc_id", "doc_seq", F.col("_last.r").alias("last_ref"))
+    return running_last(docs, [], "doc_seq", "last_ref", "carry_in", RANGE, before=True)
 
 
-def advisory_lines_with_ref(lines: DataFrame, carry_in: str | None = None) -> DataFrame:
+def advisory_lines_with_ref(lines: DataFrame) -> DataFrame:
     """Every line with ``ref`` (the advisory current at it) and ``header`` (its own ref
-    when it is a header line). ``carry_in`` is the advisory current before the first
-    line, for a stream that continues an earlier one."""
+    when it is a header line)."""
     clean = distinct_lines(lines)
     header = extract("line", ADVISORY_HEADER)
     within = running_last(clean.withColumn("header", header), ["doc_id"], "line_no", "header", "_in")
     carry = report_last_refs(clean).select("doc_id", "carry_in")
-    ref = F.coalesce("_in", "carry_in", F.lit(carry_in).cast("string"))
+    ref = F.coalesce("_in", "carry_in")
     return within.join(carry, "doc_id", "left").withColumn("ref", ref).drop("_in", "carry_in")
 
 
-def backport_requests(lines: DataFrame, carry_in: str | None = None) -> DataFrame:
+def backport_requests(lines: DataFrame) -> DataFrame:
     """``(doc_id, doc_seq, line_no, branch, sha, potential, ref)`` per request line; ref
     is NULL when no header precedes it anywhere in the stream."""
-    t = advisory_lines_with_ref(lines, carry_in).filter(F.col("header").isNull() & F.col("line").rlike(BACKPORT_REQUEST))
+    t = advisory_lines_with_ref(lines).filter(F.col("header").isNull() & F.col("line").rlike(BACKPORT_REQUEST))
     return t.select(
         "doc_id",
         "doc_seq",
@@ -68,10 +64,3 @@ def advisory_refs(lines: DataFrame) -> DataFrame:
     return t.groupBy(F.col("header").alias("ref")).agg(F.min(F.struct("doc_seq", "line_no")).alias("_f")).select(
         "ref", F.col("_f.doc_seq").alias("doc_seq"), F.col("_f.line_no").alias("line_no")
     )
-
-
-def last_advisory(lines: DataFrame) -> str | None:
-    """The advisory current after the last line (one value to the Spark driver)."""
-    ref = extract("line", ADVISORY_HEADER)
-    row = lines.filter(ref.isNotNull()).agg(F.max(F.struct("doc_seq", "doc_id", "line_no", ref.alias("r"))).alias("m")).first()
-    return None if row is None or row.m is None else row.m.r

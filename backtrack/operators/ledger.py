@@ -16,8 +16,6 @@ from backtrack.sources.store import materialize
 
 FIX_COLUMNS = ["id", "sha", "branch", "subsys", "via", "done", "created", "updated"]
 CVE_COLUMNS = ["id", "sha", "branch", "kver", "ref", "potential", "fixed_by", "created", "updated"]
-#: Columns of the fix ledger whose values every stored version lists.
-DIMENSIONS = ("sha", "branch", "via", "subsys")
 KEY = ["sha", "branch"]
 
 
@@ -117,13 +115,6 @@ def record_cve_fix(cve: DataFrame, resolutions: DataFrame, now=None) -> DataFram
     )
 
 
-def dimension_values(fixes: DataFrame, *columns: str) -> DataFrame:
-    """``(dimension, value)``: the values in use in ``columns``, by default those of all four
-    dimensions of the fix ledger."""
-    named = [F.struct(F.lit(c).alias("dimension"), F.col(c).alias("value")) for c in columns or DIMENSIONS]
-    return fixes.select(F.inline(F.array(*named))).filter(F.col("value").isNotNull()).distinct()
-
-
 def prune_fixes(ledger: DataFrame, evidence: DataFrame):
     """Delete fixes found in ``evidence(branch, sha, reason)``; returns ``(ledger, dropped)``."""
     keys = evidence.select("branch", "sha").distinct()
@@ -147,11 +138,11 @@ def drop_orphans(before: DataFrame, after: DataFrame) -> DataFrame:
     return out
 
 
-def cascade_delete(ledger: DataFrame, column: str, values: list[str]) -> DataFrame:
-    """Delete every fix whose ``column`` is one of ``values``; NULLs stay."""
-    if column not in ("branch", "subsys", "via", "sha"):
+def cascade_delete(ledger: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """Delete every fix whose ``column`` is in the one column of ``values``; NULLs stay."""
+    if column not in ("branch", "subsys", "via", "sha", "ref", "fixed_by"):
         raise ValueError(f"cannot cascade on {column!r}")
-    gone = ledger.sparkSession.createDataFrame([(v,) for v in values], f"{column} STRING")
+    gone = values.toDF(column)
     return ledger.join(gone, column, "left_anti").select(*ledger.columns)
 
 

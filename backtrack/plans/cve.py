@@ -2,32 +2,33 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from backtrack.functions.patterns import days_between, now_lit
 from backtrack.operators import ledger as ops, trees
-from backtrack.sources.store import LedgerStore, new_run_dir, newest_fixes
+from backtrack.operators.stored import CVE_NAMES, names_in, newest_ledger, write_ledger
+from backtrack.plans.imports import write_advisory_import
+from backtrack.plans.review import ledger_without
+from backtrack.sources.store import LedgerStore, new_run_dir
 from backtrack.sources.tables import Tables
 
 
-def write_resolutions(spark: SparkSession, cve: DataFrame, resolutions: DataFrame, now=None,
-                      store_dir: str | None = None) -> LedgerStore:
-    """Record resolutions and write the new CVE ledger version. Every recorded hash is
-    registered as a product commit, even one for an unknown fix id."""
-    res = resolutions.dropDuplicates(["seq"])
-    updated = ops.record_cve_fix(cve, res, now)
-    product = res.select(F.col("fixed_by").alias("sha")).distinct().withColumn("upstream", F.lit(False))
-    upstream = cve.select("sha").distinct().withColumn("upstream", F.lit(True))
-    store = LedgerStore(spark, store_dir or new_run_dir(spark, "cve-ledger"))
-    store.write({"fixes": updated, "dim_sha": upstream.unionByName(product)})
-    return store
+def write_resolutions(spark: SparkSession, root: str, now=None, store_dir: str | None = None) -> LedgerStore:
+    """Record resolutions in the newest CVE ledger and write the next version. Every recorded
+    hash is listed as a product commit, even one for an unknown fix id."""
+    t = Tables(spark, root)
+    ledger = newest_ledger(spark, store_dir, lambda: t.cve_ledger, CVE_NAMES)
+    res = t.cve_resolutions.dropDuplicates(["seq"])
+    seen = names_in(res.select("fixed_by", F.col("seq").alias("doc_seq"), F.lit(0).alias("line_no")), {"products": "fixed_by"})
+    return write_ledger(spark, store_dir, replace(ledger.add_names(seen), fixes=ops.record_cve_fix(ledger.fixes, res, now)))
 
 
 def record_cve_resolutions(spark: SparkSession, root: str, now=None, store_dir: str | None = None) -> DataFrame:
     """Link CVE fixes to their latest recorded product commit."""
-    t = Tables(spark, root)
-    return write_resolutions(spark, newest_fixes(spark, store_dir, t.cve_ledger), t.cve_resolutions, now, store_dir).read("fixes")
+    return write_resolutions(spark, root, now, store_dir).read("fixes")
 
 
 def candidates(cve: DataFrame) -> DataFrame:
@@ -64,9 +65,47 @@ def worklist(cve: DataFrame) -> DataFrame:
 
 def cve_worklist(spark: SparkSession, root: str, now=None, store_dir: str | None = None) -> DataFrame:
     """Record resolutions, then list open CVE fixes with a reusable backport."""
+    return worklist(write_resolutions(spark, root, now, store_dir).read("fixes"))
+
+
+def cve_refresh(spark: SparkSession, root: str, now=None, store_dir: str | None = None) -> DataFrame:
+    """Import all advisory reports, record all resolutions, and list the CVE fixes still open
+    with a reusable backport. Both jobs write a version of the same ledger."""
+    store_dir = store_dir or new_run_dir(spark, "ledger")
+    write_advisory_import(spark, root, now, store_dir)
+    return worklist(write_resolutions(spark, root, now, store_dir).read("fixes"))
+
+
+def cascade_delete_cve(spark: SparkSession, root: str, branch: tuple[str, ...] = (), ref: tuple[str, ...] = (),
+                       sha: tuple[str, ...] = (), fixed_by: DataFrame | tuple[str, ...] = (),
+                       store_dir: str | None = None) -> DataFrame:
+    """Delete the named branches, references, upstream and product commits, and every CVE fix
+    that has one of them in that column. Fixes of a deleted product commit go, too. Long lists
+    may be DataFrames of one column."""
+    ledger = newest_ledger(spark, store_dir, lambda: Tables(spark, root).cve_ledger, CVE_NAMES)
+    for column, values in (("branch", branch), ("ref", ref), ("sha", sha), ("fixed_by", fixed_by)):
+        if isinstance(values, tuple):
+            values = spark.createDataFrame([(v,) for v in values], "name STRING")
+        ledger = ledger_without(ledger, column, values.toDF("name"))
+    return write_ledger(spark, store_dir, ledger).read("fixes")
+
+
+def drop_retired_branches(spark: SparkSession, root: str) -> DataFrame:
+    """Delete branch core-11.4 from the CVE ledger, and all product commits made on branch next."""
+    made = Tables(spark, root).cve_ledger.filter("branch = 'next' AND fixed_by IS NOT NULL").select("fixed_by").distinct()
+    return cascade_delete_cve(spark, root, branch=("core-11.4",), fixed_by=made)
+
+
+def ledger_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Fixes that the CVE ledger tracks on the same branch, too, and whether one ledger is
+    finished with them while the other waits. Hashes are compared by 12 digits."""
     t = Tables(spark, root)
-    ledger = write_resolutions(spark, newest_fixes(spark, store_dir, t.cve_ledger), t.cve_resolutions, now, store_dir).read("fixes")
-    return worklist(ledger)
+    cve = t.cve_ledger.select("branch", F.substring("sha", 1, 12).alias("key"), "ref", "fixed_by")
+    both = t.fix_ledger.select("id", "branch", "sha", "done", F.substring("sha", 1, 12).alias("key")).join(cve, ["branch", "key"])
+    found = both.groupBy("id", "branch", "sha", "done").agg(
+        F.sort_array(F.collect_set("ref")).alias("refs"), F.sort_array(F.collect_set("fixed_by")).alias("fixed_by"),
+        F.count(F.when(F.col("fixed_by").isNull(), 1)).alias("cve_open"))
+    return found.withColumn("mismatch", F.col("done") == (F.col("cve_open") > 0))
 
 
 def expand_cve_fixes(spark: SparkSession, root: str) -> DataFrame:

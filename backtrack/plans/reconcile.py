@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backtrack.operators import ledger as ops, trees
 from backtrack.operators.commits import fix_edges, resolve_prefixes
-from backtrack.sources.store import LedgerStore, materialize, new_run_dir, newest_dimensions, newest_fixes
+from backtrack.operators.stored import FIX_NAMES, newest_ledger, write_ledger
+from backtrack.sources.store import LedgerStore, materialize
 from backtrack.sources.tables import Tables
 
 
@@ -19,33 +22,36 @@ def prune(fix_ledger: DataFrame, tree: DataFrame):
     return kept, dropped, ops.drop_orphans(fix_ledger, kept)
 
 
-def write_prune(spark: SparkSession, fix_ledger: DataFrame, tree: DataFrame, store_dir: str | None = None):
-    kept, dropped, orphans = prune(fix_ledger, tree)
-    store = LedgerStore(spark, store_dir or new_run_dir(spark, "fix-ledger"))
-    # Subsystems are never dropped, also those that had no fix before.
-    subsystems = ops.dimension_values(fix_ledger, "subsys").unionByName(
-        newest_dimensions(spark, store_dir).filter("dimension = 'subsys'"))
-    dims = {"dimensions": ops.dimension_values(kept).unionByName(subsystems).distinct()}
-    store.write({"fixes": kept, "pruned": dropped, "orphans": orphans, **dims})
-    return store
+def write_prune(spark: SparkSession, root: str, store_dir: str | None = None, step: str | None = None) -> LedgerStore:
+    """Prune the newest ledger and write the next version. Hashes, vias and branches that no
+    fix uses any more go with their fixes; subsystems are never dropped."""
+    t = Tables(spark, root)
+    ledger = newest_ledger(spark, store_dir, lambda: t.fix_ledger, FIX_NAMES)
+    kept, dropped, orphans = prune(ledger.fixes, t.tree_lines)
+    ledger = replace(ledger, fixes=kept)
+    used = ledger.used_names().withColumn("used", F.lit(True))
+    names = ledger.names.join(used, ["dimension", "name"], "left").filter("used OR dimension = 'subsys'").drop("used")
+    return write_ledger(spark, store_dir, replace(ledger, names=names), step=step, reports={"pruned": dropped, "orphans": orphans})
 
 
 def prune_ledger(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
     """Delete fixes their own branch already carries as a patch or has blacklisted."""
-    t = Tables(spark, root)
-    return write_prune(spark, newest_fixes(spark, store_dir, t.fix_ledger), t.tree_lines, store_dir).read("fixes")
+    return write_prune(spark, root, store_dir).read("fixes")
+
+
+def newest_fixes(spark: SparkSession, root: str, store_dir: str | None) -> DataFrame:
+    store = LedgerStore(spark, store_dir) if store_dir else None
+    return store.read("fixes") if store and store.latest() else Tables(spark, root).fix_ledger
 
 
 def pruned_fixes(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
-    """Audit of pruning: each deleted fix with the file that justified it."""
-    t = Tables(spark, root)
-    return write_prune(spark, newest_fixes(spark, store_dir, t.fix_ledger), t.tree_lines, store_dir).read("pruned")
+    """What pruning would delete: each fix with the file that justifies it. The ledger stays as it is."""
+    return prune(newest_fixes(spark, root, store_dir), Tables(spark, root).tree_lines)[1]
 
 
 def orphan_counts(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
-    """How many hashes, vias and branches pruning leaves unused."""
-    t = Tables(spark, root)
-    return write_prune(spark, newest_fixes(spark, store_dir, t.fix_ledger), t.tree_lines, store_dir).read("orphans")
+    """How many hashes, vias and branches pruning would leave unused. The ledger stays as it is."""
+    return prune(newest_fixes(spark, root, store_dir), Tables(spark, root).tree_lines)[2]
 
 
 def grep_tree(
@@ -144,3 +150,19 @@ def fixes_of_blacklisted(spark: SparkSession, root: str) -> DataFrame:
         .join(bl, ["branch", "k12"], "left_semi")
         .select("id", "branch", "sha", F.col("fixed_sha").alias("fixes_sha"))
     )
+
+
+def reusable_patches(spark: SparkSession, root: str) -> DataFrame:
+    """For each open fix that its branch lacks, the patch another branch has for the same
+    commit: of the branch with the lowest version, and how many branches have one."""
+    t = Tables(spark, root)
+    evidence = trees.handled_evidence(t.tree_lines)
+    open_ = ops.prune_fixes(t.fix_ledger.filter(~F.col("done")), evidence)[0].select("id", "branch", "sha")
+    versions = trees.branch_versions(t.tree_lines).select("branch", "kver")
+    patches = trees.patch_refs(t.tree_lines).groupBy("sha", "branch").agg(F.max("path").alias("path")).join(
+        versions, "branch", "left")
+    # An open fix's own branch has no such patch, so all branches of a commit are other ones.
+    best = patches.groupBy("sha").agg(F.count(F.lit(1)).alias("branches"), F.min(F.struct(
+        F.col("kver").isNull().alias("unknown"), "kver", F.col("branch").alias("from_branch"), "path")).alias("b"))
+    return open_.join(best, "sha").select(
+        "id", "branch", "sha", "branches", "b.from_branch", F.col("b.kver").alias("from_kver"), "b.path")

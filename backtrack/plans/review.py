@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backtrack.functions.patterns import days_between, hours_between, is_no, is_yes, now_lit
 from backtrack.operators import ledger as ops
-from backtrack.sources.store import LedgerStore, new_run_dir, newest_dimensions, newest_fixes
+from backtrack.operators.stored import FIX_NAMES, Ledger, newest_ledger, write_ledger
+from backtrack.sources.store import LedgerStore
 from backtrack.sources.tables import Tables
 
 
@@ -16,14 +19,17 @@ def distinct_decisions(decisions: DataFrame) -> DataFrame:
     return decisions.dropDuplicates(["seq"])
 
 
+def write_review(spark: SparkSession, root: str, now=None, store_dir: str | None = None, step: str | None = None) -> LedgerStore:
+    """Apply all answers to the newest ledger and write the next version."""
+    t = Tables(spark, root)
+    ledger = newest_ledger(spark, store_dir, lambda: t.fix_ledger, FIX_NAMES)
+    fixes = ops.mark_done(ledger.fixes, distinct_decisions(t.review_decisions), now)
+    return write_ledger(spark, store_dir, replace(ledger, fixes=fixes), step=step)
+
+
 def apply_review_decisions(spark: SparkSession, root: str, now=None, store_dir: str | None = None) -> DataFrame:
     """Mark fixes done where the reviewer answered 'y', and write the new ledger."""
-    t = Tables(spark, root)
-    updated = ops.mark_done(newest_fixes(spark, store_dir, t.fix_ledger), distinct_decisions(t.review_decisions), now)
-    store = LedgerStore(spark, store_dir or new_run_dir(spark, "fix-ledger"))
-    dims = ops.dimension_values(updated).unionByName(newest_dimensions(spark, store_dir)).distinct()
-    store.write({"fixes": updated, "dimensions": dims})
-    return store.read("fixes")
+    return write_review(spark, root, now, store_dir).read("fixes")
 
 
 def decision_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -76,12 +82,21 @@ def cascade_delete(
     values: tuple[str, ...] = ("core-11.4", "next"),
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Delete the named dimension values and every fix that refers to them."""
-    t = Tables(spark, root)
-    before = newest_fixes(spark, store_dir, t.fix_ledger)
-    reduced = ops.cascade_delete(before, column, list(values))
-    dims = ops.dimension_values(before).unionByName(newest_dimensions(spark, store_dir)).distinct().filter(
-        (F.col("dimension") != column) | ~F.col("value").isin(*values))
-    store = LedgerStore(spark, store_dir or new_run_dir(spark, "fix-ledger"))
-    store.write({"fixes": reduced, "dimensions": dims})
-    return store.read("fixes")
+    """Delete the named subsystems, branches, vias or hashes and every fix that refers to them."""
+    ledger = newest_ledger(spark, store_dir, lambda: Tables(spark, root).fix_ledger, FIX_NAMES)
+    gone = spark.createDataFrame([(v,) for v in values], "name STRING")
+    return write_ledger(spark, store_dir, ledger_without(ledger, column, gone)).read("fixes")
+
+
+def ledger_without(ledger: Ledger, column: str, gone: DataFrame) -> Ledger:
+    """``ledger`` without the names in ``gone(name)`` of ``column`` and the fixes that have them."""
+    dimension = {c: d for d, c in ledger.columns.items()}.get(column)
+    names = ledger.names.join(gone.withColumn("dimension", F.lit(dimension)), ["dimension", "name"], "left_anti")
+    return replace(ledger, fixes=ops.cascade_delete(ledger.fixes, column, gone), names=names.select(*ledger.names.columns))
+
+
+def expand_fixes(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """The fix ledger as people read it, sorted by subsystem and branch: the newest stored
+    version, or the exported ledger if there is none. Without either, it fails."""
+    store = LedgerStore(spark, store_dir) if store_dir else None
+    return ops.expand_fixes(store.read("fixes") if store and store.latest() else Tables(spark, root).fix_ledger, ordered=True)

@@ -14,11 +14,14 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 MARKER = "_committed"
+MARKER_SCHEMA = "version INT, tables ARRAY<STRING>, batch_id BIGINT, step STRING"
+REPORTS = "reports"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -116,33 +119,41 @@ class LedgerStore:
         versions = self.committed_versions()
         return versions[-1] if versions else None
 
-    def write(self, tables: dict[str, DataFrame], batch_id: int | None = None) -> int:
+    def write(self, tables: dict[str, DataFrame], batch_id: int | None = None, step: str | None = None,
+              reports: dict[str, DataFrame] | None = None) -> int:
         """Write all tables as the next version and commit it; returns the version.
 
         ``batch_id`` records which streaming micro-batch produced the version, so a batch
-        replayed after a restart can see that it was already committed.
+        replayed after a restart can see that it was already committed. ``step`` names the
+        step of a longer job that the version completes. ``reports`` tell what the job
+        rejected or removed; they lie beside the tables and are no part of the ledger.
         """
         n = (self.latest() or 0) + 1
         vdir = self._version_dir(n)
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{vdir}/{name}")
+        frames = {**tables, **{f"{REPORTS}/{name}": df for name, df in (reports or {}).items()}}
+        # Small tables side by side; each write is a job of its own.
+        with ThreadPoolExecutor(4) as pool:
+            list(pool.map(lambda x: x[1].write.mode("overwrite").parquet(f"{vdir}/{x[0]}"), frames.items()))
         # Renamed when complete: a marker folder exists as soon as its write begins.
-        self.spark.createDataFrame(
-            [(n, sorted(tables), batch_id)], "version INT, tables ARRAY<STRING>, batch_id BIGINT"
-        ).coalesce(1).write.mode("overwrite").json(f"{vdir}/_marker")
+        self.spark.createDataFrame([(n, sorted(tables), batch_id, step)], MARKER_SCHEMA).coalesce(1).write.mode(
+            "overwrite").json(f"{vdir}/_marker")
         fs, marker, jvm = _fs(self.spark, f"{vdir}/_marker")
         if not fs.rename(marker, jvm.org.apache.hadoop.fs.Path(f"{vdir}/{MARKER}")):
             raise OSError(f"could not commit {vdir}")
         return n
 
+    def _marker(self) -> Row | None:
+        n = self.latest()
+        return None if n is None else self.spark.read.schema(MARKER_SCHEMA).json(f"{self._version_dir(n)}/{MARKER}").first()
+
+    def last_step(self) -> str | None:
+        """The step that the newest version completes, if any."""
+        row = self._marker()
+        return None if row is None else row.step
+
     def last_batch_id(self) -> int | None:
         """The streaming batch that wrote the newest version, if any."""
-        n = self.latest()
-        if n is None:
-            return None
-        row = self.spark.read.schema("version INT, tables ARRAY<STRING>, batch_id BIGINT").json(
-            f"{self._version_dir(n)}/{MARKER}"
-        ).first()
+        row = self._marker()
         return None if row is None else row.batch_id
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
@@ -152,16 +163,6 @@ class LedgerStore:
             raise FileNotFoundError(f"no committed ledger version in {self.root}")
         return self.spark.read.parquet(f"{self._version_dir(n)}/{name}")
 
-
-def newest_fixes(spark: SparkSession, store_dir: str | None, exported: DataFrame) -> DataFrame:
-    """The fixes of the newest version in ``store_dir``, or the exported ones if it has none."""
-    store = LedgerStore(spark, store_dir) if store_dir else None
-    return store.read("fixes") if store and store.latest() else exported
-
-
-def newest_dimensions(spark: SparkSession, store_dir: str | None) -> DataFrame:
-    """``(dimension, value)`` of the newest version in ``store_dir``; empty if it has none."""
-    store = LedgerStore(spark, store_dir) if store_dir else None
-    if store and store.latest():
-        return store.read("dimensions")
-    return spark.createDataFrame([], "dimension STRING, value STRING")
+    def report(self, name: str) -> DataFrame:
+        """What the job of the newest version reported beside the ledger."""
+        return self.read(f"{REPORTS}/{name}")

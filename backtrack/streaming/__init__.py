@@ -1,9 +1,10 @@
 """Structured Streaming versions of the ledger jobs.
 
-Each job reads its input table as a file stream (one micro-batch per file at most, so a
-batch always holds whole reports), keeps its progress in a streaming checkpoint, and
-commits every batch's ledger as one new version of a :class:`LedgerStore`. A version
-records the batch id that wrote it, so a batch replayed after a crash is skipped instead
-of applied twice. Runs use ``availableNow`` triggers: they process what has arrived and
-stop, and the next run resumes from the checkpoint.
+Each job reads its input tables as file streams and keeps its progress in a streaming
+checkpoint. All that has arrived is one micro-batch, so a report is never read in part. Imports
+log every batch and build the ledger from the whole log in report order; jobs whose result
+doesn't depend on the order add each batch to the newest ledger. Every batch's ledger is one new
+version of a :class:`LedgerStore`, and a batch repeated after a crash changes nothing. Runs use
+``availableNow`` triggers: they process what has arrived and stop, and the next run resumes
+from the checkpoint.
 """

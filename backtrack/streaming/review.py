@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backtrack.functions.patterns import is_yes
 from backtrack.operators import ledger as ops
+from backtrack.operators.stored import CVE_NAMES, FIX_NAMES, names_in, newest_ledger, write_ledger
 from backtrack.schemas import CVE_RESOLUTIONS, REVIEW_DECISIONS
-from backtrack.sources.store import LedgerStore, new_run_dir, newest_dimensions, path_exists
+from backtrack.sources.store import LedgerStore, materialize, new_run_dir, path_exists
 from backtrack.sources.tables import Tables
 from backtrack.streaming.common import already_applied, current, run_available, table_stream
 
@@ -26,9 +29,9 @@ def stream_review_decisions(spark: SparkSession, root: str, now=None, run_dir: s
     def apply(batch: DataFrame, batch_id: int) -> None:
         if already_applied(store, batch_id):
             return
-        ledger = current(store, "fixes", start)
-        dims = ops.dimension_values(ledger).unionByName(newest_dimensions(spark, store.root)).distinct()
-        store.write({"fixes": ops.mark_done(ledger, batch.dropDuplicates(["seq"]), now), "dimensions": dims}, batch_id)
+        ledger = newest_ledger(spark, store.root, lambda: start, FIX_NAMES)
+        fixes = ops.mark_done(ledger.fixes, batch.dropDuplicates(["seq"]), now)
+        write_ledger(spark, store.root, replace(ledger, fixes=fixes), batch_id)
 
     writer = table_stream(spark, root, "review_decisions", REVIEW_DECISIONS).writeStream.foreachBatch(apply)
     run_available(writer, f"{run_dir}/checkpoint")
@@ -51,9 +54,13 @@ def stream_cve_resolutions(spark: SparkSession, root: str, now=None, run_dir: st
     def apply(batch: DataFrame, batch_id: int) -> None:
         if already_applied(store, batch_id):
             return
-        ledger = current(store, "fixes", start)
-        changes = batch.select("fix_id", F.col("r.seq").alias("seq"), F.col("r.fixed_by").alias("fixed_by"))
-        store.write({"fixes": ops.record_cve_fix(ledger, changes, now)}, batch_id)
+        ledger = newest_ledger(spark, store.root, lambda: start, CVE_NAMES)
+        changes = materialize(
+            batch.select("fix_id", F.col("r.seq").alias("seq"), F.col("r.fixed_by").alias("fixed_by")), "resolutions")
+        seen = names_in(
+            changes.select("fixed_by", F.col("seq").alias("doc_seq"), F.lit(0).alias("line_no")), {"products": "fixed_by"})
+        fixes = ops.record_cve_fix(ledger.fixes, changes, now)
+        write_ledger(spark, store.root, replace(ledger.add_names(seen), fixes=fixes), batch_id)
 
     writer = latest.writeStream.outputMode("update").foreachBatch(apply)
     run_available(writer, f"{run_dir}/checkpoint")

@@ -4,6 +4,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from backtrack.operators import ledger as ops, trees
+from backtrack.operators.stored import FIX_NAMES, new_ledger
 from backtrack.plans.imports import digest_import
 from backtrack.schemas import FIX_LEDGER, REPORT_LINES, TREE_LINES
 
@@ -38,11 +39,11 @@ def collect_fixes(df):
 @given(reports)
 def test_import_twice_equals_once(spark, docs):
     lines = to_lines(spark, docs)
-    empty = spark.createDataFrame([], FIX_LEDGER)
-    first = digest_import(lines, empty, check=False).ledger
+    empty = new_ledger(spark.createDataFrame([], FIX_LEDGER), FIX_NAMES)
+    first = digest_import(lines, empty, check=False).ledger.fixes
     first_rows = collect_fixes(first)
-    again = digest_import(lines, spark.createDataFrame(first.collect(), FIX_LEDGER), check=False)
-    assert collect_fixes(again.ledger) == first_rows
+    stored = new_ledger(spark.createDataFrame(first.collect(), FIX_LEDGER), FIX_NAMES)
+    assert collect_fixes(digest_import(lines, stored, check=False).ledger.fixes) == first_rows
     ids = [r[0] for r in first_rows]
     assert ids == list(range(1, len(ids) + 1))
     assert len({(r[1], r[2]) for r in first_rows}) == len(first_rows)

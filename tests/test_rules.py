@@ -13,6 +13,7 @@ from backtrack.operators import advisories, digests, graph, trees
 from backtrack.operators.commits import fix_trailers, resolve_prefixes
 from backtrack.operators.ids import assign_ids
 from backtrack.functions.quantiles import exact_median
+from backtrack.operators.stored import FIX_NAMES, new_ledger
 from backtrack.plans.imports import MissingSubject, check_subjects, digest_import
 from backtrack.plans.triage import stable_patch_series
 from backtrack.schemas import COMMIT_LOG, FIX_LEDGER, RELEASE_TAGS, REPORT_LINES, TREE_LINES
@@ -45,7 +46,7 @@ def report(spark, texts, doc="d1", seq=0):
 
 
 def empty_ledger(spark):
-    return spark.createDataFrame([], FIX_LEDGER)
+    return new_ledger(spark.createDataFrame([], FIX_LEDGER), FIX_NAMES)
 
 
 def test_digest_candidates_and_ids(spark):
@@ -53,7 +54,7 @@ def test_digest_candidates_and_ids(spark):
     # the same report delivered twice must not change anything
     lines = lines.unionByName(lines)
     res = digest_import(lines, empty_ledger(spark), now="2027-01-05 00:00:00")
-    got = sorted((r.id, r.sha, r.branch, r.subsys, r.via) for r in res.ledger.collect())
+    got = sorted((r.id, r.sha, r.branch, r.subsys, r.via) for r in res.ledger.fixes.collect())
     assert got == [
         (1, "aaaaaaaaaaaa", "br-0", "net", "Stable-5.10"),
         (2, "aaaaaaaaaaaa", "br-1", "net", None),
@@ -61,8 +62,8 @@ def test_digest_candidates_and_ids(spark):
     ]
     rej = [(r.line_no, r.sha, r.branch, r.via, r.fix_id) for r in res.rejected.collect()]
     assert rej == [(17, "aaaaaaaaaaaa", "br-0", "Stable-5.15", 1)]
-    shas = {r.value for r in res.dimensions["dimensions"].filter("dimension = 'sha'").collect()}
-    assert "cccccccccccc" in shas
+    shas = {r.id: r.name for r in res.ledger.names.filter("dimension = 'shas'").collect()}
+    assert shas == {1: "aaaaaaaaaaaa", 2: "bbbbbbbbbbbb", 3: "cccccccccccc"}
 
 
 def test_digest_anomalies(spark):
@@ -76,6 +77,11 @@ def test_digest_anomalies(spark):
     }
 
 
+def test_a_heading_with_a_candidate_text_is_no_anomaly(spark):
+    lines = report(spark, [DIGEST[0], "==========", "abcdef123456 Considered for next release", "Considered for x"])
+    assert [(r.line_no, r.kind) for r in digests.digest_anomalies(lines).collect()] == [(4, "considered_unmatched")]
+
+
 def test_report_without_subject_fails(spark):
     lines = report(spark, ["Subject: nothing to see", "==========", "aaaaaaaaaaaa x", "  Considered for b"])
     with pytest.raises(MissingSubject):

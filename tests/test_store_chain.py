@@ -2,17 +2,22 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from backtrack.functions.patterns import CONSIDERED
-from backtrack.operators.ledger import dimension_values
-from backtrack.plans import imports, reconcile, review
+from backtrack.operators.stored import FIX_NAMES, new_ledger, write_ledger
+from backtrack.plans import cve, cycle, imports, reconcile, review
 from backtrack.schemas import TABLES
 from backtrack.sources.store import LedgerStore
 from backtrack.sources.tables import read_table
 from backtrack.streaming.common import table_stream
 
 
+def rows(df):
+    return sorted(map(tuple, df.collect()))
+
+
 def ids(df):
     return {r.id for r in df.select("id").collect()}
 
@@ -27,18 +32,60 @@ def test_jobs_continue_from_the_newest_version(spark, data_dir, tmp_path):
     assert pruned <= ids(imports.import_digests(spark, root, store_dir=store))
 
 
-def test_dimension_values_outlive_their_fixes(spark, data_dir, tmp_path):
+def test_every_version_has_the_same_tables_and_keeps_subsystems(spark, data_dir, tmp_path):
     root, store = f"{data_dir}/sf0.001", LedgerStore(spark, str(tmp_path / "ledger"))
-    ledger = read_table(spark, root, "fix_ledger")
+    ledger = new_ledger(read_table(spark, root, "fix_ledger"), FIX_NAMES)
     # a subsystem without any fix, as a digest without candidates leaves it
-    values = dimension_values(ledger).unionByName(
-        spark.createDataFrame([("subsys", "no fixes yet")], "dimension string, value string"))
-    store.write({"fixes": ledger, "dimensions": values})
+    unused = spark.createDataFrame([("subsys", "no fixes yet", None, 1 << 40, 1)],
+                                   "dimension string, name string, kver int, doc_seq long, line_no int")
+    write_ledger(spark, store.root, ledger.add_names(unused))
+    first = store.read("subsys").filter("name = 'no fixes yet'").collect()
     for job in (review.apply_review_decisions, reconcile.prune_ledger, imports.import_digests, review.cascade_delete):
         job(spark, root, store_dir=store.root)
-        assert store.read("dimensions").filter("dimension = 'subsys' AND value = 'no fixes yet'").count() == 1
+        assert store.read("subsys").filter("name = 'no fixes yet'").collect() == first
+        for name in (*FIX_NAMES, "fixes"):
+            assert store.read(name).count() >= 0
     assert store.latest() == 5
-    assert not store.read("dimensions").filter("dimension = 'branch' AND value = 'next'").count()
+    assert not store.read("branch").filter("name = 'next'").count()
+
+
+def test_asking_for_a_report_leaves_the_ledger_alone(spark, data_dir, tmp_path):
+    root, store = f"{data_dir}/sf0.001", LedgerStore(spark, str(tmp_path / "ledger"))
+    imports.import_digests(spark, root, store_dir=store.root)
+    for report in (imports.digest_rejects, reconcile.pruned_fixes, reconcile.orphan_counts):
+        assert report(spark, root, store_dir=store.root).count()
+    assert store.latest() == 1
+
+
+def test_an_advisory_import_keeps_recorded_resolutions(spark, data_dir, tmp_path):
+    root, store = f"{data_dir}/sf0.01", str(tmp_path / "ledger")
+    resolved = cve.record_cve_resolutions(spark, root, store_dir=store).filter("fixed_by IS NOT NULL").count()
+    again = imports.import_advisories(spark, root, store_dir=store)
+    assert again.filter("fixed_by IS NOT NULL").count() == resolved
+    products = LedgerStore(spark, store).read("products").count()
+    assert products >= again.select("fixed_by").distinct().count() - 1
+
+
+def test_a_stopped_work_cycle_goes_on_after_its_last_job(spark, data_dir, tmp_path, monkeypatch):
+    root = f"{data_dir}/sf0.001"
+    whole = rows(cycle.ledger_work_cycle(spark, root, store_dir=str(tmp_path / "whole")))
+    single = str(tmp_path / "single")
+    imports.import_digests(spark, root, store_dir=single)
+    review.apply_review_decisions(spark, root, store_dir=single)
+    reconcile.prune_ledger(spark, root, store_dir=single)
+    assert rows(imports.import_digests(spark, root, store_dir=single)) == whole
+    for job, done in (("write_review", 1), ("write_prune", 2)):
+        store = LedgerStore(spark, str(tmp_path / job))
+        with monkeypatch.context() as patch:
+            patch.setattr(cycle, job, None)
+            with pytest.raises(TypeError):
+                cycle.ledger_work_cycle(spark, root, store_dir=store.root)
+        assert store.latest() == done
+        for _ in range(2):  # a finished round isn't run again
+            assert rows(cycle.ledger_work_cycle(spark, root, store_dir=store.root)) == whole
+            assert store.latest() == 4
+    cycle.ledger_work_cycle(spark, root, store_dir=store.root, cycle="next")
+    assert store.latest() == 8
 
 
 def test_stream_reads_a_table_stored_as_a_folder(spark, data_dir, tmp_path):
