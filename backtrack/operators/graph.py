@@ -179,3 +179,37 @@ def transitive_closure(edges: DataFrame, ends: DataFrame | None = None) -> DataF
             if len(parts) > COMPACT_AFTER:
                 parts = [write(_union(parts))]
         return materialize(_union(parts), "closure")
+
+
+def skipping_edges(edges: DataFrame, write: Writer) -> DataFrame:
+    """``edges(src, dst)`` and jumps over 2, 4, 8, ... steps along one chosen edge per node.
+
+    A long chain is then walked in a few rounds. Nodes that lead on are chosen before ends.
+    Cycles are no matter: no jump is longer than the number of chosen edges.
+    """
+    on = edges.select(F.col("src").alias("dst")).distinct().withColumn("on", F.lit(0))
+    chosen = write(edges.join(on, "dst", "left").groupBy("src").agg(
+        F.min_by("dst", F.struct(F.coalesce("on", F.lit(1)), "dst")).alias("dst")))
+    levels, cur = [edges], chosen
+    for _ in range(chosen.count().bit_length()):
+        cur = write(cur.join(cur.select(F.col("src").alias("dst"), F.col("dst").alias("far")), "dst").select(
+            "src", F.col("far").alias("dst")))
+        if cur.isEmpty():
+            break
+        levels.append(cur)
+    return write(_union(levels).distinct())
+
+
+def reachable(seeds: DataFrame, edges: DataFrame, write: Writer) -> DataFrame:
+    """``(label, node)``: every node that is a seed of the label or that ``edges(src, dst)`` lead
+    to from one, however long the way. ``seeds`` has label and node."""
+    steps = skipping_edges(write(edges.select("src", "dst").distinct()), write)
+    new = write(seeds.select("label", "node").distinct())
+    parts = [new]
+    while not new.isEmpty():
+        ahead = new.join(steps, new["node"] == steps["src"]).select("label", F.col("dst").alias("node")).distinct()
+        new = write(ahead.join(_union(parts), ["label", "node"], "left_anti"))
+        parts.append(new)
+        if len(parts) > COMPACT_AFTER:
+            parts = [write(_union(parts))]
+    return write(_union(parts))
