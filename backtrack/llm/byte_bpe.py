@@ -28,7 +28,7 @@ from backtrack.sources.store import materialize
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A chunk ends with the document that brings it to so many characters.
-CHUNK_CHARS = 32_000_000
+CHUNK_CHARS = 24_000_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:

@@ -6,7 +6,8 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from backtrack.sources.store import materialize
@@ -30,24 +31,37 @@ def lower_ascii(text: Column) -> Column:
 
 
 def numbered(df: DataFrame) -> tuple[DataFrame, str]:
-    """``df`` written once with a number for each row, and the name of that column.
+    """``df`` with a number for each row, and the name of that column.
 
-    The numbers identify rows even where ids are null or repeated. They are stored, as a
-    recomputed task might number its rows differently.
+    The numbers identify rows even where ids are null or repeated, and never change: they are
+    the places of rows in the Parquet files that ``df`` reads. What isn't read straight from
+    such files is written once with its numbers.
     """
-    row = unused(df, "row_number")
-    return materialize(df.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
+    row, path = unused(df, "row_number"), unused(df, "file_path")
+    try:
+        placed = df.withColumns({path: F.col("_metadata.file_path"), row: F.col("_metadata.row_index")})
+    except AnalysisException:
+        return materialize(df.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
+    files = materialize(placed.select(path).distinct().withColumn("nth", F.row_number().over(Window.orderBy(path))), "files")
+    files = files.select(F.col(path).alias(path + "_"), F.col("nth").alias(path + "nth"))
+    # One short row for each file.
+    found = placed.join(F.broadcast(files), F.col(path) == F.col(path + "_"))
+    return found.withColumn(row, F.col(path + "nth").cast("long") * (1 << 36) + F.col(row)).select(*df.columns, row), row
 
 
-def probable(df: DataFrame, key: str, wanted: DataFrame, or_null: bool = False) -> DataFrame:
+#: Blocks of 64 bits in the filters that choose rows.
+BLOCKS = 1 << 18
+
+
+def probable(df: DataFrame, key: str, wanted: DataFrame, or_null: bool = False, how: str = "left_semi") -> DataFrame:
     """The rows of ``df`` whose ``key`` is in the one column of ``wanted``, and a few others.
 
-    A Bloom filter of 4 million bits decides, so what is sent to every task never grows. The more
-    keys are wanted, the more other rows pass; a join afterwards makes it exact. ``or_null``
-    lets null keys pass.
+    A hashed bitmap of at most 16 million bits decides, so what is sent to every task never grows.
+    The more keys are wanted, the more other rows pass; a join afterwards makes it exact.
+    ``or_null`` lets null keys pass. With ``how='left_anti'``, the rows that aren't chosen.
     """
-    slot = lambda h: F.pmod(h, F.lit(1 << 16))
-    bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(h, 16), F.lit(64)).cast("int"))
+    slot = lambda h: F.pmod(h, F.lit(BLOCKS))
+    bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(h, 18), F.lit(64)).cast("int"))
     hashed = F.xxhash64(wanted.columns[0])
     name, bits = unused(df, "slot"), unused(df, "bits")
     table = wanted.dropna().select(slot(hashed).alias(name), bit(hashed).alias(bits)).groupBy(name).agg(
@@ -57,7 +71,16 @@ def probable(df: DataFrame, key: str, wanted: DataFrame, or_null: bool = False)
     null, hashed = F.col(key).isNull(), F.xxhash64(key)
     return df.join(
         F.broadcast(table), (F.when(null, -1).otherwise(slot(hashed)) == F.col(name))
-        & (null | (F.col(bits).bitwiseAND(bit(hashed)) != 0)), "left_semi")
+        & (null | (F.col(bits).bitwiseAND(bit(hashed)) != 0)), how)
+
+
+def without(df: DataFrame, row: str, gone: DataFrame) -> DataFrame:
+    """``df`` without the rows whose number ``row`` is in ``gone``, a written table of that column.
+
+    Only rows that may be in it are shuffled; the others stay where they are.
+    """
+    checked = probable(df, row, gone).join(gone, row, "left_anti")
+    return probable(df, row, gone, how="left_anti").unionByName(checked.select(*df.columns))
 
 
 def id_lists(packed: list[bytes]) -> pa.ListArray:

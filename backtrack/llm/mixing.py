@@ -53,21 +53,23 @@ def _rank(id_col: str, seed: int, gain: Column) -> list[Column]:
 
 
 def mix(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", source_col: str = "source",
-        text_col: str = "text", importance_col: str | None = None, most: float = 3.0, seed: int = 17) -> DataFrame:
+        text_col: str = "text", importance: Column | None = None, most: float = 3.0, seed: int = 17) -> DataFrame:
     """``docs`` with size, source_size, target (of its source) and copies, the times it is taken.
 
     ``weights`` has one row (source, weight) for each source, null among them; a source
     without a weight gives nothing. All sources together give as many words as they have.
-    ``importance_col`` multiplies a document's odds of inclusion in the sampled part (null
-    or nothing positive counts as 1). A last document, the one nearest in size to what is
-    missing, closes the gap to the target. Empty texts have size 0 and may have copies.
+    ``importance`` multiplies a document's odds of inclusion in the sampled part (null
+    or nothing positive counts as 1); by default longer texts have up to three times the odds.
+    Documents are ranked in bins, which stay even if the odds differ by small factors. A last
+    document, the one nearest in size to what is missing, closes the gap to the target. Empty texts have size 0 and may have copies.
     Rows that repeat an id are taken alike. Results depend on ids and ``seed`` alone. New
     columns replace those of the same name.
     """
-    given = F.col(importance_col).cast("double") if importance_col else F.lit(1.0)
+    words = count_words(F.col(text_col))
+    given = F.least(F.lit(3.0), 1 + words / 500) if importance is None else importance.cast("double")
     gain = F.when(given > 0, given).otherwise(1.0)
     sized = materialize(
-        docs.select(F.col(source_col).alias("source"), count_words(F.col(text_col)).alias("size"),
+        docs.select(F.col(source_col).alias("source"), words.alias("size"),
                     *_rank(id_col, seed, gain)), "mix-sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))
     named = weights.select(F.col("source").alias("named"), "weight")
@@ -80,23 +82,22 @@ def mix(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", source_col:
         "mix-targets")
     cuts = materialize(_cuts(sized, sources), "mix-cuts")
 
-    own = [unused(docs, f"mix_{x}") for x in ("source", "rank", "tie")]
-    cuts = cuts.withColumnRenamed("source", own[0])
     rank, tie = _rank(id_col, seed, gain)
-    at = F.struct(F.col(own[1]).alias("rank"), F.col(own[2]).alias("tie"))
+    at = F.struct("rank", "tie")
     taken = F.coalesce(at <= F.col("cut"), F.lit(False)) | F.coalesce(at == F.col("last"), F.lit(False))
     new = ["size", "source_size", "target", "copies"]
     kept = [c for c in docs.columns if c.lower() not in new]
-    out = docs.select(*kept, count_words(F.col(text_col)).alias("size"), rank.alias(own[1]), tie.alias(own[2]))
-    key = F.col(source_col).eqNullSafe(F.col(own[0]))
-    return out.join(cuts, key).withColumn("copies", F.col("whole") + taken.cast("int")).select(*kept, *new)
+    # The documents' columns travel in a struct, where their names can't clash with others.
+    out = docs.select(F.struct(*kept).alias("document"), F.col(source_col).alias("of"), words.alias("size"), rank, tie)
+    return out.join(cuts, F.col("of").eqNullSafe(F.col("source"))).select(
+        "document.*", "size", "source_size", "target", (F.col("whole") + taken.cast("int")).alias("copies"))
 
 
 def repeat_documents(docs: DataFrame, weights: DataFrame, **options: object) -> DataFrame:
     """``docs`` with each row as often as the mix takes it; options are those of :func:`mix`."""
-    taken = mix(docs.select(F.struct("*").alias("document"), "*"), weights, **options)
-    return taken.where("copies > 0").select(
-        "document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
+    whole = unused(docs, "document")
+    taken = mix(docs.withColumn(whole, F.struct("*")), weights, **options)
+    return taken.where("copies > 0").select(whole, F.explode(F.sequence(F.lit(1), "copies"))).select(f"{whole}.*")
 
 
 def _cuts(sized: DataFrame, sources: DataFrame) -> DataFrame:

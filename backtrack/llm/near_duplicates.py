@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from backtrack.llm.common import numbered, pack, read, unpack
+from backtrack.llm.common import numbered, pack, probable, read, unpack, without
 from backtrack.llm.components import components
 from backtrack.llm.prefix_tree import SetTree
 from backtrack.llm.word_hashes import mix, word_hashes
 from backtrack.sources.store import materialize
 
 #: Texts are cut into n-grams in blocks of about so many bytes.
-BLOCK = 1 << 22
+BLOCK = 1 << 23
 #: Bytes of text whose n-grams one task counts.
 COUNT_BYTES = 1 << 25
 #: Sets, and their members together, that one task puts into a tree; larger groups are split.
@@ -92,7 +92,8 @@ def shared_members(texts: DataFrame, n: int) -> DataFrame:
                 facts = [np.array(rows, "i8").tobytes(), pack(sizes), pack(local)] if not part else [None] * 3
                 one, more = x[once[x]], x[(new & ~once)[x]]
                 steps = [pack(np.diff(key[at], prepend=np.uint64(part << 32))) for at in (one, more)]
-                messages.append([part, rows[0], *facts, *steps, pack(owner[one])])
+                if not part or len(x):
+                    messages.append([part, rows[0], *facts, *steps, pack(owner[one])])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x, t) for x, t in zip(zip(*messages, strict=True), types, strict=True)], list(columns))
 
@@ -175,7 +176,8 @@ def similar_rows(texts: DataFrame, n: int, percent: int) -> tuple[DataFrame, Dat
     """
     facts = shared_members(texts, n)
     some = facts.where((F.col("size") > 0) & (F.col("shared") * 100 >= F.col("size") * percent)).select("row")
-    sets = _sets(texts.join(some, "row"), n)
+    # Few texts qualify, so the others aren't shuffled to find out.
+    sets = _sets(probable(texts, "row", some).join(some.hint("merge"), "row"), n)
     copies, sets = _without_copies(sets)
     sets = materialize(sets.join(candidate_groups(sets, percent), "row"), "grouped-sets")
     sizes = _group_sizes(sets)
@@ -273,8 +275,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75, id_col: str
     to. Null and empty texts have no n-grams and are linked with nothing. Rows with null or
     repeated ids are compared like others; among rows without any id it is null.
     """
-    texts, row = numbered(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
-    texts = texts.withColumnRenamed(row, "row")
+    texts, row = numbered(docs)
+    texts = texts.select(F.col(row).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sizes, links = similar_rows(texts.select("row", "text"), n, percent)
     groups = components(links).withColumnRenamed("node", "row")
     ids = materialize(
@@ -286,10 +288,15 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75, id_col: str
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay: the first of each group of near duplicates."""
-    docs, row = numbered(docs)
-    kept = near_duplicates(docs, n, percent, row, text_col).where(F.col("component_id") == F.col(row)).select(row)
-    return docs.join(kept, row, "left_semi").drop(row)
+    """The rows of ``docs`` that stay: one of each group of near duplicates.
+
+    Null and empty texts all stay, whatever their ids.
+    """
+    rows, row = numbered(docs)
+    texts = rows.select(F.col(row).alias("row"), F.col(text_col).alias("text"))
+    groups = components(similar_rows(texts, n, percent)[1])
+    gone = materialize(groups.where("component <> node").select(F.col("node").alias(row)), "near-copies")
+    return without(rows, row, gone).drop(row)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backtrack.llm.common import numbered, read
+from backtrack.llm.common import read
 from backtrack.llm.word_hashes import SPACE, word_hashes
 
 BYTES = np.arange(256)
@@ -169,10 +169,18 @@ def score(docs: DataFrame, field: LineField, id_col: str = "doc_id", text_col: s
 
 
 def good_texts(docs: DataFrame, field: LineField, least: float = 0.3, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text scores ``least`` or more."""
-    docs, row = numbered(docs)
-    good = score(docs, field, row, text_col).where(F.col("score") >= least).select(row)
-    return docs.join(good, row, "left_semi").drop(row)
+    """The rows of ``docs`` whose text scores ``least`` or more, with all their columns.
+
+    Null and empty texts are scored like one empty line; rows that repeat each other stay or
+    go together. Each text is scored as a whole, and rows go through without a shuffle.
+    """
+    at = docs.columns.index(text_col)
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield b.filter(pa.array(score_texts(field, [(t or "").encode() for t in b.column(at).to_pylist()]) >= least))
+
+    return docs.mapInArrow(kept, docs.schema)
 
 
 def fold() -> Column:

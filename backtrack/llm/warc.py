@@ -12,13 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from backtrack.llm.common import read
+from backtrack.llm.common import probable, read
 from backtrack.sources.store import materialize, new_run_dir
 
 #: What records of any version begin with, and the version written here.
 MAGIC, VERSION, END = "WARC/", "1.1\r\n", "\r\n\r\n"
 #: Equal payloads of so many bytes are stored once.
 REVISIT_BYTES = 100
+#: Records in one archive.
+FILE_RECORDS = 20_000
+#: Lengths that a header may give; a record without one of these has an empty body.
+MOST_BYTES = 1 << 50
 SHA256 = "sha256:"
 
 
@@ -42,7 +46,8 @@ def write_warc(pages: DataFrame, path: str) -> None:
     """Write one WARC record for each row of :func:`with_first_pages`, in files below ``path``.
 
     Records have CR LF CR LF after them, which is what Spark's text writer puts between
-    rows, so the archives can go to any file system that Spark writes to.
+    rows, so the archives can go to any file system that Spark writes to. Files are compressed
+    and have at most FILE_RECORDS records, as one task reads each of them.
     """
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     page = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(c.cast("string"), F.lit("")), F.lit(">"))
@@ -56,14 +61,15 @@ def write_warc(pages: DataFrame, path: str) -> None:
         F.when(revisit, line("WARC-Refers-To", page(F.col("refers_to")))).otherwise(""),
         line("Content-Length", F.when(revisit, "0").otherwise(F.col("size").cast("string"))), F.lit("\r\n"))
     pages.select(F.concat(header, F.when(revisit, "").otherwise(F.col("payload"))).alias("value")).write.option(
-        "lineSep", END).text(path)
+        "lineSep", END).option("maxRecordsPerFile", FILE_RECORDS).option("compression", "gzip").text(path)
 
 
 def _chunks(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """What lies between two magic words: file, start (of the magic word before), value.
+    """Places (file, start, nth, header) and values (file, nth, header, value) of all chunks.
 
-    Spark reads the pieces of a file in parallel. The lengths of the chunks, summed up piece
-    by piece, give their places. What precedes the first magic word of a file is left out.
+    A chunk is what follows a magic word, up to the next one; start is where that word begins,
+    below 0 for what precedes the first one of a file. Spark reads the pieces of a file in
+    parallel. The lengths of the chunks, summed up piece by piece, give their places.
     """
     parts = materialize(
         spark.read.option("lineSep", MAGIC).text(path).select(
@@ -77,8 +83,7 @@ def _chunks(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     before = F.sum("total").over(W.partitionBy("file").orderBy("block").rowsBetween(W.unboundedPreceding, -1))
     blocks = blocks.select("file", "block", F.coalesce(before, F.lit(0)).alias("before"))
     return parts.withColumn("upto", within).join(blocks, ["file", "block"]).select(
-        "file", (F.col("before") + F.col("upto") - F.col("size") - len(MAGIC)).alias("start"), "nth", "header",
-        F.col("size").alias("chunk_size")).where("start >= 0"), parts.select("nth", "value")
+        "file", (F.col("before") + F.col("upto") - F.col("size") - len(MAGIC)).alias("start"), "nth", "header"), parts
 
 
 def field(header: Column, name: str) -> Column:
@@ -105,34 +110,43 @@ def reachable(records: DataFrame) -> DataFrame:
     return state.where("reached").select("file", "start")
 
 
+def content_length(header: Column) -> Column:
+    """The length that a header gives, 0 if it has none or one that can't be right."""
+    length = field(header, "Content-Length").try_cast("long")
+    return F.when(length.between(0, MOST_BYTES), length).otherwise(0)
+
+
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the archives below ``path``: file, start, header and payload (text in UTF-8).
+    """The records of the archives below ``path``: file, record, header and payload (text in UTF-8).
 
-    Archives may have any WARC version; the header is without the version line. Magic words
-    inside payloads begin no record. A record cut off at the end of its file is returned as
-    far as it goes. A file without a record at its start has none.
+    ``record`` is a number that no other record has. Archives may have any WARC version, and be
+    compressed as a whole; the header is without the version line. Magic words inside payloads begin no
+    record, whatever follows them. A record cut off at the end of its file is returned as far
+    as it goes. A file without a record at its start has none.
     """
     places, values = _chunks(spark, path)
-    length = F.coalesce(field(F.col("header"), "Content-Length").cast("long"), F.lit(0))
-    end = F.col("start") + len(MAGIC) + F.octet_length("header") + len(END) * 2 + length
-    places = materialize(places.withColumn("next", end), "warc-places")
+    end = F.col("start") + len(MAGIC) + F.octet_length("header") + len(END) * 2 + content_length(F.col("header"))
+    places = materialize(places.withColumn("next", end).drop("header"), "warc-places")
     starts = reachable(places).withColumn("begins", F.lit(True))
     # A chunk that begins no record continues the payload of the last record before it.
-    owner = F.last(F.when(F.col("begins"), F.col("start")), ignorenulls=True).over(W.partitionBy("file").orderBy("start"))
-    chunks = places.join(starts, ["file", "start"], "left").withColumn("record", owner).where("record IS NOT NULL")
-    split = materialize(chunks.select("file", "record", "start", "nth", "begins", "header", "next"), "warc-records")
-    several = split.where("begins IS NULL").select("file", "record").distinct()
-    texts = split.join(values, "nth")
-    body = lambda value: F.substr(value, F.length("header") + len(END) + 1)
-    cut = lambda body: F.regexp_replace(body, r"\r\n\r\n\z", "")
-    whole = texts.join(several, ["file", "record"], "left_anti").select(
-        "file", "record", "header", cut(body(F.col("value"))).alias("payload"))
-    pieces = texts.join(several, ["file", "record"]).groupBy("file", "record").agg(
+    owner = F.last(F.when(F.col("begins"), F.col("nth")), ignorenulls=True).over(W.partitionBy("file").orderBy("start"))
+    chunks = materialize(
+        places.join(starts, ["file", "start"], "left").withColumn("record", owner).select("nth", "start", "record", "begins"), "warc-records")
+    # Only records in several chunks have to be put together; the others stay where they are.
+    several = chunks.where("begins IS NULL").select("record").distinct()
+    split = materialize(
+        chunks.where("record IS NULL").unionByName(chunks.join(several, "record", "left_semi").select(*chunks.columns)),
+        "warc-split-records")
+    cut = F.regexp_replace(F.substr("value", F.length("header") + len(END) + 1), r"\r\n\r\n\z", "")
+    rows = lambda df: df.select("file", F.col("nth").alias("record"), F.regexp_replace(
+        "header", r"\A[^\r\n]*\r\n", "").alias("header"), cut.alias("payload"))
+    maybe = probable(values, "nth", split.select("nth"))
+    pieces = maybe.join(split.where("record IS NOT NULL"), "nth").groupBy("file", "record").agg(
         F.max(F.when(F.col("begins"), F.col("header"))).alias("header"),
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("start", "value"))), lambda x: x.value), MAGIC)
-        .alias("value")).select("file", "record", "header", cut(body(F.col("value"))).alias("payload"))
-    return whole.unionByName(pieces).withColumnRenamed("record", "start").withColumn(
-        "header", F.regexp_replace("header", r"\A[^\r\n]*\r\n", ""))
+        .alias("value")).withColumnRenamed("record", "nth")
+    whole = probable(values, "nth", split.select("nth"), how="left_anti")
+    return rows(whole).unionByName(rows(maybe.join(split.select("nth"), "nth", "left_anti"))).unionByName(rows(pieces))
 
 
 def page_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,7 +161,7 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("own", field(header, "WARC-Record-ID")).withColumn("other", field(header, "WARC-Refers-To"))
         .select(
             id_of("own").alias("page_id"),
-            F.when(revisit, field(header, "X-Payload-Length").cast("long")).otherwise(
+            F.when(revisit, field(header, "X-Payload-Length").try_cast("long")).otherwise(
                 F.octet_length("payload")).cast("long").alias("payload_bytes"),
             F.when(revisit, F.replace(field(header, "WARC-Payload-Digest"), F.lit(SHA256), F.lit(""))).otherwise(
                 F.sha2("payload", 256)).alias("payload_digest"),

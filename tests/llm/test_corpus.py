@@ -55,10 +55,37 @@ def test_archives_of_other_versions(spark, tmp_path):
     payloads = ["abc", "WARC/1.0\r\nWARC/", "d"]
     text = "".join(record.format(v, len(p), p) for v, p in zip(("1.0", "1.1", "0.18"), payloads, strict=True))
     (tmp_path / "old.warc").write_bytes(text.encode())
-    found = sorted(warc.read_warc(spark, str(tmp_path)).collect(), key=lambda r: r.start)
+    found = sorted(warc.read_warc(spark, str(tmp_path)).collect(), key=lambda r: r.record)
     assert [r.payload for r in found] == payloads and all(r.header.startswith("WARC-Type: ") for r in found)
 
 
+def test_impossible_lengths_end_no_record_and_no_walk(spark, tmp_path):
+    # The headers are made up for the test.
+    lengths = ("abc", "-30", "99999999999999999999999", "9000000000000000000", "")
+    false = [f"x WARC/1.1\r\nContent-Length: {n}\r\n\r\n" + "y" * 120 for n in lengths]
+    pages = spark.createDataFrame([(i, None, t, 1) for i, t in enumerate(false)], "page_id BIGINT, url STRING, html STRING, size INT")
+    warc.write_warc(warc.with_first_pages(pages), str(tmp_path / "own"))
+    found = {warc_id(r.header): r.payload for r in warc.read_warc(spark, str(tmp_path / "own")).collect()}
+    assert found == dict(enumerate(false))
+    for i, n in enumerate(lengths):
+        (tmp_path / f"other{i}.warc").write_bytes(f"WARC/1.0\r\nContent-Length: {n}\r\n\r\n\r\n\r\n".encode())
+        assert len(warc.read_warc(spark, str(tmp_path / f"other{i}.warc")).collect()) == 1
+    none = warc.with_first_pages(pages.limit(0))
+    warc.write_warc(none, str(tmp_path / "none"))
+    assert warc.read_warc(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_a_mix_of_documents_with_any_column_names(spark):
+    rows = [(i, "ab"[i % 2], "w " * (i % 9), *"vwxyz") for i in range(40)]
+    docs = spark.createDataFrame(
+        rows, "doc_id INT, source STRING, text STRING, document STRING, last STRING, cut STRING, whole STRING, tie STRING")
+    weights = spark.createDataFrame([("a", 3.0), ("b", 1.0)], "source STRING, weight DOUBLE")
+    taken = {r.doc_id: r for r in mixing.mix(docs, weights).collect()}
+    repeated = mixing.repeat_documents(docs, weights)
+    assert repeated.columns == docs.columns
+    assert sorted(map(tuple, repeated.collect())) == sorted(r for r in rows for _ in range(taken[r[0]].copies))
+
+
 def warc_id(header):
     return int(header.split("Record-ID: <urn:page:")[1].split(">")[0])
 

@@ -6,9 +6,11 @@ from itertools import combinations
 import pytest
 
 from backtrack.llm import near_duplicates
+from backtrack.llm.common import numbered, without
 from backtrack.llm.components import components
 from backtrack.llm.exact_dedup import DigestIndex, drop_duplicates, find_duplicates
 from backtrack.llm.near_duplicates import near_duplicates as near
+from backtrack.sources.store import materialize
 
 SCHEMA = "doc_id BIGINT, text STRING, keep_id STRING, row_number INT"
 
@@ -69,3 +71,19 @@ def test_components_of_a_chain(spark):
     edges = spark.range(1, 40).selectExpr("id AS a", "id - 1 AS b").unionByName(spark.range(50, 52).selectExpr("id AS a", "52 AS b"))
     found = {r.node: r.component for r in components(edges).collect()}
     assert found == {i: 0 for i in range(40)} | {i: 50 for i in (50, 51, 52)}
+
+
+def test_a_batch_that_is_run_again_keeps_the_same_documents(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "a", "", 0), (2, "A", "", 0), (3, "b", "", 0)], SCHEMA)
+    index = DigestIndex(spark, str(tmp_path / "index"), buckets=2)
+    for batch, kept in (("monday", [2, 3]), ("monday", [2, 3]), ("tuesday", [])):
+        assert sorted(r.doc_id for r in drop_duplicates(docs, index, batch=batch).collect()) == kept
+
+
+def test_rows_of_written_files_are_numbered_in_place(spark, tmp_path):
+    spark.range(100).selectExpr("id % 7 AS doc_id", "'x' AS row_number").repartition(5).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    rows, row = numbered(docs)
+    assert rows.columns == [*docs.columns, row] and rows.select(row).distinct().count() == 100
+    gone = materialize(rows.where("doc_id = 3").select(row))
+    assert sorted(r.doc_id for r in without(rows, row, gone).collect()) == sorted(i % 7 for i in range(100) if i % 7 != 3)
