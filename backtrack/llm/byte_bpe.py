@@ -27,7 +27,8 @@ from backtrack.sources.store import materialize
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A chunk ends with the document that brings it to so many characters.
+#: A chunk ends with the document that brings it to so many characters. Tasks need some 15 bytes
+#: of memory for each; larger chunks repeat fewer words on disk.
 CHUNK_CHARS = 24_000_000
 
 
@@ -57,7 +58,8 @@ def _unpack_words(lengths: bytes, text: bytes) -> list[str]:
     return [data[a:b].decode() for a, b in zip([0, *ends], ends, strict=False)]
 
 
-def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text",
+           chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """The token ids of each text: id_col and ids.
 
     They are those of the tiktoken library without special tokens. Null and empty texts
@@ -101,7 +103,7 @@ def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: s
                 ids.append(row)
                 found.append(np.array(list(map(codes.__getitem__, find(text))), "u4"))
                 size += len(text)
-                if size >= CHUNK_CHARS:
+                if size >= chunk_chars:
                     yield rows()
                     chunk, codes, size, ids, found = chunk + 1, _Codes(), 0, [], []
         if ids:

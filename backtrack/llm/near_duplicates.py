@@ -24,9 +24,9 @@ from backtrack.llm.word_hashes import mix, word_hashes
 from backtrack.sources.store import materialize
 
 #: Texts are cut into n-grams in blocks of about so many bytes.
-BLOCK = 1 << 23
+BLOCK = 1 << 22
 #: Bytes of text whose n-grams one task counts.
-COUNT_BYTES = 1 << 25
+COUNT_BYTES = 1 << 24
 #: Sets, and their members together, that one task puts into a tree; larger groups are split.
 TREE_SETS, TREE_MEMBERS = 5_000, 4_000_000
 

@@ -25,7 +25,7 @@ LETTER = UPPER | (BYTES >= 97) & (BYTES <= 122) | (BYTES >= 128)
 SYMBOL = ~(SPACE | DIGIT | LETTER) & (BYTES > 32)
 ORDINARY = np.isin(BYTES, np.frombuffer(b".,;:'\"()-?", "u1"))
 #: Texts are measured in blocks of about so many bytes.
-BLOCK = 1 << 22
+BLOCK = 1 << 20
 
 
 def line_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
