@@ -2,8 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
-
 from backtrack.operators.graph import reachable
 from backtrack.plans.backlog import overview
 from backtrack.plans.imports import import_digests
