@@ -46,28 +46,37 @@ def blacklist_entries(tree: DataFrame) -> DataFrame:
     ).filter(F.col("sha").isNotNull())
 
 
-def handled_evidence(tree: DataFrame) -> DataFrame:
-    """``(branch, sha, reason)``, one row per hash a branch carries or blacklists.
+def file_commits(tree: DataFrame) -> DataFrame:
+    """``(branch, path, sha)``: the upstream commits that each patch file and blacklist names."""
+    return patch_refs(tree).unionByName(blacklist_entries(tree)).select("branch", "path", "sha")
+
+
+def handled(named: DataFrame) -> DataFrame:
+    """``(branch, sha, reason)`` for ``named(branch, path, sha)``, one row per hash of a branch.
 
     reason is 'blacklist.conf' when blacklisted, else the greatest patch path in byte
     order. A max over (priority, path) aggregates map-side per (branch, sha).
     """
-    ev = patch_refs(tree).select("branch", "sha", F.lit(0).alias("_p"), "path").unionByName(
-        blacklist_entries(tree).select("branch", "sha", F.lit(1).alias("_p"), "path")
-    )
-    return ev.groupBy("branch", "sha").agg(F.max(F.struct("_p", "path")).alias("_m")).select(
-        "branch", "sha", F.col("_m.path").alias("reason")
-    )
+    ranked = F.struct((F.col("path") == "blacklist.conf").alias("ruled_out"), "path")
+    return named.groupBy("branch", "sha").agg(F.max(ranked).alias("_m")).select(
+        "branch", "sha", F.col("_m.path").alias("reason"))
+
+
+def handled_evidence(tree: DataFrame) -> DataFrame:
+    """``(branch, sha, reason)``, one row per hash a branch carries or blacklists."""
+    return handled(file_commits(tree))
+
+
+def carried(named: DataFrame) -> DataFrame:
+    """``(branch, sha, patches, blacklisted)`` for ``named(branch, path, sha)``."""
+    ruled_out = F.col("path") == "blacklist.conf"
+    return named.groupBy("branch", "sha").agg(
+        F.countDistinct(F.when(~ruled_out, F.col("path"))).alias("patches"), F.max(ruled_out).alias("blacklisted"))
 
 
 def carried_commits(tree: DataFrame) -> DataFrame:
     """``(branch, sha, patches, blacklisted)`` per hash a branch carries or blacklists."""
-    ev = patch_refs(tree).select("branch", "sha", "path", F.lit(False).alias("_bl")).unionByName(
-        blacklist_entries(tree).select("branch", "sha", F.lit(None).cast("string").alias("path"), F.lit(True).alias("_bl"))
-    )
-    return ev.groupBy("branch", "sha").agg(
-        F.countDistinct("path").alias("patches"), F.max("_bl").alias("blacklisted")
-    )
+    return carried(file_commits(tree))
 
 
 def branch_versions(tree: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from backtrack.functions.patterns import STABLE_DEP
 from backtrack.operators import commits as cops, graph, trees
+from backtrack.operators.release_labels import label_changes, label_history
 from backtrack.sources.store import materialize
 from backtrack.sources.tables import Tables
 
@@ -27,6 +28,12 @@ def containing_tag(spark: SparkSession, root: str) -> DataFrame:
     return graph.containing_tag(t.commit_log, t.release_tags)
 
 
+def release_changes(spark: SparkSession, commits: DataFrame, tags: DataFrame, label_dir: str) -> DataFrame:
+    """Take in a new export of the history; returns the commits that are new or that now have
+    another first release than in the export before."""
+    return label_changes(label_history(spark, commits, tags, label_dir))
+
+
 def commit_generation(spark: SparkSession, root: str) -> DataFrame:
     """Longest distance from a root of history for each commit."""
     return graph.commit_generation(Tables(spark, root).commit_log)

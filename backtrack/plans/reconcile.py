@@ -10,33 +10,47 @@ from pyspark.sql import functions as F
 from backtrack.operators import ledger as ops, trees
 from backtrack.operators.commits import fix_edges, resolve_prefixes
 from backtrack.operators.stored import FIX_NAMES, newest_ledger, write_ledger
+from backtrack.operators.tree_store import carry_changes, take_in_tree
 from backtrack.sources.store import LedgerStore, materialize
 from backtrack.sources.tables import Tables
 
 
-def prune(fix_ledger: DataFrame, tree: DataFrame):
+def prune(fix_ledger: DataFrame, evidence: DataFrame):
     """``(kept, dropped, orphans)`` of pruning against all branches at once."""
     # Written once, as the kept, dropped and orphaned rows all need it.
-    evidence = materialize(trees.handled_evidence(tree), "handled-evidence")
+    evidence = materialize(evidence, "handled-evidence")
     kept, dropped = ops.prune_fixes(fix_ledger, evidence)
     return kept, dropped, ops.drop_orphans(fix_ledger, kept)
 
 
-def write_prune(spark: SparkSession, root: str, store_dir: str | None = None, step: str | None = None) -> LedgerStore:
+def write_prune(spark: SparkSession, root: str, store_dir: str | None = None, step: str | None = None,
+                tree: DataFrame | None = None, tree_dir: str | None = None) -> LedgerStore:
     """Prune the newest ledger and write the next version. Hashes, vias and branches that no
-    fix uses any more go with their fixes; subsystems are never dropped."""
+    fix uses any more go with their fixes; subsystems are never dropped.
+
+    ``tree`` replaces the exported trees. With ``tree_dir``, what their files name is kept
+    there, and only files that changed since the last export are parsed.
+    """
     t = Tables(spark, root)
+    tree = t.tree_lines if tree is None else tree
     ledger = newest_ledger(spark, store_dir, lambda: t.fix_ledger, FIX_NAMES)
-    kept, dropped, orphans = prune(ledger.fixes, t.tree_lines)
+    evidence = trees.handled(take_in_tree(spark, tree, tree_dir).read("commits")) if tree_dir else trees.handled_evidence(tree)
+    kept, dropped, orphans = prune(ledger.fixes, evidence)
     ledger = replace(ledger, fixes=kept)
     used = ledger.used_names().withColumn("used", F.lit(True))
     names = ledger.names.join(used, ["dimension", "name"], "left").filter("used OR dimension = 'subsys'").drop("used")
     return write_ledger(spark, store_dir, replace(ledger, names=names), step=step, reports={"pruned": dropped, "orphans": orphans})
 
 
-def prune_ledger(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+def prune_ledger(spark: SparkSession, root: str, store_dir: str | None = None, tree_dir: str | None = None) -> DataFrame:
     """Delete fixes their own branch already carries as a patch or has blacklisted."""
-    return write_prune(spark, root, store_dir).read("fixes")
+    return write_prune(spark, root, store_dir, tree_dir=tree_dir).read("fixes")
+
+
+def tree_changes(spark: SparkSession, tree: DataFrame, tree_dir: str) -> DataFrame:
+    """Take in a new export of the branches; returns the commits that a branch began or ceased to
+    carry or to blacklist since the export before, or now has in another number of patches."""
+    return carry_changes(take_in_tree(spark, tree, tree_dir))
 
 
 def newest_fixes(spark: SparkSession, root: str, store_dir: str | None) -> DataFrame:
@@ -46,12 +60,12 @@ def newest_fixes(spark: SparkSession, root: str, store_dir: str | None) -> DataF
 
 def pruned_fixes(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
     """What pruning would delete: each fix with the file that justifies it. The ledger stays as it is."""
-    return prune(newest_fixes(spark, root, store_dir), Tables(spark, root).tree_lines)[1]
+    return prune(newest_fixes(spark, root, store_dir), trees.handled_evidence(Tables(spark, root).tree_lines))[1]
 
 
 def orphan_counts(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
     """How many hashes, vias and branches pruning would leave unused. The ledger stays as it is."""
-    return prune(newest_fixes(spark, root, store_dir), Tables(spark, root).tree_lines)[2]
+    return prune(newest_fixes(spark, root, store_dir), trees.handled_evidence(Tables(spark, root).tree_lines))[2]
 
 
 def grep_tree(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from backtrack.functions.patterns import STABLE_DEP, STABLE_VIA, extract
 from backtrack.operators import commits as cops, graph
+from backtrack.operators.release_labels import first_releases, label_history
 from backtrack.sources.store import materialize
 from backtrack.sources.tables import Tables
 
@@ -196,18 +197,21 @@ def verdict_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def triage_report(spark: SparkSession, root: str, subsys: str | None = None, branch: str | None = None) -> DataFrame:
+def triage_report(spark: SparkSession, root: str, subsys: str | None = None, branch: str | None = None,
+                  label_dir: str | None = None) -> DataFrame:
     """The full review sheet, one row per open fix, of one subsystem or branch if given.
 
     verdict is 'blacklist' when stable took the fix only as a prerequisite of a change
     the branch lacks, else 'review'; a blacklist row carries only its reason. Review
     rows show the commit, the configs it touches, the release that first contained it,
     the commits it says it fixes with their releases, its via and dependency lines.
+    With ``label_dir``, releases are kept there from one report to the next.
     """
     t = Tables(spark, root)
     r = resolved_open_fixes(t, subsys, branch).select("id", "subsys", "branch", "sha", "via", "full_sha", "status")
     c = materialize(commits_of(r, t.commit_log, "subject", "body", "patch", "files"), "open-commits")
-    tags = graph.containing_tag(t.commit_log, t.release_tags)
+    tags = first_releases(label_history(spark, t.commit_log, t.release_tags, label_dir)) if label_dir else \
+        graph.containing_tag(t.commit_log, t.release_tags)
     found = dependencies(r, t.tree_lines)
     v = verdicts(found, t.fix_ledger, t.tree_lines).select("id", "blacklist", "reason")
     deps = found.select("id", "dep_lines")
