@@ -35,8 +35,10 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
 
     Such a tokenizer treats the words between spaces and line breaks separately, so each
     distinct word is encoded once. A worker keeps the encoder, and the words it knows, for
-    its later tasks.
+    its later tasks. Each task has one core, so the library starts no threads of its own; for
+    small lists of words they take more time than they save.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
