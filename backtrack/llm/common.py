@@ -89,10 +89,10 @@ def id_lists(packed: list[bytes]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
 
 
-def pack(numbers: np.ndarray) -> bytes:
+def pack(numbers: np.ndarray, level: int = 9) -> bytes:
     """Whole numbers below 2**32, compressed byte by byte: first all lowest bytes, then the next."""
     planes = np.ascontiguousarray(np.asarray(numbers, "<u4").view("u1").reshape(-1, 4).T)
-    return len(numbers).to_bytes(8, "little") + pa.Codec("zstd", compression_level=9).compress(planes, asbytes=True)
+    return len(numbers).to_bytes(8, "little") + pa.Codec("zstd", compression_level=level).compress(planes, asbytes=True)
 
 
 def unpack(packed: bytes) -> np.ndarray:

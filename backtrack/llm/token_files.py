@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from backtrack.llm.common import id_lists, read
+from backtrack.llm.common import id_lists, pack, read, unpack
 from backtrack.sources.store import materialize, new_run_dir
 
 #: Words whose ids a Python worker remembers at most; it starts anew beyond that.
@@ -77,15 +77,23 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, i
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_ROWS):
                 b = batch.slice(start, SLICE_ROWS)
-                ids = id_lists([x + end for x in encode([t or "" for t in b["text"].to_pylist()])])
+                ids = [pack(np.frombuffer(x + end, "<u4"), level=1) for x in encode([t or "" for t in b["text"].to_pylist()])]
+                yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "packed"])
+
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                b = batch.slice(start, SLICE_ROWS)
+                ids = id_lists([unpack(x).tobytes() for x in b["packed"].to_pylist()])
                 yield pa.RecordBatch.from_arrays([b["doc_id"], ids], ["doc_id", "ids"])
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
-    # Written first: dealing rows out by range reads them twice.
-    tokens = materialize(texts.mapInArrow(encoded, f"doc_id {kind}, ids ARRAY<INT>"), "token-ids")
+    # Written first, as dealing rows out by range reads them twice; ids travel compressed.
+    tokens = materialize(texts.mapInArrow(encoded, f"doc_id {kind}, packed BINARY"), "token-ids")
     (
-        tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id").write
+        tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+        .mapInArrow(unpacked, f"doc_id {kind}, ids ARRAY<INT>").write
         .option("orc.create.index", "true").option("orc.bloom.filter.columns", "doc_id")
         .option("orc.bloom.filter.fpp", "0.01").option("compression", "zstd").orc(path)
     )
