@@ -8,14 +8,17 @@ document skips those that can't have it.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -24,43 +27,79 @@ from backtrack.llm.common import id_lists, pack, read, unpack
 from backtrack.sources.store import materialize, new_run_dir
 
 #: Words whose ids a Python worker remembers at most; it starts anew beyond that.
-CACHED_WORDS = 600_000
-#: Documents that a task has in memory as Python objects at once.
+CACHED_WORDS = 800_000
+#: Documents that a task unpacks as Python objects at once.
 SLICE_ROWS = 256
+#: Bytes of text that a task encodes at once, if a document isn't longer.
+SLICE_BYTES = 4_000_000
+#: Letters that are the same in all normal forms, in lower case.
+PLAIN = re.compile("[a-zß-öø-ÿ]+").fullmatch
+UPPER = str.maketrans(ascii_lowercase, ascii_uppercase)
 
 
 @lru_cache(maxsize=1)
-def word_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
-    """Encodes texts with a tokenizer that drops white space; ids are packed as 32-bit integers.
+def word_encoder(tokenizer_json: str) -> Callable[[pa.Array], list[np.ndarray]]:
+    """Encodes texts with a tokenizer that drops white space.
 
     Such a tokenizer treats the words between spaces and line breaks separately, so each
-    distinct word is encoded once. A worker keeps the encoder, and the words it knows, for
-    its later tasks. Each task has one core, so the library starts no threads of its own; for
-    small lists of words they take more time than they save.
+    distinct word is encoded once. If it also ignores case and parts words from the comma or stop
+    behind them, as most do, there are fewer distinct words; those of letters alone then go
+    straight to its model. A worker keeps the encoder, and the words it knows, for its later
+    tasks. Each task has one core, so the library starts no threads of its own.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, pre_tokenizers
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
+    model = Tokenizer(tokenizer.model)
+    model.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
     known = {"": b""}
 
-    def encode(texts: list[str]) -> list[bytes]:
-        out = []
-        for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            if new := list({w for w in words if w not in known}):
-                if len(known) + len(new) > CACHED_WORDS:
-                    known.clear()
-                    known[""] = b""
-                    new = list(set(words))
-                for w, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                    known[w] = array("I", e.ids).tobytes()
-            out.append(b"".join(map(known.__getitem__, words)))
-        return out
+    def learn(words: list[str], encoder: Tokenizer) -> None:
+        for w, e in zip(words, encoder.encode_batch_fast(words, add_special_tokens=False), strict=True):
+            known[w] = array("I", e.ids).tobytes()
+
+    sample = [ascii_lowercase + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ", ".,", "x", ",", "y", "."]
+    folds = tokenizer.encode(sample[0].translate(UPPER) + ".,X,y.", add_special_tokens=False).ids == [
+        i for e in model.encode_batch_fast(sample, add_special_tokens=False) for i in e.ids]
+
+    def encode(texts: pa.Array) -> list[np.ndarray]:
+        texts = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
+        if folds:
+            texts = pc.replace_substring_regex(pc.ascii_lower(texts), "([a-z])([.,])", r"\1 \2")
+        lists = pc.split_pattern(texts, " ")
+        coded = lists.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [w for w in words if w not in known]
+        if len(known) + len(new) > CACHED_WORDS:
+            known.clear()
+            known[""] = b""
+            new = [w for w in words if w]
+        plain = [w for w in new if folds and PLAIN(w)]
+        learn(plain, model)
+        learn([w for w in new if w not in known], tokenizer)
+        # The ids of all distinct words in a row, then those of each place in the texts.
+        found = list(map(known.__getitem__, words))
+        ids, size = np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), "i8", len(found)) // 4
+        code = coded.indices.to_numpy()
+        n = size[code]
+        ends = np.cumsum(n)
+        ids = ids[np.repeat((np.cumsum(size) - size)[code] - (ends - n), n) + np.arange(n.sum())]
+        return np.split(ids, np.concatenate([[0], ends])[lists.offsets.to_numpy()[1:-1]])
 
     return encode
 
 
+def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """First row and number of rows of parts that have some ``SLICE_BYTES``, or one longer text."""
+    ends, start = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype="i8"), 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+        yield start, stop - start
+        start = stop
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id",
                  text_col: str = "text") -> None:
     """Write the token ids of every text, ended by ``end_id``, as ORC files below ``path``.
@@ -70,14 +109,13 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, i
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())
-    end = np.asarray([end_id], "<u4").tobytes()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_encoder(tokenizer.value)
         for batch in batches:
-            for start in range(0, batch.num_rows, SLICE_ROWS):
-                b = batch.slice(start, SLICE_ROWS)
-                ids = [pack(np.frombuffer(x + end, "<u4"), level=1) for x in encode([t or "" for t in b["text"].to_pylist()])]
+            for start, rows in slices(batch["text"]):
+                b = batch.slice(start, rows)
+                ids = [pack(np.append(x, np.uint32(end_id)), level=1) for x in encode(b["text"])]
                 yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "packed"])
 
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

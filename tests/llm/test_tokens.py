@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -33,3 +34,19 @@ def test_token_files_hold_the_ids_in_order(spark, tmp_path):
         ids = library.encode(text or "", add_special_tokens=False).ids + [2]
         assert (r.doc_id, r.start, r.n_tokens, r.ids_crc32) == (i, start, len(ids), zlib.crc32(np.array(ids, "<u4")))
         start += len(ids)
+
+
+def test_words_that_differ_by_case_or_a_stop_behind_them_have_the_ids_of_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["Word, WORD. word.,word ,word.. w.o,r.d", "it's.IT'S,'s. 'S,x", "É. é, Straße, e\u0301. \u212a, i\u0307. 1.5,a", None, "",
+             "a\u0338.\u0338b,\u0301 ½.x² ªº ×÷ ÿ.Ÿ", "\r\x85\u3000x.\n.y"]
+    library = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as f:
+        encode = token_files.word_encoder(f.read())
+    for found in (encode(pa.array(texts)), encode(pa.array(["x", *texts]).slice(1))):
+        assert [x.tolist() for x in found] == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
+def test_long_texts_are_encoded_alone(monkeypatch):
+    monkeypatch.setattr(token_files, "SLICE_BYTES", 10)
+    assert list(token_files.slices(pa.array(["a" * 4, None, "b" * 6, "c" * 30, "", "d"]))) == [(0, 3), (3, 1), (4, 2)]
