@@ -3,7 +3,8 @@
 History is deep (a mostly linear first-parent chain of every commit), so a walk that moves
 one edge per round would need as many rounds as there are commits. Walks double instead:
 release labels also travel along jump edges to each commit's 2nd, 4th, 8th, ... first-parent
-ancestor, and generations are measured along chosen parents by pointer doubling.
+ancestor, and generations are measured along chosen parents by pointer doubling. The walk of
+labels has numbers for commits and labels, which take a fraction of the room of hashes.
 
 Every round's result is written below the session's checkpoint folder, so lineage stays
 short and a lost executor recomputes one round, not the whole walk. Those tables are deleted
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backtrack.operators.commits import distinct_commits
@@ -38,6 +39,15 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def number_commits(commits: DataFrame, write: Writer) -> tuple[DataFrame, DataFrame]:
+    """``(sha, id)`` with a number for each commit, and ``(child, parent, pos)`` in those numbers
+    for the parents that the history has."""
+    c = write(distinct_commits(commits, "parents").withColumn("id", F.monotonically_increasing_id()))
+    parents = c.select(F.col("id").alias("child"), F.posexplode("parents").alias("pos", "sha"))
+    return c.select("sha", "id"), write(
+        parents.join(c.select("sha", F.col("id").alias("parent")), "sha").select("child", "parent", "pos"))
+
+
 def parent_edges(commits: DataFrame) -> DataFrame:
     """``(child, parent, pos)`` for parents present in the history."""
     c = distinct_commits(commits, "parents")
@@ -95,16 +105,69 @@ def least_labels(seeds: DataFrame, edges: DataFrame, write: Writer) -> DataFrame
     return _union(parts).groupBy("node").agg(F.min("v").alias("v"))
 
 
+def chain_ends(steps: DataFrame, fold: Callable[[Column, Column], Column], write: Writer) -> DataFrame:
+    """``(node, far, x)``: the end of each node's chain of ``steps(node, far, x)``, each node having
+    one, and ``x`` folded along it. Pointers double, so a chain of n takes log2(n) steps; more
+    than the number of nodes allows mean a cycle."""
+    cur = write(steps)
+
+    def double(df):
+        ahead = df.select(F.col("node").alias("far"), F.col("far").alias("next"), F.col("x").alias("more"))
+        moved = F.col("next").isNotNull()
+        return df.join(ahead, "far", "left").select(
+            "node", F.coalesce("next", "far").alias("far"),
+            F.when(moved, fold(F.col("x"), F.col("more"))).otherwise(F.col("x")).alias("x"), moved.alias("moved"))
+
+    for _ in range(cur.count().bit_length() // 2 + 2):
+        cur = write(double(double(cur)))
+        if cur.filter("moved").isEmpty():
+            return cur.select("node", "far", "x")
+    raise CyclicHistory("parents form a cycle")
+
+
+def spread_labels(commits: DataFrame, seeds: DataFrame, write: Writer) -> DataFrame:
+    """``(node, v)``: the least label among ``seeds(node, v)`` that reaches each commit through
+    parents; commits without one are left out. Seeds on absent commits count nothing.
+
+    Most commits have one child and one parent. They are taken out first: such a chain hands its
+    least seed and what comes from the child at its top down to the parent at its end. The walk
+    is over forks and merges only, and the chains get their labels from it at last.
+    """
+    ids, edges = number_commits(commits, write)
+    # Numbers in the order of the labels: a sort deals out ranges to ascending partitions.
+    ranks = write(seeds.select("v").distinct().orderBy("v").withColumn("rank", F.monotonically_increasing_id()))
+    own = write(seeds.join(ranks, "v").join(ids.withColumnRenamed("sha", "node"), "node").groupBy(
+        F.col("id").alias("node")).agg(F.min("rank").alias("v")))
+
+    def single(side: str) -> DataFrame:
+        return edges.groupBy(F.col(side).alias("node")).agg(F.count(F.lit(1)).alias("n")).filter("n = 1").select("node")
+
+    steps = edges.select(F.col("parent").alias("node"), F.col("child").alias("far"), "pos").join(
+        single("parent").join(single("child"), "node"), "node", "left_semi").join(own, "node", "left")
+    chains = chain_ends(
+        steps.select("node", "far", F.struct("v", "pos").alias("x")),
+        lambda x, more: F.struct(F.least(x["v"], more["v"]).alias("v"), more["pos"].alias("pos")), write)
+    above = chains.select(F.col("node").alias("child"), "far", "x")
+    rest = write(edges.join(chains.select(F.col("node").alias("parent")), "parent", "left_anti").join(above, "child", "left").select(
+        F.coalesce("far", "child").alias("child"), "parent", F.coalesce("x.pos", "pos").alias("pos"), F.col("x.v").alias("v")))
+    handed = rest.filter("v IS NOT NULL").select(F.col("parent").alias("node"), "v")
+    jumps = jump_edges(rest.select("child", "parent", "pos"), write)
+    labels = write(least_labels(
+        own.join(chains, "node", "left_anti").unionByName(handed),
+        jumps.select(F.col("child").alias("src"), F.col("ancestor").alias("dst")), write))
+    inside = chains.join(labels.select(F.col("node").alias("far"), "v"), "far", "left").select(
+        "node", F.least("x.v", "v").alias("v"))
+    return labels.unionByName(inside).select(F.col("node").alias("id"), F.col("v").alias("rank")).join(ranks, "rank").join(
+        ids, "id").select(F.col("sha").alias("node"), "v")
+
+
 def containing_tag(commits: DataFrame, tags: DataFrame) -> DataFrame:
     """``(sha, tag)``: the earliest tag by (tag_ts, tag) whose commit reaches the commit
     through parents; 'no tag yet' when none does. Tags on absent commits count nothing."""
     shas = commits.select("sha").distinct()
-    seeds = tags.join(shas, "sha", "left_semi").select(
-        F.col("sha").alias("node"), F.struct("tag_ts", "tag").alias("v")
-    )
+    seeds = tags.select(F.col("sha").alias("node"), F.struct("tag_ts", "tag").alias("v"))
     with scratch_tables(commits.sparkSession, "tag-walk") as write:
-        jumps = jump_edges(write(parent_edges(commits)), write)
-        labels = least_labels(seeds, jumps.select(F.col("child").alias("src"), F.col("ancestor").alias("dst")), write)
+        labels = spread_labels(commits, seeds, write)
         return materialize(
             shas.join(labels.withColumnRenamed("node", "sha"), "sha", "left").select(
                 "sha", F.coalesce(F.col("v.tag"), F.lit("no tag yet")).alias("tag")), "containing-tags")
