@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backtrack.operators.commits import distinct_commits
-from backtrack.operators.graph import jump_edges, least_labels, parent_edges
+from backtrack.operators.graph import spread_labels
 from backtrack.sources.store import LedgerStore, scratch_tables
 
 LABEL = "STRUCT<tag_ts: TIMESTAMP_NTZ, tag: STRING>"
@@ -59,9 +59,7 @@ def improved_labels(state: DataFrame, tags: DataFrame, write) -> DataFrame:
         return seeds.withColumnRenamed("v", "found")
     bound = F.struct(F.lit(str(least.tag_ts)).cast("timestamp_ntz").alias("tag_ts"), F.lit(least.tag).alias("tag"))
     open_ = write(state.filter(F.col("v").isNull() | (F.col("v") > bound)).select("sha", "parents"))
-    jumps = jump_edges(write(parent_edges(open_)), write)
-    return write(least_labels(seeds, jumps.select(F.col("child").alias("src"), F.col("ancestor").alias("dst")), write)
-                 .withColumnRenamed("v", "found"))
+    return write(spread_labels(open_, seeds, write).withColumnRenamed("v", "found"))
 
 
 def first_releases(store: LedgerStore) -> DataFrame:
