@@ -3,8 +3,8 @@
 History is deep (a mostly linear first-parent chain of every commit), so a walk that moves
 one edge per round would need as many rounds as there are commits. Walks double instead:
 release labels also travel along jump edges to each commit's 2nd, 4th, 8th, ... first-parent
-ancestor, and generations are measured along chosen parents by pointer doubling. The walk of
-labels has numbers for commits and labels, which take a fraction of the room of hashes.
+ancestor, and generations are measured along chosen parents by pointer doubling. Walks over
+history have numbers for commits and labels, which take a fraction of the room of hashes.
 
 Every round's result is written below the session's checkpoint folder, so lineage stays
 short and a lost executor recomputes one round, not the whole walk. Those tables are deleted
@@ -48,14 +48,6 @@ def number_commits(commits: DataFrame, write: Writer) -> tuple[DataFrame, DataFr
         parents.join(c.select("sha", F.col("id").alias("parent")), "sha").select("child", "parent", "pos"))
 
 
-def parent_edges(commits: DataFrame) -> DataFrame:
-    """``(child, parent, pos)`` for parents present in the history."""
-    c = distinct_commits(commits, "parents")
-    shas = c.select(F.col("sha").alias("parent"))
-    e = c.select(F.col("sha").alias("child"), F.posexplode("parents").alias("pos", "parent"))
-    return e.join(shas, "parent", "left_semi").select("child", "parent", "pos")
-
-
 def first_parents(edges: DataFrame) -> DataFrame:
     """``(child, parent)``: the first parent of each child that the history has."""
     return edges.groupBy("child").agg(F.min_by("parent", "pos").alias("parent"))
@@ -173,25 +165,6 @@ def containing_tag(commits: DataFrame, tags: DataFrame) -> DataFrame:
                 "sha", F.coalesce(F.col("v.tag"), F.lit("no tag yet")).alias("tag")), "containing-tags")
 
 
-def chain_lengths(chosen: DataFrame, commits: int, write: Writer) -> DataFrame:
-    """``(child, d)``: steps from each child to the end of its chain of ``chosen(child,
-    parent)``, each child having one parent. Pointers double, so a chain of n takes log2(n)
-    steps; more than ``commits`` allow mean a cycle."""
-    cur = write(chosen.select("child", F.col("parent").alias("far"), F.lit(1).cast("bigint").alias("d")))
-
-    def double(df):
-        ahead = df.select(F.col("child").alias("far"), F.col("far").alias("next"), F.col("d").alias("more"))
-        return df.join(ahead, "far", "left").select(
-            "child", F.coalesce("next", "far").alias("far"), (F.col("d") + F.coalesce("more", F.lit(0))).alias("d"),
-            F.col("next").isNotNull().alias("moved"))
-
-    for _ in range(commits.bit_length() // 2 + 2):
-        cur = write(double(double(cur)))
-        if cur.filter("moved").isEmpty():
-            return cur.select("child", "d")
-    raise CyclicHistory("parents form a cycle")
-
-
 def commit_generation(commits: DataFrame) -> DataFrame:
     """``(sha, generation)``: the longest parent path down to a root.
 
@@ -199,13 +172,14 @@ def commit_generation(commits: DataFrame) -> DataFrame:
     are exact; each commit then turns to its parent with the longest path, until none gains
     by it. All merges choose at once, so their number doesn't set the number of rounds.
     """
-    shas = commits.select("sha").distinct()
     with scratch_tables(commits.sparkSession, "generation-walk") as write:
-        edges = write(parent_edges(commits))
+        ids, edges = number_commits(commits, write)
         merges = write(edges.join(edges.filter("pos > 0").select("child").distinct(), "child", "left_semi"))
-        chosen, total = write(first_parents(edges)), shas.count()
+        chosen = write(first_parents(edges))
         while True:
-            lengths = chain_lengths(chosen, total, write)
+            lengths = chain_ends(
+                chosen.select(F.col("child").alias("node"), F.col("parent").alias("far"), F.lit(1).cast("bigint").alias("x")),
+                lambda x, more: x + more, write).select(F.col("node").alias("child"), F.col("x").alias("d"))
             ahead = lengths.select(F.col("child").alias("parent"), F.col("d").alias("up"))
             best = merges.join(ahead, "parent", "left").groupBy("child").agg(
                 F.max(F.struct(F.coalesce("up", F.lit(0)).alias("up"), "parent")).alias("best"))
@@ -216,7 +190,7 @@ def commit_generation(commits: DataFrame) -> DataFrame:
             chosen = write(chosen.join(turned, "child", "left").select(
                 "child", F.coalesce("turned", "parent").alias("parent")))
         return materialize(
-            shas.join(lengths.withColumnRenamed("child", "sha"), "sha", "left").select(
+            ids.join(lengths.withColumnRenamed("child", "id"), "id", "left").select(
                 "sha", F.coalesce("d", F.lit(0)).cast("bigint").alias("generation")), "generations")
 
 

@@ -40,7 +40,7 @@ def test_release_of_each_commit_whatever_the_shape_of_history(spark, seed):
     assert len(rows) == len(parents) and {r.sha: r.tag for r in rows} == want
 
 
-@pytest.mark.parametrize("walk", ["tags"])
+@pytest.mark.parametrize("walk", ["tags", "generations"])
 def test_tables_of_a_walk_hold_numbers_and_grow_with_history(spark, monkeypatch, walk):
     written, scratch = [], graph.scratch_tables
 
@@ -54,6 +54,9 @@ def test_tables_of_a_walk_hold_numbers_and_grow_with_history(spark, monkeypatch,
     rows, n = [], 400
     monkeypatch.setattr(graph, "scratch_tables", counted)
     commits = spark.createDataFrame([(f"c{i}", [f"c{i - 1}"]) for i in range(n)], COMMITS)
-    graph.containing_tag(commits, spark.createDataFrame([("v1", f"c{n - 1}", START)], TAGS)).collect()
+    if walk == "tags":
+        graph.containing_tag(commits, spark.createDataFrame([("v1", f"c{n - 1}", START)], TAGS)).collect()
+    else:
+        graph.commit_generation(commits).collect()
     assert sum(hashes for _, hashes in rows) == 1
     assert sum(count for count, _ in rows) <= 10 * n
