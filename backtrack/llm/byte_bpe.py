@@ -48,8 +48,8 @@ class _Codes(dict):
 def _pack_words(words: list[str]) -> tuple[bytes, bytes]:
     data = [w.encode() for w in words]
     text = b"".join(data)
-    return pack(np.array([len(x) for x in data], "u4")), len(text).to_bytes(8, "little") + pa.compress(
-        text, codec="zstd", asbytes=True)
+    return pack(np.array([len(x) for x in data], "u4")), len(text).to_bytes(8, "little") + pa.Codec(
+        "zstd", compression_level=9).compress(text, asbytes=True)
 
 
 def _unpack_words(lengths: bytes, text: bytes) -> list[str]:

@@ -50,3 +50,10 @@ def test_words_that_differ_by_case_or_a_stop_behind_them_have_the_ids_of_the_lib
 def test_long_texts_are_encoded_alone(monkeypatch):
     monkeypatch.setattr(token_files, "SLICE_BYTES", 10)
     assert list(token_files.slices(pa.array(["a" * 4, None, "b" * 6, "c" * 30, "", "d"]))) == [(0, 3), (3, 1), (4, 2)]
+
+
+def test_word_lists_travel_in_less_room_than_plain_compression_needs():
+    words = [f"{a}{b}{c}" for a in ("under", "over", "inter") for b in ("stand", "take", "look", "act") for c in range(3000)]
+    lengths, text = byte_bpe._pack_words(words)
+    assert byte_bpe._unpack_words(lengths, text) == words
+    assert len(text) - 8 < len(pa.compress("".join(words).encode(), codec="zstd"))
