@@ -12,7 +12,8 @@ import base64
 import hashlib
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,6 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from backtrack.llm.common import id_lists, pack, read, unpack
 from backtrack.sources.store import materialize
@@ -30,6 +30,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: A chunk ends with the document that brings it to so many characters. Tasks need some 15 bytes
 #: of memory for each; larger chunks repeat fewer words on disk.
 CHUNK_CHARS = 24_000_000
+#: The tokens of so many texts are handed on at once.
+AT_ONCE = 1000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -59,11 +61,16 @@ def _unpack_words(lengths: bytes, text: bytes) -> list[str]:
 
 
 def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text",
-           chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+           chunk_chars: int = CHUNK_CHARS, then: Callable[[pa.Table], pa.Table] | None = None,
+           columns: str | None = None) -> DataFrame:
     """The token ids of each text: id_col and ids.
 
     They are those of the tiktoken library without special tokens. Null and empty texts
     have none. Every row is encoded, rows with null or repeated ids too.
+
+    ``then`` is for jobs that want something made from the ids, not the ids themselves. It gets
+    them in the task that has them, some texts at a time, and returns what takes their place,
+    with ``columns`` as its schema. The ids then needn't pass through a second Python process.
     """
     spark = docs.sparkSession
     ranks = spark.sparkContext.broadcast(load_ranks(ranks_file))
@@ -136,9 +143,14 @@ def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: s
             ends, tokens = (np.cumsum(unpack(p["counts"]), dtype="i8") * 4).tolist(), unpack(p["tokens"]).tobytes()
             for i, a, b in zip(np.flatnonzero(dealt == p["part"]).tolist(), [0, *ends], ends, strict=False):
                 table[i] = tokens[a:b]
-        codes, ends = unpack(chunk["codes"]), unpack(chunk["ends"]).tolist()
-        ids = [b"".join(map(table.__getitem__, codes[a:b].tolist())) for a, b in zip([0, *ends], ends, strict=False)]
-        return pa.table({id_col: pa.array(chunk["ids"], chunks.schema.field("ids").type.value_type), "ids": id_lists(ids)})
+        codes, ends = unpack(chunk["codes"]), [0, *unpack(chunk["ends"]).tolist()]
+        rows, out = pa.array(chunk["ids"], chunks.schema.field("ids").type.value_type), []
+        for i in range(0, len(rows), AT_ONCE):
+            own = ends[i:i + AT_ONCE + 1]
+            ids = [b"".join(map(table.__getitem__, codes[a:b].tolist())) for a, b in pairwise(own)]
+            tokens = pa.table({id_col: rows.slice(i, AT_ONCE), "ids": id_lists(ids)})
+            out.append(then(tokens) if then else tokens)
+        return pa.concat_tables(out)
 
     chunks = materialize(texts.mapInArrow(
         split, f"chunk BIGINT, part INT, ids ARRAY<{kind}>, ends BINARY, codes BINARY, dealt BINARY, "
@@ -147,34 +159,46 @@ def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: s
         encoded, "of_chunk BIGINT, part INT, counts BINARY, tokens BINARY")
     chunks = chunks.where("part IS NULL").select("chunk", "ids", "ends", "codes", "dealt")
     return chunks.groupBy("chunk").cogroup(words.groupBy("of_chunk")).applyInArrow(
-        joined, f"`{id_col}` {kind}, ids ARRAY<INT>")
+        joined, columns or f"`{id_col}` {kind}, ids ARRAY<INT>")
 
 
-def decode(tokens: DataFrame, ranks_file: str) -> DataFrame:
-    """``tokens`` with ``decoded``, the bytes that the column ids stands for; null has none.
+def decoder(spark: SparkSession, ranks_file: str) -> Callable[[Iterable[np.ndarray | None]], list[bytes]]:
+    """A function for use in tasks: the bytes that each of some lists of ids stands for; null has none.
 
-    The table of token bytes is joined in every task; it is as long as the vocabulary.
+    The table of token bytes is sent to every executor; it is as long as the vocabulary.
     """
-    table = tokens.sparkSession.sparkContext.broadcast({rank: token for token, rank in load_ranks(ranks_file).items()})
+    table = spark.sparkContext.broadcast({rank: token for token, rank in load_ranks(ranks_file).items()})
 
-    @F.pandas_udf("binary")
-    def joined(ids: pd.Series) -> pd.Series:
+    def decoded(lists: Iterable[np.ndarray | None]) -> list[bytes]:
         token = table.value.__getitem__
-        return ids.map(lambda x: b"" if x is None else b"".join(map(token, x.tolist())))
+        return [b"" if x is None else b"".join(map(token, x.tolist())) for x in lists]
 
-    return tokens.withColumn("decoded", joined("ids"))
+    return decoded
 
 
-@F.pandas_udf(StringType())
-def ids_sha256(ids: pd.Series) -> pd.Series:
-    """SHA-256 (hex) of ids as little-endian 32-bit integers."""
-    return ids.map(lambda x: hashlib.sha256(np.asarray(x, "<u4")).hexdigest())
+def decode(tokens: DataFrame, ranks_file: str) -> DataFrame:
+    """``tokens`` with ``decoded``, the bytes that the column ids stands for; null has none."""
+    decoded = decoder(tokens.sparkSession, ranks_file)
+
+    @F.pandas_udf("binary")
+    def joined(ids: pd.Series) -> pd.Series:
+        return pd.Series(decoded(ids), dtype=object)
+
+    return tokens.withColumn("decoded", joined("ids"))
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the bytes they decode to."""
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    tokens = decode(encode(read(spark, folder, "documents"), ranks), ranks)
-    return tokens.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_sha256("ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    docs, decoded = read(spark, folder, "documents"), decoder(spark, ranks)
+
+    def digests(tokens: pa.Table) -> pa.Table:
+        ids = tokens["ids"].to_pandas()
+        return pa.table({
+            "doc_id": tokens["doc_id"], "n_tokens": pa.array(map(len, ids), pa.int64()),
+            # ids as little-endian 32-bit integers
+            "ids_sha256": pa.array((hashlib.sha256(np.asarray(x, "<u4")).hexdigest() for x in ids), pa.string()),
+            "decoded_sha256": pa.array((hashlib.sha256(x).hexdigest() for x in decoded(ids)), pa.string())})
+
+    return encode(docs, ranks, then=digests, columns=f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
+                  "n_tokens BIGINT, ids_sha256 STRING, decoded_sha256 STRING")

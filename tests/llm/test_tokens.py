@@ -1,5 +1,6 @@
 """Token ids against the tokenizer libraries, and round trips through files."""
 
+import hashlib
 import os
 import zlib
 
@@ -25,6 +26,20 @@ def test_byte_bpe_equals_the_library_and_decodes(spark):
         assert rows[i].ids == library.encode_ordinary(text or "") and bytes(rows[i].decoded) == (text or "").encode()
 
 
+def test_digests_are_made_in_the_tasks_that_have_the_ids(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "AT_ONCE", 2)
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    library = tiktoken.Encoding("test", pat_str=byte_bpe.PATTERN, mergeable_ranks=byte_bpe.load_ranks(ranks), special_tokens={})
+    documents(spark).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    found = byte_bpe.document_tokens(spark, str(tmp_path))
+    # A second Python process in each task would hold the ids once more.
+    assert "EvalPython" not in found._jdf.queryExecution().executedPlan().toString()
+    rows = {r.doc_id: tuple(r)[1:] for r in found.collect()}
+    for i, text in [*enumerate(TEXTS), (None, "x")]:
+        ids = library.encode_ordinary(text or "")
+        assert rows[i] == (len(ids), hashlib.sha256(np.array(ids, "<u4")).hexdigest(), hashlib.sha256((text or "").encode()).hexdigest())
+
+
 def test_token_files_hold_the_ids_in_order(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_files.write_tokens(documents(spark), str(tmp_path / "tokens"), path, end_id=2)
