@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from backtrack.functions.filters import probable
 from backtrack.functions.patterns import STABLE_DEP, STABLE_VIA, extract
 from backtrack.operators import commits as cops, graph
 from backtrack.operators.release_labels import first_releases, label_history
@@ -30,9 +31,12 @@ def resolved_open_fixes(t: Tables, subsys: str | None = None, branch: str | None
 
 
 def commits_of(resolved: DataFrame, commits: DataFrame, *columns: str) -> DataFrame:
-    """``sha`` and ``columns`` of the commits that ``resolved`` fixes name, one row each."""
+    """``sha`` and ``columns`` of the commits that ``resolved`` fixes name, one row each.
+
+    Messages and patches are long, so most other commits are dropped before the join.
+    """
     wanted = resolved.select(F.col("full_sha").alias("sha")).filter("sha IS NOT NULL").distinct()
-    return commits.select("sha", *columns).join(wanted, "sha", "left_semi").dropDuplicates(["sha"])
+    return probable(commits.select("sha", *columns), "sha", wanted).join(wanted, "sha", "left_semi").dropDuplicates(["sha"])
 
 
 def pending_oneline(spark: SparkSession, root: str, subsys: str | None = None, branch: str | None = None) -> DataFrame:
@@ -162,7 +166,9 @@ def verdicts(dependencies: DataFrame, fix_ledger: DataFrame, tree: DataFrame) ->
     found = hex_runs(src, "branch").join(widths, "branch").filter(F.length("run") >= F.col("width")).select(
         "branch", F.explode(windows("run", "width")).alias("key"),
         # the run itself is needed only to find what is longer than a key
-        F.when(F.col("width") == KEY_DIGITS, F.col("run")).alias("run")).distinct()
+        F.when(F.col("width") == KEY_DIGITS, F.col("run")).alias("run"))
+    # a run has dozens of windows, and hardly any is a key
+    found = probable(found, "key", keyed.select("key")).distinct()
     in_tree = keyed.join(found, ["branch", "key"]).filter(
         (F.length("dep") <= KEY_DIGITS) | F.col("run").contains(F.col("dep"))).select("id")
     present = in_ledger.unionByName(in_tree).distinct().withColumn("_p", F.lit(True))
@@ -227,13 +233,14 @@ def triage_report(spark: SparkSession, root: str, subsys: str | None = None, bra
                  .otherwise(F.concat(F.lit("SHA "), F.col("abbrev"), F.lit(" not known"))), F.lit(")")).alias("fx"),
     ).groupBy("full_sha").agg(F.sort_array(F.collect_list(F.struct("line_no", "fx"))).alias("_f"))
     tr = tr.select("full_sha", F.expr("transform(_f, x -> x.fx)").alias("fixes"))
+    # The long texts come last, so that no later join shuffles them again.
     j = (
         r.join(v, "id", "left")
-        .join(c.select(F.col("sha").alias("full_sha"), "subject", "body", "patch"), "full_sha", "left")
-        .join(tags.select(F.col("sha").alias("full_sha"), F.col("tag").alias("present_in")), "full_sha", "left")
         .join(cfg, "id", "left")
-        .join(tr, "full_sha", "left")
         .join(deps, "id", "left")
+        .join(tags.select(F.col("sha").alias("full_sha"), F.col("tag").alias("present_in")), "full_sha", "left")
+        .join(tr, "full_sha", "left")
+        .join(c.select(F.col("sha").alias("full_sha"), "subject", "body", "patch"), "full_sha", "left")
     )
     is_bl = F.coalesce(F.col("blacklist"), F.lit(False))
 

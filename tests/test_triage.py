@@ -3,12 +3,27 @@
 from pyspark.sql import functions as F
 
 from backtrack.plans.history import containing_tag
-from backtrack.plans.triage import dependency_verdicts, triage_report
+from backtrack.plans.triage import commits_of, dependency_verdicts, triage_report
 from backtrack.sources.tables import read_table
 
 AFTER_REASON = ["subject", "body", "patch", "configs", "present_in", "fixes", "via", "dep_lines"]
 
 
+def test_commits_that_no_fix_names_are_dropped_before_their_texts_are_shuffled(spark):
+    fixes = spark.createDataFrame([("a1",), ("a1",), (None,), ("f0",)], "full_sha STRING")
+    commits = spark.createDataFrame([("a1", "x"), ("a1", "x"), ("b2", "y"), ("c3", None)], "sha STRING, patch STRING")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to send around
+    try:
+        found = commits_of(fixes, commits, "patch")
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert [tuple(r) for r in found.collect()] == [("a1", "x")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # The plan is printed from its end: the filter comes after the join that shuffles.
+    assert plan.find("BroadcastHashJoin") > plan.find("SortMergeJoin") > -1
+
+
 def test_triage_report(spark, sf01):
     sheet = triage_report(spark, sf01).cache()
     open_ids = {r.id for r in read_table(spark, sf01, "fix_ledger").filter(~F.col("done")).select("id").collect()}
